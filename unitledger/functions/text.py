@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACES = re.compile(r"\s+")
 
@@ -19,7 +20,7 @@ def normalize_text_value(value: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFC", value).lower()).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_batch(values: pd.Series) -> pd.Series:
     return values.map(normalize_text_value, na_action="ignore")
 
