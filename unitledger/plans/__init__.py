@@ -7,7 +7,11 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns, over views named like the tables."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    # A query may build on the cleaned request log, written once in clean_requests.sql.
+    if name != "clean_requests" and "{clean_requests}" in text:
+        text = text.replace("{clean_requests}", reference_sql("clean_requests"))
+    return text
 
 
 def reference_sql_names() -> list[str]:
