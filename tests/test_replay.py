@@ -172,3 +172,29 @@ def test_restart_after_stop_applies_nothing_twice(spark):
     assert unit_rows(resumed.units) == unit_rows(fresh.units)
     progress = spark.read.parquet(f"{work}/progress")
     assert progress.count() == progress.select("chunk").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_register_matches_time_ordered_model(spark, folder):
+    from unitledger.plans import edits as E
+    from unitledger.sources.register import read_table
+
+    base = data(folder)
+    units, employees, items, notes, _ = load_model_inputs(base)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in S.REGISTER_TABLES + (S.REQUESTS, S.STATE_CHANGES):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    clean = con.execute(
+        "SELECT request_id, op, employee_id, property_ids, epoch_us(requested_at) FROM ("
+        + reference_sql("clean_requests") + ")").fetchall()
+    valid_sql = reference_sql("apply_state_changes").split(", win AS")[0].split("\n", 1)[1]
+    edits = con.execute(valid_sql + " SELECT change_id, property_id, new_state, new_owner, epoch_us(changed_at) FROM valid").fetchall()
+    events = [dict(request_id=r[0], op=r[1], employee_id=r[2], property_ids=r[3], key=(r[4], 1, r[0])) for r in clean]
+    events += [dict(change_id=c[0], property_id=c[1], new_state=c[2], new_owner=c[3], key=(c[4], 0, c[0])) for c in edits]
+    events.sort(key=lambda e: e["key"])
+    _, final_rows, _ = replay_model(units, employees, items, notes, events)
+    reg = read_register(spark, base)
+    got = E.current_register(spark, reg, read_table(spark, base, S.REQUESTS), read_table(spark, base, S.STATE_CHANGES),
+                             new_work_dir(spark, "test-current"))
+    assert unit_rows(got) == Counter(tuple(r[c] for c in S.UNIT_COLUMNS) for r in final_rows)

@@ -25,10 +25,12 @@ final unit table is the original joined with the overlay.
 from __future__ import annotations
 
 import math
+import sys
 import uuid
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,9 @@ from pyspark.sql.utils import AnalysisException
 from unitledger.functions.labels import ASSIGNED, FREE, NOTHING_HELD, OK, UNAVAILABLE_STATES, UNAVAILABLE_UNITS
 from unitledger.operators.components import connected_components
 
+# Python tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Kind of event, also its rank among events at the same order key: edits apply before requests.
 EDIT, REQUEST = 0, 1
 
@@ -192,7 +197,7 @@ def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots: DataFram
     ev = spark.read.parquet(events_path)
     touched = ev.select(F.explode("ids").alias("property_id")).distinct()
     slots.join(touched, "property_id", "left_semi").write.parquet(slots_path)
-    n = ev.count()
+    n = ev.count() if chunk_size > 0 else 0
     chunks = max(1, math.ceil(n / chunk_size))
     bounds: list[int] = []
     if chunks > 1:

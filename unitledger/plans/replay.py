@@ -57,18 +57,22 @@ def split_requests(reg: Register, requests: DataFrame, order_key: Column) -> tup
     settled = F.when(F.col("pre_status").isNotNull(), F.col("pre_status")).when(
         ~listed, F.when(F.col("op") == "issue", F.lit(OK)).otherwise(F.lit(NOTHING_HELD))
     )
-    pre = pre.withColumn("settled", settled)
-    events = pre.where(F.col("settled").isNull()).select(
-        order_key.alias("t"),
+    pre = pre.withColumn("settled", settled).withColumn("_t", order_key).withColumn("_ids", ids)
+    return pre, split_events(pre)
+
+
+def split_events(pre: DataFrame) -> DataFrame:
+    """Replay events of the checked requests that are not settled yet."""
+    return pre.where(F.col("settled").isNull()).select(
+        F.col("_t").alias("t"),
         F.lit(RP.REQUEST).alias("k"),
         F.col("request_id").alias("eid"),
         "op",
         "employee_id",
-        ids.alias("ids"),
+        F.col("_ids").alias("ids"),
         F.lit(None).cast("long").alias("new_state"),
         F.lit(None).cast("long").alias("new_owner"),
     )
-    return pre, events
 
 
 def finish_outcomes(pre: DataFrame, replayed: DataFrame) -> DataFrame:
@@ -100,7 +104,12 @@ def replay_requests(
     table is written there too, as a new table.
     """
     key = F.col("request_id") if order_key is None else order_key
-    pre, events = split_requests(reg, requests, key)
+    pre, events = split_requests(reg, requests.withColumn("_order", key), F.col("_order"))
+    # The checked requests feed both the replay events and the final outcomes: compute them once.
+    pre_path = f"{work_dir}/checked_requests"
+    pre.write.mode("ignore").parquet(pre_path)
+    pre = spark.read.parquet(pre_path)
+    events = split_events(pre)
     if edits is not None:
         events = events.unionByName(
             edits.select(
