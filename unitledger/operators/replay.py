@@ -282,6 +282,7 @@ def replay(
     chunk_size: int = 2_000_000,
     stop_after: int | None = None,
     single_group_below: int = 100_000,
+    initial_overlay: str | None = None,
 ) -> ReplayResult:
     """Replay ``events`` in (t, k, eid) order over ``slots``; resumable from ``work_dir``.
 
@@ -294,6 +295,8 @@ def replay(
     recorded chunk, so no event is applied twice. ``stop_after`` ends the run
     after that many chunks (used to exercise restarts). Chunks with fewer than
     ``single_group_below`` events are replayed as one group (0: always split).
+    ``initial_overlay`` names the overlay a previous replay ended with, to
+    continue from the state it left.
     """
     plan = _plan(spark, work_dir, events, slots, chunk_size)
     ev_all = spark.read.parquet(plan["events_path"])
@@ -302,7 +305,10 @@ def replay(
     progress_path = f"{work_dir}/progress"
     progress = _exists(spark, progress_path)
     done = sorted(progress.collect(), key=lambda r: r.chunk) if progress is not None else []
-    overlay = spark.read.parquet(done[-1].overlay_path) if done else None
+    if done:
+        overlay = spark.read.parquet(done[-1].overlay_path)
+    else:
+        overlay = spark.read.parquet(initial_overlay) if initial_overlay else None
     fold_paths = [r.fold_path for r in done]
     ran = 0
     for i in range(len(done), len(bounds) + 1):

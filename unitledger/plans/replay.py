@@ -94,6 +94,7 @@ def replay_requests(
     chunk_size: int = DEFAULT_CHUNK,
     stop_after: int | None = None,
     single_group_below: int = 100_000,
+    initial_overlay: str | None = None,
 ) -> RequestReplay:
     """Replay ``requests`` (cleaned: one row per request_id) in order over ``reg``.
 
@@ -125,7 +126,7 @@ def replay_requests(
         )
     result = RP.replay(
         spark, events, unit_slots_with_titles(reg), work_dir, chunk_size=chunk_size, stop_after=stop_after,
-        single_group_below=single_group_below,
+        single_group_below=single_group_below, initial_overlay=initial_overlay,
     )
     units_path = f"{work_dir}/units"
     RP.apply_overlay(reg.units, result.overlay).write.mode("ignore").parquet(units_path)
@@ -133,7 +134,11 @@ def replay_requests(
     custody = result.custody.where(F.col("k") == RP.REQUEST).select(
         F.col("eid").alias("request_id"), "property_id", "prev_owner", "prev_state", "new_owner", "new_state"
     )
-    return RequestReplay(outcomes, custody, spark.read.parquet(units_path), result.overlay, reg, requests)
+    overlay_path = f"{work_dir}/final_overlay"
+    result.overlay.write.mode("ignore").parquet(overlay_path)
+    return RequestReplay(
+        outcomes, custody, spark.read.parquet(units_path), spark.read.parquet(overlay_path), reg, requests
+    )
 
 
 def run_request_replay(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK) -> RequestReplay:
