@@ -47,7 +47,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every child has one parent and no parent is itself a child."""
     roles = edges.select(F.col("a").alias("n"), F.col("b").alias("p"), F.lit(1).alias("child")).unionByName(
-        edges.select(F.col("b").alias("n"), F.lit(None).cast("long").alias("p"), F.lit(0).alias("child"))
+        edges.select(F.col("b").alias("n"), F.lit(None).cast(edges.schema["a"].dataType).alias("p"),
+                     F.lit(0).alias("child"))
     )
     per_node = roles.groupBy("n").agg(
         F.count_distinct("p").alias("parents"), F.max("child").alias("is_child"), F.min("child").alias("is_parent0")
@@ -66,10 +67,11 @@ def _materialized(df: DataFrame, work_dir: str, step: int) -> DataFrame:
 def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node with an edge; component is the smallest node of its component.
 
-    ``edges`` has long columns ``a`` and ``b``; direction and repeats do not matter.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type (ids or strings);
+    direction and repeats do not matter.
     Each round's edges are written below ``work_dir`` (a fresh folder on shared storage).
     """
-    e = _materialized(_normalized(edges.select(F.col("a").cast("long"), F.col("b").cast("long"))), work_dir, 0)
+    e = _materialized(_normalized(edges.select("a", "b")), work_dir, 0)
     for step in range(1, max_rounds + 1):
         if _is_star_forest(e):
             break

@@ -27,6 +27,7 @@ from __future__ import annotations
 import math
 import sys
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -100,11 +101,12 @@ def fold_group(events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
     titles: dict[int, list] = {}
     init_owner, init_state = _decoded(slots, "init_owner"), _decoded(slots, "init_state")
     owner, state = _decoded(slots, "owner"), _decoded(slots, "state")
-    for i, pid in enumerate(slots["property_id"].tolist()):
-        units.setdefault(int(pid), []).append([owner[i], state[i], init_owner[i], init_state[i], False])
+    for pid, o, st, io, ist, t in zip(
+        slots["property_id"].tolist(), owner, state, init_owner, init_state, slots["titles"].tolist()
+    ):
+        units.setdefault(pid, []).append([o, st, io, ist, False])
         if pid not in titles:
-            t = slots["titles"].iloc[i]
-            titles[int(pid)] = [] if t is None else list(t)
+            titles[pid] = [] if t is None else list(t)
 
     events = events.sort_values(["t", "k", "eid"], kind="stable")
     emp_ids, new_states, new_owners = (_decoded(events, c) for c in _NULLABLE_EVENT)
@@ -183,7 +185,7 @@ def unit_slots(units: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots: DataFrame, chunk_size: int) -> dict:
+def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots, chunk_size: int) -> dict:
     """Materialise the events and slots once and fix the chunk boundaries; reused on restart."""
     plan_path = f"{work_dir}/plan"
     found = _exists(spark, plan_path)
@@ -196,7 +198,7 @@ def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots: DataFram
     events.select(*EVENT_COLUMNS).write.parquet(events_path)
     ev = spark.read.parquet(events_path)
     touched = ev.select(F.explode("ids").alias("property_id")).distinct()
-    slots.join(touched, "property_id", "left_semi").write.parquet(slots_path)
+    slots(touched).write.parquet(slots_path)
     n = ev.count() if chunk_size > 0 else 0
     chunks = max(1, math.ceil(n / chunk_size))
     bounds: list[int] = []
@@ -277,7 +279,7 @@ def _replay_chunk(
 def replay(
     spark: SparkSession,
     events: DataFrame,
-    slots: DataFrame,
+    slots: Callable[[DataFrame], DataFrame],
     work_dir: str,
     chunk_size: int = 2_000_000,
     stop_after: int | None = None,
@@ -288,8 +290,9 @@ def replay(
 
     ``events``: t long (order key, also cut into chunks), k int (EDIT or REQUEST),
     eid long, op ('issue', 'return' or 'set'), employee_id, ids (distinct non-NULL
-    unit ids, non-empty), new_state, new_owner. ``slots``: slot keys with
-    ``titles`` (the register titles of the unit, sorted). Each chunk's results
+    unit ids, non-empty), new_state, new_owner. ``slots`` maps the ids the
+    events name to their slot keys with ``titles`` (the register titles of the
+    unit, sorted). Each chunk's results
     and the compacted overlay are written under ``work_dir`` and recorded in a
     progress table; a rerun with the same ``work_dir`` continues after the last
     recorded chunk, so no event is applied twice. ``stop_after`` ends the run

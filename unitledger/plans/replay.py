@@ -37,10 +37,16 @@ class RequestReplay:
     requests: DataFrame
 
 
-def unit_slots_with_titles(reg: Register) -> DataFrame:
-    """Slot keys of the unit table with the sorted register titles of each unit."""
-    titles = register_rows(reg).groupBy("property_id").agg(R.sorted_titles(F.col("title")).alias("titles"))
-    return RP.unit_slots(reg.units).join(titles, "property_id", "left")
+def unit_slots_with_titles(reg: Register, touched: DataFrame) -> DataFrame:
+    """Slot keys of the ``touched`` units with the sorted register titles of each unit.
+
+    Only rows of touched units are read past the first semi join.
+    """
+    units = reg.units.join(touched, "property_id", "left_semi")
+    titles = register_rows(reg.with_units(units)).groupBy("property_id").agg(
+        R.sorted_titles(F.col("title")).alias("titles")
+    )
+    return RP.unit_slots(units).join(titles, "property_id", "left")
 
 
 def split_requests(reg: Register, requests: DataFrame, order_key: Column) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +131,7 @@ def replay_requests(
             )
         )
     result = RP.replay(
-        spark, events, unit_slots_with_titles(reg), work_dir, chunk_size=chunk_size, stop_after=stop_after,
+        spark, events, lambda touched: unit_slots_with_titles(reg, touched), work_dir, chunk_size=chunk_size, stop_after=stop_after,
         single_group_below=single_group_below, initial_overlay=initial_overlay,
     )
     units_path = f"{work_dir}/units"
