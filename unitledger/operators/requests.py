@@ -16,6 +16,7 @@ from unitledger.functions.labels import (
     outcome_message,
     receipt,
 )
+from unitledger.operators.joins import left_join_spreading_nulls
 
 OPS = ("issue", "return")
 CONTENT = ("op", "employee_id", "property_ids", "requested_at", "note")
@@ -68,22 +69,12 @@ def quarantined_requests(raw: DataFrame) -> DataFrame:
     return ranked.where(F.col("reason").isNotNull()).select("request_id", "op", "received_at", "reason")
 
 
-def left_join_on_non_null(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left join that sends rows with a NULL ``key`` around the shuffle instead of into one partition."""
-    extra = [c for c in dim.columns if c != key]
-    matched = df.where(F.col(key).isNotNull()).join(dim, key, "left")
-    nulls = df.where(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra]
-    )
-    return matched.unionByName(nulls)
-
-
 def lookup_employee(requests: DataFrame, employees: DataFrame) -> DataFrame:
     """Attach ``full_name`` and ``found`` (requester exists) to each request."""
     staff = employees.select(
         F.col("employee_id"), F.col("full_name"), F.lit(True).alias("found")
     ).dropDuplicates(["employee_id"])
-    out = left_join_on_non_null(requests, staff, "employee_id")
+    out = left_join_spreading_nulls(requests, staff, "employee_id")
     return out.withColumn("found", F.coalesce("found", F.lit(False)))
 
 

@@ -16,6 +16,7 @@ from unitledger import schemas as S
 from unitledger.functions.text import utc_month
 from unitledger.plans.replay import replay_requests
 from unitledger.operators import requests as R
+from unitledger.operators.joins import left_join_spreading_nulls
 from unitledger.session import new_work_dir
 from unitledger.sources.register import Register, read_register, read_table
 
@@ -35,7 +36,7 @@ def judged_changes(changes: DataFrame, reg: Register) -> DataFrame:
     units = reg.units.select("property_id").distinct().withColumn("_unit", F.lit(True))
     staff = reg.employees.select(F.col("employee_id").alias("new_owner")).distinct().withColumn("_staff", F.lit(True))
     c = distinct_changes(changes).join(units, "property_id", "left")
-    c = R.left_join_on_non_null(c, staff, "new_owner")
+    c = left_join_spreading_nulls(c, staff, "new_owner")
     reason = (
         F.when(F.col("_unit").isNull(), F.lit("no_unit"))
         .when(F.col("new_state").isNull(), F.lit("null_state"))
@@ -112,7 +113,7 @@ def repair_turnaround(changes: DataFrame, reg: Register) -> DataFrame:
         F.max(days).alias("max_days"),
     )
     titles = reg.items.select("items_id", "title")
-    out = R.left_join_on_non_null(per_item, titles, "items_id")
+    out = left_join_spreading_nulls(per_item, titles, "items_id")
     return out.select("items_id", "title", "repairs", "finished", "avg_days", "max_days")
 
 
@@ -125,7 +126,7 @@ def overdue_repairs(changes: DataFrame, reg: Register, as_of: dt.datetime = AS_O
         & (F.unix_micros("changed_at") < F.lit(as_of_us - limit_days * DAY_MICROS))
     )
     with_item = late.join(_unit_item(reg), "property_id", "left")
-    out = R.left_join_on_non_null(with_item, reg.items.select("items_id", "title"), "items_id")
+    out = left_join_spreading_nulls(with_item, reg.items.select("items_id", "title"), "items_id")
     days = F.floor((F.lit(as_of_us) - F.unix_micros("changed_at")) / F.lit(DAY_MICROS)).cast("long")
     return out.select("property_id", "title", F.col("changed_at").alias("repair_since"), days.alias("days_in_repair"))
 
@@ -139,7 +140,7 @@ def write_off_report(changes: DataFrame, reg: Register) -> DataFrame:
     counts = per.groupBy("month", "items_id").agg(
         F.count_distinct("change_id").alias("writeoffs"), F.count_distinct("property_id").alias("units")
     )
-    out = R.left_join_on_non_null(counts, reg.items.select("items_id", "title"), "items_id")
+    out = left_join_spreading_nulls(counts, reg.items.select("items_id", "title"), "items_id")
     return out.select("month", "items_id", "title", "writeoffs", "units")
 
 

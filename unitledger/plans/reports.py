@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from unitledger import schemas as S
 from unitledger.functions.labels import FREE, NO_HOLDER, inventory_tag, state_label
+from unitledger.operators.joins import left_join_spreading_nulls
 from unitledger.sources.register import Register, read_register, read_table
 
 
@@ -34,15 +35,10 @@ def matched_units(reg: Register, *unit_cols: str) -> DataFrame:
 
 
 def _with_holder_name(units: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add ``full_name`` of ``employee_owner``; 'n/d' for no holder, unknown holder or NULL name.
-
-    Units without a holder never meet the employee join: most units are unowned,
-    and a NULL join key would put all of them into one shuffle partition.
-    """
+    """Add ``full_name`` of ``employee_owner``; 'n/d' for no holder, unknown holder or NULL name."""
     names = employees.select(F.col("employee_id").alias("employee_owner"), F.col("full_name"))
-    owned = units.where(F.col("employee_owner").isNotNull()).join(names, "employee_owner", "left")
-    unowned = units.where(F.col("employee_owner").isNull()).withColumn("full_name", F.lit(None).cast("string"))
-    return owned.unionByName(unowned).withColumn("full_name", F.coalesce("full_name", F.lit(NO_HOLDER)))
+    out = left_join_spreading_nulls(units, names, "employee_owner")
+    return out.withColumn("full_name", F.coalesce("full_name", F.lit(NO_HOLDER)))
 
 
 def unit_register(reg: Register) -> DataFrame:
