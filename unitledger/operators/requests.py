@@ -17,6 +17,7 @@ from unitledger.functions.labels import (
     receipt,
 )
 from unitledger.operators.joins import left_join_spreading_nulls
+from unitledger.session import written
 
 OPS = ("issue", "return")
 CONTENT = ("op", "employee_id", "property_ids", "requested_at", "note")
@@ -159,12 +160,22 @@ def order_free_checks(requests: DataFrame, units: DataFrame, employees: DataFram
     return out.withColumn("pre_status", status).drop("found")
 
 
-def judge_independently(requests: DataFrame, units: DataFrame, employees: DataFrame, register_rows: DataFrame) -> DataFrame:
-    """Judge every request on its own against the given unit table; returns outcome columns."""
-    pre = order_free_checks(requests, units, employees)
-    facts = unit_facts(units, register_rows)
-    el = listed_units(pre.where(F.col("pre_status").isNull()), "op", "employee_id").join(facts, "property_id", "left")
-    holders = units.where(F.col("employee_owner").isNotNull()).select(
+def judge_independently(
+    requests: DataFrame, units: DataFrame, employees: DataFrame, register_rows: DataFrame, work_dir: str
+) -> DataFrame:
+    """Judge every request on its own against the given unit table; returns outcome columns.
+
+    The checked requests feed two branches of the plan, so they are written
+    once below ``work_dir``.
+    """
+    pre = written(order_free_checks(requests, units, employees), f"{work_dir}/checked_requests")
+    el = listed_units(pre.where(F.col("pre_status").isNull()), "op", "employee_id")
+    # Facts are needed only for units some request names: cut both unit inputs down first.
+    named = el.select("property_id").distinct()
+    named_units = units.join(named, "property_id", "left_semi")
+    facts = unit_facts(named_units, register_rows.join(named, "property_id", "left_semi"))
+    el = el.join(facts, "property_id", "left")
+    holders = named_units.where(F.col("employee_owner").isNotNull()).select(
         "property_id", F.col("employee_owner").alias("employee_id")
     ).distinct()
     held = el.join(holders.withColumn("held", F.lit(True)), ["property_id", "employee_id"], "left")

@@ -19,7 +19,7 @@ from unitledger.operators import requests as R
 from unitledger.operators.components import connected_components
 from unitledger.plans.reports import stock_statistics
 from unitledger.plans.requests import register_rows, top_ranked
-from unitledger.session import new_work_dir
+from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register, read_table
 
 DEFAULT_CHUNK = 2_000_000
@@ -149,8 +149,9 @@ def replay_requests(
 
 def run_request_replay(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK) -> RequestReplay:
     reg = read_register(spark, base)
-    clean = R.clean_requests(read_table(spark, base, S.REQUESTS))
-    return replay_requests(spark, reg, clean, new_work_dir(spark, "apply_requests"), chunk_size=chunk_size)
+    work = new_work_dir(spark, "apply_requests")
+    clean = written(R.clean_requests(read_table(spark, base, S.REQUESTS)), f"{work}/clean_requests")
+    return replay_requests(spark, reg, clean, work, chunk_size=chunk_size)
 
 
 def contended_request_groups(clean: DataFrame, work_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from unitledger import schemas as S
 from unitledger.functions.labels import UNAVAILABLE_STATES
 from unitledger.operators import requests as R
 from unitledger.plans.reports import matched_units
+from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register, read_table
 
 
@@ -81,8 +82,9 @@ def find_blocked_requests_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _judge(spark: SparkSession, base: str, op: str) -> DataFrame:
     reg = read_register(spark, base)
-    clean = _clean(spark, base).where(F.col("op") == op)
-    return R.judge_independently(clean, reg.units, reg.employees, register_rows(reg))
+    work = new_work_dir(spark, f"{op}_equipment")
+    clean = written(_clean(spark, base).where(F.col("op") == op), f"{work}/clean_requests")
+    return R.judge_independently(clean, reg.units, reg.employees, register_rows(reg), work)
 
 
 def issue_equipment_job(spark: SparkSession, base: str) -> DataFrame:

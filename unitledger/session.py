@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoWorkFolder(RuntimeError):
@@ -38,3 +38,13 @@ def tune(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (a new folder) and read it back.
+
+    Used where one intermediate result feeds several branches of a plan, so it
+    is computed once instead of once per branch, and where lineage should end.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
