@@ -83,3 +83,34 @@ def test_live_processing_matches_arrival_order_model(spark, parts):
     got = {r.request_id: (r.status, tuple(r.titles) if r.titles else None, r.receipt) for r in live.outcomes.collect()}
     assert got == expected
     assert unit_rows(live.units) == final_units
+
+
+def test_live_processing_resumes_after_stop(spark):
+    base = data("sf0.001")
+    expected, final_units = live_model(base)
+    parts = split_feed(base, S.REQUESTS, 3, "received_at, request_id")
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = new_work_dir(spark, "test-live-restart")
+    reg = read_register(spark, base)
+    import shutil
+
+    for i in range(1, 4):
+        # the feed grows by one file between runs; each run stops once it has caught up
+        shutil.copy(f"{parts}/{S.REQUESTS}-{i:03d}.parquet", feed)
+        live = requests_stream.live_requests(spark, reg, read_stream(spark, feed, S.REQUESTS), work)
+    got = {r.request_id: (r.status, tuple(r.titles) if r.titles else None, r.receipt) for r in live.outcomes.collect()}
+    assert got == expected
+    assert unit_rows(live.units) == final_units
+
+
+def test_hourly_volume_resumes_without_double_counting(spark):
+    base = data("sf0.01")
+    parts = split_feed(base, S.REQUESTS, 2, "received_at")
+    feed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = new_work_dir(spark, "test-volume-restart")
+    import shutil
+
+    for i in (1, 2):
+        shutil.copy(f"{parts}/{S.REQUESTS}-{i:03d}.parquet", feed)
+        out = requests_stream.request_volume_hourly(spark, read_stream(spark, feed, S.REQUESTS), work)
+    assert_same(out, duckdb_over(base), reference_sql("request_volume_hourly"))
