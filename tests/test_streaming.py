@@ -83,6 +83,10 @@ def test_live_processing_matches_arrival_order_model(spark, parts):
     got = {r.request_id: (r.status, tuple(r.titles) if r.titles else None, r.receipt) for r in live.outcomes.collect()}
     assert got == expected
     assert unit_rows(live.units) == final_units
+    from unitledger.plans.reports import stock_statistics
+
+    reg = read_register(spark, base)
+    assert sorted(live.report.collect()) == sorted(stock_statistics(reg.with_units(live.units)).collect())
 
 
 def test_live_processing_resumes_after_stop(spark):

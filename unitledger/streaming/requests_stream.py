@@ -4,7 +4,8 @@ Each micro-batch takes the rows whose request id was not seen before (the
 earliest arrival wins), quarantines repeats and unknown operations, replays
 the rest in (received_at, request_id) order starting from the unit state the
 previous batch left, and writes its outcomes, the new state, the seen ids and
-the live stock report before committing.
+the live stock report before committing. The report moves by the free-count
+changes of the rows the batch touched, so a batch never rescans the register.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
+from unitledger.functions.labels import FREE
 from unitledger.functions.text import utc_hour_start
 from unitledger.operators import replay as RP
 from unitledger.operators.requests import OPS, normalized_op
 from unitledger.plans.replay import replay_requests
-from unitledger.plans.reports import stock_statistics
+from unitledger.plans.reports import matched_units, stock_statistics
 from unitledger.session import new_work_dir
 from unitledger.sources.register import Register, read_register
 from unitledger.streaming.runner import CommitLog, read_stream, run_until_caught_up
@@ -72,7 +74,9 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     )
     rr.outcomes.join(processed.select("request_id", "received_at"), "request_id").write.parquet(f"{out}/outcomes")
     seen.unionByName(first.select("request_id")).write.parquet(f"{out}/seen")
-    stock_statistics(reg.with_units(rr.units)).write.parquet(f"{out}/report")
+    before = spark.read.parquet(prev.report) if prev else stock_statistics(reg)
+    prev_overlay = spark.read.parquet(prev.overlay) if prev else None
+    updated_report(before, free_count_changes(reg, prev_overlay, rr.overlay)).write.parquet(f"{out}/report")
     log.record(
         batch_id,
         outcomes=f"{out}/outcomes",
@@ -83,6 +87,52 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     )
 
 
+def free_count_changes(reg: Register, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """(equp, delta): change of free units per title between two overlays of the same unit table.
+
+    Only slots whose values differ between the overlays are looked at, and only
+    the register rows of those units are read past a semi join, so a batch
+    costs in proportion to what it changed, not to the size of the register.
+    """
+    key = list(RP.SLOT_KEY)
+    if before is None:
+        changed = after.withColumn("old_state", F.col("init_state"))
+    else:
+        b = before.select(*[F.col(c).alias(f"b_{c}") for c in key], F.col("owner").alias("b_owner"),
+                          F.col("state").alias("b_state"))
+        j = after.join(b, [after[c].eqNullSafe(b[f"b_{c}"]) for c in key], "left")
+        same = F.col("owner").eqNullSafe(F.col("b_owner")) & F.col("state").eqNullSafe(F.col("b_state"))
+        changed = j.where(~F.coalesce(same, F.lit(False))).select(
+            *key, "owner", "state",
+            F.when(F.col("b_property_id").isNotNull(), F.col("b_state")).otherwise(F.col("init_state"))
+            .alias("old_state"),
+        )
+    free = F.lit(FREE)
+    step = (F.coalesce(F.col("state") == free, F.lit(False)).cast("long")
+            - F.coalesce(F.col("old_state") == free, F.lit(False)).cast("long"))
+    moves = changed.select(*key, step.alias("step")).where(F.col("step") != 0)
+    rows = matched_units(reg, "property_id", "employee_owner", "state").join(
+        moves.select("property_id").distinct(), "property_id", "left_semi"
+    )
+    counted = rows.groupBy("property_id", "employee_owner", "state", "title").agg(F.count(F.lit(1)).alias("n"))
+    cond = [
+        counted["property_id"] == moves["property_id"],
+        counted["employee_owner"].eqNullSafe(moves["init_owner"]),
+        counted["state"].eqNullSafe(moves["init_state"]),
+    ]
+    return counted.join(moves, cond).groupBy(F.col("title").alias("equp")).agg(
+        F.sum(F.col("n") * F.col("step")).alias("delta")
+    )
+
+
+def updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stock statistics with free counts moved by ``changes``; totals never change."""
+    d = changes.select(F.col("equp").alias("d_equp"), "delta")
+    j = report.join(d, report["equp"].eqNullSafe(d["d_equp"]), "left")
+    free = (F.col("free_cnt") + F.coalesce(F.col("delta"), F.lit(0))).cast("long")
+    return j.select("equp", "total_cnt", free.alias("free_cnt"), (F.col("total_cnt") - free).alias("busy_cnt"))
+
+
 def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_dir: str) -> LiveRequests:
     """Process the request stream until caught up; restartable from ``work_dir``."""
     log = CommitLog(spark, work_dir, LIVE_FIELDS)
