@@ -87,6 +87,8 @@ def test_live_processing_matches_arrival_order_model(spark, parts):
 
     reg = read_register(spark, base)
     assert sorted(live.report.collect()) == sorted(stock_statistics(reg.with_units(live.units)).collect())
+    raw = duckdb.connect().execute(f"SELECT count(*) FROM read_parquet('{base}/{S.REQUESTS}.parquet')").fetchone()[0]
+    assert live.outcomes.count() + live.quarantine.count() == raw
 
 
 def test_live_processing_resumes_after_stop(spark):
