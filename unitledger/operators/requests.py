@@ -36,9 +36,11 @@ def _request_verdicts(raw: DataFrame) -> DataFrame:
     """
     with_op = raw.withColumn("op", normalized_op(F.col("op")))
     contents = with_op.groupBy("request_id", *CONTENT).agg(F.min("received_at").alias("received_at"))
+    # The note takes part in telling contents apart but is not kept, so it is not carried further.
+    kept = [c for c in CONTENT if c != "note"]
     return contents.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("contents"),
-        F.min(F.struct(*CONTENT, "received_at")).alias("c"),
+        F.min(F.struct(*kept, "received_at")).alias("c"),
     )
 
 
