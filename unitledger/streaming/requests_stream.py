@@ -1,25 +1,20 @@
 """The request log processed as a stream, in arrival order, against the live register.
 
-A stateful step keeps the ids seen so far and marks the first arrival of each
-id (the earliest within its batch). Each micro-batch then quarantines repeats
-and unknown operations, replays the rest in (received_at, request_id) order
-starting from the unit state the previous batch left, and writes its outcomes,
-the new state and the live stock report before committing. The report moves
-by the free-count changes of the rows the batch touched, so a batch never
-rescans the register.
+Each micro-batch keeps the first arrival of every id not seen in an earlier
+batch (the earliest within the batch) and quarantines repeats and unknown
+operations. It replays the rest in (received_at, request_id) order, starting
+from the unit state the previous batch left, and writes its outcomes, its new
+ids, the new state and the live stock report before committing. The report
+moves by the free-count changes of the rows the batch touched, so a batch
+never rescans the register.
 """
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from unitledger import schemas as S
 from unitledger.functions.labels import FREE
@@ -28,14 +23,11 @@ from unitledger.operators import replay as RP
 from unitledger.operators.requests import OPS, normalized_op
 from unitledger.plans.replay import replay_requests
 from unitledger.plans.reports import matched_units, stock_statistics
-from unitledger.session import new_work_dir
+from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register
 from unitledger.streaming.runner import CommitLog, read_stream, run_until_caught_up
 
-# Python tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LIVE_FIELDS = ("outcomes", "overlay", "quarantine", "report")
+LIVE_FIELDS = ("outcomes", "overlay", "seen", "quarantine", "report")
 
 
 @dataclass(frozen=True)
@@ -46,74 +38,38 @@ class LiveRequests:
     report: DataFrame  # stock statistics over the live unit table
 
 
-ARRIVAL_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("employee_id", T.StringType()),
-    T.StructField("property_ids", T.StringType()),
-    T.StructField("requested_us", T.LongType()),
-    T.StructField("received_us", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-_ARRIVAL_ORDER = ["received_us", "op", "employee_id", "requested_us", "property_ids"]
-
-
-def _first_arrival(key, frames, state):
-    """Per request id: the earliest row ever seen is kept (reason NULL), every other row is a repeat."""
-    rows = pd.concat(list(frames)).sort_values(_ARRIVAL_ORDER, na_position="first", kind="stable")
-    reasons = ["repeat"] * len(rows)
-    if not state.exists:
-        reasons[0] = None
-        state.update((True,))
-    yield rows.assign(reason=reasons)[[f.name for f in ARRIVAL_SCHEMA.fields]]
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Mark each streamed request row: NULL for the first arrival of its id, 'repeat' otherwise.
-
-    The set of seen ids lives in the streaming state store, so a batch touches
-    only the ids it carries. Nullable ids and lists travel as text, so that no
-    64-bit value passes through a float.
-    """
-    encoded = stream.select(
-        "request_id", "op",
-        F.col("employee_id").cast("string").alias("employee_id"),
-        F.to_json("property_ids").alias("property_ids"),
-        F.unix_micros("requested_at").alias("requested_us"),
-        F.unix_micros("received_at").alias("received_us"),
-    )
-    return encoded.groupBy("request_id").applyInPandasWithState(
-        _first_arrival, ARRIVAL_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def decoded_arrivals(marked: DataFrame) -> DataFrame:
-    return marked.select(
-        "request_id", "op",
-        F.col("employee_id").cast("long").alias("employee_id"),
-        F.from_json("property_ids", T.ArrayType(T.LongType(), True)).alias("property_ids"),
-        F.timestamp_micros("requested_us").alias("requested_at"),
-        F.timestamp_micros("received_us").alias("received_at"),
-        "reason",
-    )
-
-
 def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame, batch_id: int,
                           log: CommitLog) -> None:
     if log.committed(batch_id):
         return
-    prev = log.latest()
+    entries = log.entries()
+    prev = entries[-1] if entries else None
     out = log.new_folder(batch_id)
-    rows = decoded_arrivals(batch).withColumn("op_norm", normalized_op(F.col("op")))
-    rows.write.parquet(f"{out}/arrivals")
-    rows = spark.read.parquet(f"{out}/arrivals")
-    first = rows.where(F.col("reason").isNull())
+    rows = batch.withColumn("op_norm", normalized_op(F.col("op")))
+    # Ids of earlier batches: one append-only file set per batch, read together, never rewritten.
+    if entries:
+        seen = spark.read.parquet(*[e.seen for e in entries])
+        earlier = rows.join(seen, "request_id", "left_semi")
+        fresh = rows.join(seen, "request_id", "left_anti")
+    else:
+        earlier, fresh = rows.limit(0), rows
+    arrival = Window.partitionBy("request_id").orderBy(
+        F.col("received_at").asc_nulls_first(), F.col("op").asc_nulls_first(),
+        F.col("employee_id").asc_nulls_first(), F.col("requested_at").asc_nulls_first(),
+        F.to_json("property_ids").asc_nulls_first(),
+    )
+    ranked = written(fresh.withColumn("_rn", F.row_number().over(arrival)), f"{out}/ranked")
+    first = ranked.where(F.col("_rn") == 1)
     known_op = F.coalesce(F.col("op_norm").isin(*OPS), F.lit(False))
-    quarantine = rows.where(F.col("reason").isNotNull()).select("request_id", "op", "received_at", "reason").unionByName(
-        first.where(~known_op).select("request_id", "op", "received_at", F.lit("bad_op").alias("reason"))
+    repeat = F.lit("repeat").alias("reason")
+    quarantine = (
+        earlier.select("request_id", "op", "received_at", repeat)
+        .unionByName(ranked.where(F.col("_rn") > 1).select("request_id", "op", "received_at", repeat))
+        .unionByName(first.where(~known_op).select("request_id", "op", "received_at",
+                                                   F.lit("bad_op").alias("reason")))
     )
     quarantine.write.parquet(f"{out}/quarantine")
+    first.select("request_id").write.parquet(f"{out}/seen")
     processed = first.where(known_op).select(
         "request_id", F.col("op_norm").alias("op"), "employee_id", "property_ids", "requested_at", "received_at"
     )
@@ -129,6 +85,7 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
         batch_id,
         outcomes=f"{out}/outcomes",
         overlay=f"{out}/replay/final_overlay",
+        seen=f"{out}/seen",
         quarantine=f"{out}/quarantine",
         report=f"{out}/report",
     )
@@ -183,7 +140,7 @@ def updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
 def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_dir: str) -> LiveRequests:
     """Process the request stream until caught up; restartable from ``work_dir``."""
     log = CommitLog(spark, work_dir, LIVE_FIELDS)
-    run_until_caught_up(first_arrivals(stream), lambda b, i: process_request_batch(spark, reg, b, i, log), work_dir)
+    run_until_caught_up(stream, lambda b, i: process_request_batch(spark, reg, b, i, log), work_dir)
     entries = log.entries()
     outcomes = spark.read.parquet(*[e.outcomes for e in entries])
     quarantine = spark.read.parquet(*[e.quarantine for e in entries])
