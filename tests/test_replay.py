@@ -198,3 +198,22 @@ def test_current_register_matches_time_ordered_model(spark, folder):
     got = E.current_register(spark, reg, read_table(spark, base, S.REQUESTS), read_table(spark, base, S.STATE_CHANGES),
                              new_work_dir(spark, "test-current"))
     assert unit_rows(got) == Counter(tuple(r[c] for c in S.UNIT_COLUMNS) for r in final_rows)
+
+
+def test_holding_periods_follow_custody_history(spark):
+    from pyspark.sql import Window
+
+    base = data("sf0.001")
+    from unitledger.sources.register import read_table
+
+    reg = read_register(spark, base)
+    clean = R.clean_requests(read_table(spark, base, S.REQUESTS))
+    rr = Q.replay_requests(spark, reg, clean, new_work_dir(spark, "test-hold"))
+    hist = Q.unit_custody_history(rr)
+    w = Window.partitionBy("property_id").orderBy("request_id")
+    plain = hist.withColumn("end_at", F.lead("requested_at").over(w)).where(F.col("op") == "issue").select(
+        "property_id", F.col("new_owner").alias("employee_id"), F.col("request_id").alias("start_request"),
+        F.col("requested_at").alias("start_at"), "end_at")
+    got = Q.holding_periods(rr).drop("held_days")
+    assert sorted(got.collect()) == sorted(plain.collect())
+    assert got.count() > 0

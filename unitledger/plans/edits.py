@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
 from unitledger.functions.text import utc_month
-from unitledger.plans.replay import replay_requests
 from unitledger.operators import requests as R
 from unitledger.operators.joins import left_join_spreading_nulls
+from unitledger.operators.sequence import with_neighbours
+from unitledger.plans.replay import replay_requests
 from unitledger.session import new_work_dir
 from unitledger.sources.register import Register, read_register, read_table
 
@@ -86,11 +87,23 @@ def _unit_item(reg: Register) -> DataFrame:
     return reg.units.groupBy("property_id").agg(F.min("items_id").alias("items_id"))
 
 
+SEQUENCE_BUCKET_MICROS = 7 * DAY_MICROS
+
+
 def _sequenced(valid: DataFrame) -> DataFrame:
-    order = Window.partitionBy("property_id").orderBy("changed_at", "change_id")
-    return valid.withColumn("prev_state", F.lag("new_state").over(order)).withColumn(
-        "first", F.row_number().over(order) == 1
-    ).withColumn("next_at", F.lead("changed_at").over(order))
+    """Valid changes with the unit's previous state, next change time and first-change flag.
+
+    Windows run per (unit, week of changed_at), so a unit with a huge share of
+    the edits is still spread over many tasks.
+    """
+    week = F.floor(F.unix_micros("changed_at") / F.lit(SEQUENCE_BUCKET_MICROS))
+    seq = with_neighbours(valid, "property_id", ["changed_at", "change_id"], week, ["new_state", "changed_at"])
+    return seq.select(
+        *valid.columns,
+        F.col("prev_new_state").alias("prev_state"),
+        F.col("is_first").alias("first"),
+        F.col("next_changed_at").alias("next_at"),
+    )
 
 
 def state_transition_counts(changes: DataFrame, reg: Register) -> DataFrame:

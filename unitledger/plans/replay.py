@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
@@ -17,12 +17,14 @@ from unitledger.functions.text import utc_month
 from unitledger.operators import replay as RP
 from unitledger.operators import requests as R
 from unitledger.operators.components import connected_components
+from unitledger.operators.sequence import with_neighbours
 from unitledger.plans.reports import stock_statistics
 from unitledger.plans.requests import register_rows, top_ranked
 from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register, read_table
 
 DEFAULT_CHUNK = 2_000_000
+HOLDING_BUCKET_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -181,8 +183,13 @@ def unit_custody_history(rr: RequestReplay) -> DataFrame:
 def holding_periods(rr: RequestReplay) -> DataFrame:
     """Per issue in the custody history: how long the employee held the unit until the next change."""
     hist = unit_custody_history(rr)
-    nxt = Window.partitionBy("property_id").orderBy("request_id")
-    spans = hist.withColumn("end_at", F.lead("requested_at").over(nxt)).where(F.col("op") == "issue")
+    # Neighbours per (unit, range of request ids): a unit changed by very many requests still spreads out.
+    ranges = F.floor(F.col("request_id") / F.lit(HOLDING_BUCKET_IDS))
+    spans = (
+        with_neighbours(hist, "property_id", ["request_id"], ranges, ["requested_at"])
+        .withColumnRenamed("next_requested_at", "end_at")
+        .where(F.col("op") == "issue")
+    )
     held = (F.unix_micros("end_at") - F.unix_micros("requested_at")) / F.lit(86_400_000_000.0)
     return spans.select(
         "property_id",
