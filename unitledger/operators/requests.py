@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitledger.functions.labels import (
@@ -54,22 +54,35 @@ def clean_requests(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_requests(raw: DataFrame) -> DataFrame:
-    """Raw rows the cleaned log does not carry, with the reason: reused_id, bad_op or repeat."""
+    """Raw rows the cleaned log does not carry, with the reason: reused_id, bad_op or repeat.
+
+    No window ranks the rows of one id: identical (request_id, op, received_at)
+    rows are counted together, and for a kept id one row of its earliest
+    arrival (raw op first in order, NULL first) is left out, so a request sent
+    very many times spreads over tasks like any other key.
+    """
     verdicts = _request_verdicts(raw).select(
         "request_id",
         F.when(F.col("contents") > 1, F.lit("reused_id"))
         .when(~F.coalesce(F.col("c.op").isin(*OPS), F.lit(False)), F.lit("bad_op"))
         .alias("id_reason"),
     )
-    rows = raw.select("request_id", "op", "received_at").join(verdicts, "request_id")
-    order = Window.partitionBy("request_id").orderBy(F.col("received_at"), F.col("op").asc_nulls_first())
-    ranked = rows.withColumn(
-        "reason",
-        F.when(F.col("id_reason").isNotNull(), F.col("id_reason")).when(
-            F.row_number().over(order) > 1, F.lit("repeat")
-        ),
+    copies = raw.groupBy("request_id", "op", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    first = copies.groupBy("request_id").agg(
+        F.min(F.struct("received_at", F.col("op").isNotNull().alias("has_op"), "op")).alias("k")
+    )
+    j = copies.join(verdicts, "request_id").join(first, "request_id")
+    kept = (
+        F.col("id_reason").isNull()
+        & (F.col("received_at") == F.col("k.received_at"))
+        & F.col("op").eqNullSafe(F.col("k.op"))
     )
-    return ranked.where(F.col("reason").isNotNull()).select("request_id", "op", "received_at", "reason")
+    out_n = F.when(kept, F.col("n") - 1).otherwise(F.col("n")).cast("int")
+    reason = F.coalesce(F.col("id_reason"), F.lit("repeat"))
+    return j.select(
+        "request_id", "op", "received_at", reason.alias("reason"),
+        F.explode(F.array_repeat(F.lit(1), out_n)).alias("_copy"),
+    ).drop("_copy")
 
 
 def lookup_employee(requests: DataFrame, employees: DataFrame) -> DataFrame:
