@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
@@ -53,18 +53,32 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
         fresh = rows.join(seen, "request_id", "left_anti")
     else:
         earlier, fresh = rows.limit(0), rows
-    arrival = Window.partitionBy("request_id").orderBy(
-        F.col("received_at").asc_nulls_first(), F.col("op").asc_nulls_first(),
-        F.col("employee_id").asc_nulls_first(), F.col("requested_at").asc_nulls_first(),
-        F.to_json("property_ids").asc_nulls_first(),
+    # The first arrival of an id is its smallest (received_at, op, employee_id, requested_at, ids) row, NULLs
+    # first: a partial minimum per id, so an id sent very many times spreads over tasks like any other key.
+    order = ["received_at", "op", "employee_id", "requested_at", "ids_text"]
+    fresh = fresh.withColumn("ids_text", F.to_json("property_ids"))
+    firsts = written(
+        fresh.groupBy("request_id").agg(F.min(F.struct(*order, "property_ids", "op_norm")).alias("f")).select(
+            "request_id", "f.*"
+        ),
+        f"{out}/first",
     )
-    ranked = written(fresh.withColumn("_rn", F.row_number().over(arrival)), f"{out}/ranked")
-    first = ranked.where(F.col("_rn") == 1)
+    first = firsts.drop("ids_text")
+    copies = fresh.groupBy("request_id", *order[:-1], "ids_text").agg(F.count(F.lit(1)).alias("n"))
+    chosen = firsts.select("request_id", *[F.col(c).alias(f"_f_{c}") for c in order[:-1] + ["ids_text"]])
+    j = copies.join(chosen, "request_id")
+    is_first = F.lit(True)
+    for c in order[:-1] + ["ids_text"]:
+        is_first = is_first & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
+    repeats = j.select(
+        "request_id", "op", "received_at", F.lit("repeat").alias("reason"),
+        F.explode(F.array_repeat(F.lit(1), F.when(is_first, F.col("n") - 1).otherwise(F.col("n")).cast("int")))
+        .alias("_copy"),
+    ).drop("_copy")
     known_op = F.coalesce(F.col("op_norm").isin(*OPS), F.lit(False))
-    repeat = F.lit("repeat").alias("reason")
     quarantine = (
-        earlier.select("request_id", "op", "received_at", repeat)
-        .unionByName(ranked.where(F.col("_rn") > 1).select("request_id", "op", "received_at", repeat))
+        earlier.select("request_id", "op", "received_at", F.lit("repeat").alias("reason"))
+        .unionByName(repeats)
         .unionByName(first.where(~known_op).select("request_id", "op", "received_at",
                                                    F.lit("bad_op").alias("reason")))
     )
