@@ -2,9 +2,7 @@
 
 import math
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data

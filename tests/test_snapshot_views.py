@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data
 from unitledger import schemas as S
