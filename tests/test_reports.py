@@ -55,3 +55,10 @@ def test_statistics_scan_units_once(spark):
     reg = read_register(spark, data("sf0.01"))
     plan = reports.stock_statistics(reg)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("property_list") == 1
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_reports_stay_on_the_jvm(spark, name):
+    plan = JOBS[name](spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for node in ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert node not in plan
