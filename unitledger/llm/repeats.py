@@ -119,11 +119,12 @@ def _seed_rows(u: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def repeated_seeds(docs: DataFrame, u: Units) -> DataFrame:
+def repeated_seeds(docs: DataFrame, u: Units, scratch: Scratch) -> DataFrame:
     """(name, seeds): for each text, named by a 64-bit hash, its seeds that occur twice or more anywhere."""
     rows = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("name"), "text")
     seeds = rows.mapInArrow(_seed_rows(u), "seed long, name long")
-    twice = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
+    # Written first, so that adaptive execution may split the places of a frequent seed in the join.
+    twice = scratch.keep(seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed"), "twice")
     return seeds.join(twice, "seed").groupBy("name").agg(F.collect_set("seed").alias("seeds"))
 
 
@@ -215,7 +216,7 @@ def remove_repeats(docs: DataFrame, u: Units, compare: Compare, finish: Callable
 
     Texts without a repeated seed are finished at once and not moved again.
     """
-    seeds = scratch.keep(repeated_seeds(docs, u), "seeds")
+    seeds = scratch.keep(repeated_seeds(docs, u, scratch), "seeds")
     name = F.xxhash64(F.coalesce("text", F.lit("")))
     none = F.array().cast("array<struct<first: long, end: long>>")
     whole = F.col("seeds").isNull()
