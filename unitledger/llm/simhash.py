@@ -294,7 +294,8 @@ def drop_near_duplicates(
     groups = fingerprint_groups(prints, scratch, distance).select(F.col("fp").alias("_fp"), F.col("component").alias("_group"))
     first = Window.partitionBy("_group").orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     return (
-        marked.join(groups, "_fp").withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
+        # Every fingerprint has its group; an outer join spares the null check, which would compute them all twice.
+        marked.join(groups, "_fp", "left").withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
         .select(*docs.columns)
     )
 
