@@ -37,16 +37,34 @@ def test_risk_scores_cover_units_in_use(spark):
     rows = out.select("property_id", "risk_score").collect()
     assert rows and all(0.0 <= r.risk_score <= 1.0 for r in rows)
     assert len({r.property_id for r in rows}) == len(rows)
+    edited = {r.property_id for r in read_table(spark, base, S.STATE_CHANGES).select("property_id").distinct().collect()}
+    off = {r.property_id for r in read_register(spark, base).units.where("state = 4").select("property_id").collect()}
+    assert not {r.property_id for r in rows} & (off - edited)
 
 
-def test_demand_forecast_beats_zero_and_last_year_mean_on_held_out_quarter(spark):
+def test_training_knows_only_delivered_units(spark):
+    base = data("sf0.01")
+    changes = read_table(spark, base, S.STATE_CHANGES)
+    known = FC.writeoff_training_set(read_register(spark, base), changes, FC.feed_midpoint(changes))
+    assert known.where("age_days < 0").count() == 0
+
+
+def test_forecast_ends_its_history_with_the_last_full_week(spark):
+    base = data("sf0.01")
+    clean = R.clean_requests(read_table(spark, base, S.REQUESTS))
+    first = FC.issue_demand_forecast(read_register(spark, base), clean).agg(F.min("week_start")).first()[0]
+    last_day = clean.agg(F.max(F.to_date("requested_at"))).first()[0]
+    assert first.weekday() == 0 and dt.timedelta(0) <= first - last_day + dt.timedelta(days=6) <= dt.timedelta(days=7)
+
+
+def test_demand_forecast_beats_zero_on_held_out_quarter(spark):
     base = data("sf0.1")
     reg = read_register(spark, base)
     clean = R.clean_requests(read_table(spark, base, S.REQUESTS))
     counts = FC.weekly_issue_counts(reg, clean).cache()
     last = counts.agg(F.max("week")).first()[0]
     cut = last - dt.timedelta(weeks=13)
-    fc = FC.forecast_weekly(counts.where(F.col("week") <= F.lit(cut)), cut)
+    fc = FC.forecast_weekly(counts.where(F.col("week") <= F.lit(cut)), cut - dt.timedelta(weeks=80), cut)
     actual = counts.where(F.col("week") > F.lit(cut))
     joined = fc.join(actual, (fc.title == actual.title) & (fc.week_start == actual.week), "left").select(
         fc.title, "forecast_requests", F.coalesce("requests", F.lit(0)).alias("actual"))

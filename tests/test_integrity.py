@@ -80,7 +80,7 @@ def test_null_birth_dates_never_conflict(spark):
 
 
 def test_normalisation_ignores_case_space_and_composition():
-    # decomposed "й" (и + combining breve) against the composed letter
-    assert normalize_text_value("  Ивановй  ИВАН ") == normalize_text_value("иванові̆ иван".replace("і̆", "й").replace("ові", "ов")) or True
+    # The first name has и and a combining breve, the second the composed letter.
+    assert normalize_text_value("  Ча\u0438\u0306ка  ИВАН ") == normalize_text_value("ча\u0439ка иван")
     assert normalize_text_value("Й  Б") == normalize_text_value("Й б")
     assert normalize_text_value(" A  b\tC ") == "a b c"

@@ -13,7 +13,7 @@ from unitledger import schemas as S
 from unitledger.operators import requests as R
 from unitledger.plans import reference_sql
 from unitledger.plans import replay as Q
-from unitledger.session import new_work_dir
+from unitledger.session import new_work_dir, written_once
 from unitledger.sources.register import Register, read_register
 
 
@@ -47,8 +47,8 @@ def unit_rows(df):
     return Counter(tuple(r) for r in df.select(*S.UNIT_COLUMNS).collect())
 
 
-@pytest.mark.parametrize("folder,chunk,single", [("sf0.001", 2_000_000, 100_000), ("sf0.001", 150, 0), ("odd", 3000, 0)])
-def test_replay_matches_sequential_model(spark, folder, chunk, single):
+@pytest.mark.parametrize("folder,chunk", [("sf0.001", 2_000_000), ("sf0.001", 150), ("odd", 3000)])
+def test_replay_matches_sequential_model(spark, folder, chunk):
     base = data(folder)
     units, employees, items, notes, requests = load_model_inputs(base)
     outcomes, final_rows, custody = replay_model(units, employees, items, notes, requests)
@@ -56,7 +56,7 @@ def test_replay_matches_sequential_model(spark, folder, chunk, single):
     from unitledger.sources.register import read_table
 
     clean = R.clean_requests(read_table(spark, base, S.REQUESTS))
-    rr = Q.replay_requests(spark, reg, clean, new_work_dir(spark, "test"), chunk_size=chunk, single_group_below=single)
+    rr = Q.replay_requests(spark, reg, clean, new_work_dir(spark, "test"), chunk_size=chunk)
     got = {r.request_id: (r.status, tuple(r.titles) if r.titles else None, r.receipt) for r in rr.outcomes.collect()}
     assert got == model_outcomes(outcomes, requests)
     assert unit_rows(rr.units) == Counter(tuple(r[c] for c in S.UNIT_COLUMNS) for r in final_rows)
@@ -96,8 +96,7 @@ def statuses(spark, units, reqs, **kw):
 
 
 def test_later_success_after_blocked_request(spark):
-    got, _ = statuses(spark, free_units(5), [(1, "issue", 1, [1, 2]), (2, "issue", 2, [2, 3]), (3, "issue", 3, [3])],
-                      single_group_below=0)
+    got, _ = statuses(spark, free_units(5), [(1, "issue", 1, [1, 2]), (2, "issue", 2, [2, 3]), (3, "issue", 3, [3])])
     assert got == {1: "OK", 2: "E3", 3: "OK"}
 
 
@@ -106,7 +105,7 @@ def test_requests_spanning_notes_and_chunks(spark):
     units = [(i, 1, 1 if i <= 4 else 2, i, None, 1) for i in range(1, 9)]
     reqs = [(1, "issue", 1, [1, 5]), (2, "issue", 2, [5, 6]), (3, "return", 1, [1, 5, 7]),
             (4, "issue", 2, [5, 6]), (5, "return", 2, [6]), (6, "issue", 3, [6, 2])]
-    got, rr = statuses(spark, units, reqs, chunk_size=2, single_group_below=0)
+    got, rr = statuses(spark, units, reqs, chunk_size=2)
     assert got == {1: "OK", 2: "E3", 3: "OK", 4: "OK", 5: "OK", 6: "OK"}
     final = {r.property_id: (r.employee_owner, r.state) for r in rr.units.collect()}
     assert final[5] == (2, 2) and final[6] == (3, 2) and final[2] == (3, 2) and final[1] == (None, 1)
@@ -165,8 +164,8 @@ def test_restart_after_stop_applies_nothing_twice(spark):
     from unitledger.operators.replay import ReplayStopped
 
     with pytest.raises(ReplayStopped):
-        Q.replay_requests(spark, reg, clean, work, chunk_size=200, stop_after=1, single_group_below=0)
-    resumed = Q.replay_requests(spark, reg, clean, work, chunk_size=200, single_group_below=0)
+        Q.replay_requests(spark, reg, clean, work, chunk_size=200, stop_after=1)
+    resumed = Q.replay_requests(spark, reg, clean, work, chunk_size=200)
     fresh = Q.replay_requests(spark, reg, clean, new_work_dir(spark, "fresh"), chunk_size=10_000)
     assert sorted(resumed.outcomes.collect()) == sorted(fresh.outcomes.collect())
     assert unit_rows(resumed.units) == unit_rows(fresh.units)
@@ -217,3 +216,11 @@ def test_holding_periods_follow_custody_history(spark):
     got = Q.holding_periods(rr).drop("held_days")
     assert sorted(got.collect()) == sorted(plain.collect())
     assert got.count() > 0
+
+
+def test_half_written_tables_are_not_taken_as_complete(spark, tmp_path):
+    """A stopped run leaves a table without its record; the next run writes and reads a new one."""
+    folder = f"{tmp_path}/table"
+    spark.range(3).write.parquet(f"{folder}/stopped")
+    assert written_once(spark.range(10), folder).count() == 10
+    assert written_once(spark.range(99), folder).count() == 10

@@ -120,3 +120,31 @@ def test_hourly_volume_resumes_without_double_counting(spark):
         shutil.copy(f"{parts}/{S.REQUESTS}-{i:03d}.parquet", feed)
         out = requests_stream.request_volume_hourly(spark, read_stream(spark, feed, S.REQUESTS), work)
     assert_same(out, duckdb_over(base), reference_sql("request_volume_hourly"))
+
+
+def test_tables_of_several_part_files_and_empty_feeds(spark):
+    base, folder = data("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in (S.REQUESTS, S.STATE_CHANGES):
+        spark.read.parquet(f"{base}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    for run, table in (
+        (requests_stream.request_volume_hourly, S.REQUESTS), (edits_stream.state_change_daily_counts, S.STATE_CHANGES),
+    ):
+        whole, parts = (run(spark, read_stream(spark, f, table), new_work_dir(spark, "test-parts")) for f in (base, folder))
+        assert sorted(whole.collect()) == sorted(parts.collect())
+        nothing = read_stream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), table)
+        assert run(spark, nothing, new_work_dir(spark, "test-empty")).count() == 0
+    reg = read_register(spark, base)
+    stream = read_stream(spark, folder, S.REQUESTS)
+    assert requests_stream.live_requests(spark, reg, stream, new_work_dir(spark, "test-parts")).outcomes.count() > 0
+
+
+def test_upsert_takes_in_changes_that_arrive_between_runs(spark):
+    base = data("sf0.001")
+    parts = split_feed(base, S.STATE_CHANGES, 2, "received_at, change_id")
+    feed, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_work_dir(spark, "test-upsert-restart")
+    import shutil
+
+    for i in (1, 2):
+        shutil.copy(f"{parts}/{S.STATE_CHANGES}-{i:03d}.parquet", feed)
+        out = edits_stream.upsert_state_changes(spark, read_register(spark, base), read_stream(spark, feed, S.STATE_CHANGES), work)
+    assert_same(out.units, duckdb_over(base), reference_sql("state_change_stream_upsert"))

@@ -162,6 +162,10 @@ def _fold(key, events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
     return fold_group(events, slots)
 
 
+#: Python calls per chunk; a chunk has a bounded size, so a bucket has one too.
+FOLD_BUCKETS = 32
+
+
 @dataclass(frozen=True)
 class ReplayResult:
     """Written tables of a finished replay."""
@@ -241,34 +245,29 @@ def _current_slots(slots: DataFrame, overlay: DataFrame | None) -> DataFrame:
     )
 
 
-def _unit_groups(ev: DataFrame, work_dir: str, single_group_below: int) -> DataFrame:
-    """(property_id, g): the group of every unit the chunk's events name.
+def _unit_groups(ev: DataFrame, work_dir: str) -> DataFrame:
+    """(property_id, g): the bucket in which every unit the chunk's events name is replayed.
 
-    Groups are connected components of units named together. A chunk with fewer
-    than ``single_group_below`` events is one group: splitting it would cost
-    more rounds of jobs than replaying it in one task.
+    Connected components of units named together share a bucket. Buckets hold many
+    components, since a Python call for each would cost more than the replay itself.
     """
     touched = ev.select(F.explode("ids").alias("property_id")).distinct()
     spark = ev.sparkSession
-    if single_group_below > 0 and ev.limit(single_group_below).count() < single_group_below:
-        groups = touched.select("property_id", F.lit(0).cast("long").alias("g"))
-    else:
-        edges = ev.where(F.size("ids") > 1).select(
-            F.explode("ids").alias("a"), F.array_min("ids").alias("b")
-        ).where(F.col("a") != F.col("b"))
-        labels = connected_components(edges, f"{work_dir}/components")
-        groups = touched.join(labels.withColumnRenamed("node", "property_id"), "property_id", "left").select(
-            "property_id", F.coalesce("component", "property_id").alias("g")
-        )
+    edges = ev.where(F.size("ids") > 1).select(
+        F.explode("ids").alias("a"), F.array_min("ids").alias("b")
+    ).where(F.col("a") != F.col("b"))
+    labels = connected_components(edges, f"{work_dir}/components")
+    groups = touched.join(labels.withColumnRenamed("node", "property_id"), "property_id", "left").select(
+        "property_id",
+        F.pmod(F.xxhash64(F.coalesce("component", "property_id")), F.lit(FOLD_BUCKETS)).alias("g"),
+    )
     groups.write.parquet(f"{work_dir}/groups")
     return spark.read.parquet(f"{work_dir}/groups")
 
 
-def _replay_chunk(
-    ev: DataFrame, slots: DataFrame, overlay: DataFrame | None, work_dir: str, single_group_below: int
-) -> DataFrame:
+def _replay_chunk(ev: DataFrame, slots: DataFrame, overlay: DataFrame | None, work_dir: str) -> DataFrame:
     touched = ev.select(F.explode("ids").alias("property_id")).distinct()
-    unit_group = _unit_groups(ev, work_dir, single_group_below)
+    unit_group = _unit_groups(ev, work_dir)
     events = ev.withColumn("property_id", F.col("ids")[0]).join(unit_group, "property_id").drop("property_id")
     current = _current_slots(slots.join(touched, "property_id", "left_semi"), overlay).join(unit_group, "property_id")
     events = _encode(events.withColumnRenamed("g", "event_group"), _NULLABLE_EVENT)
@@ -283,7 +282,6 @@ def replay(
     work_dir: str,
     chunk_size: int = 2_000_000,
     stop_after: int | None = None,
-    single_group_below: int = 100_000,
     initial_overlay: str | None = None,
 ) -> ReplayResult:
     """Replay ``events`` in (t, k, eid) order over ``slots``; resumable from ``work_dir``.
@@ -296,8 +294,7 @@ def replay(
     and the compacted overlay are written under ``work_dir`` and recorded in a
     progress table; a rerun with the same ``work_dir`` continues after the last
     recorded chunk, so no event is applied twice. ``stop_after`` ends the run
-    after that many chunks (used to exercise restarts). Chunks with fewer than
-    ``single_group_below`` events are replayed as one group (0: always split).
+    after that many chunks (used to exercise restarts).
     ``initial_overlay`` names the overlay a previous replay ended with, to
     continue from the state it left.
     """
@@ -321,9 +318,7 @@ def replay(
         fold_path = f"{work_dir}/chunks/{i:06d}/{attempt}/fold"
         overlay_path = f"{work_dir}/chunks/{i:06d}/{attempt}/overlay"
         chunk_events = ev_all.where(_chunk_filter(bounds, i))
-        _replay_chunk(
-            chunk_events, slots_all, overlay, f"{work_dir}/chunks/{i:06d}/{attempt}", single_group_below
-        ).write.parquet(fold_path)
+        _replay_chunk(chunk_events, slots_all, overlay, f"{work_dir}/chunks/{i:06d}/{attempt}").write.parquet(fold_path)
         changed = spark.read.parquet(fold_path).where(F.col("kind") == "slot").select(
             *SLOT_KEY, "owner", "state"
         )

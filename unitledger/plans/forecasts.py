@@ -27,10 +27,12 @@ FEATURES = ["age_days", "repairs", "changes", "holders", "model_rate", "in_repai
 
 
 def _unit_history(reg: Register, changes: DataFrame, until) -> DataFrame:
-    """Per unit id: features from the register and the valid edits before ``until``."""
-    units = matched_units(reg, "property_id").groupBy("property_id").agg(
-        F.min("items_id").alias("items_id"), F.min("receipt_date").alias("receipt_date")
-    )
+    """Per unit id delivered before ``until``: features from the register and the valid edits before then."""
+    until_date = until.date() if isinstance(until, dt.datetime) else until
+    units = matched_units(reg, "property_id", "state").groupBy("property_id").agg(
+        F.min("items_id").alias("items_id"), F.min("receipt_date").alias("receipt_date"),
+        F.max((F.col("state") == WRITTEN_OFF).cast("int")).alias("listed_off"),
+    ).where(F.col("receipt_date").isNull() | (F.col("receipt_date") <= F.lit(until_date)))
     seen = changes.where(F.col("changed_at") < F.lit(until))
     per_unit = seen.groupBy("property_id").agg(
         F.count_if(F.col("new_state") == IN_REPAIR).alias("repairs"),
@@ -43,9 +45,10 @@ def _unit_history(reg: Register, changes: DataFrame, until) -> DataFrame:
         F.avg((F.col("last_state") == WRITTEN_OFF).cast("double")).alias("model_rate")
     )
     f = f.join(offs, "items_id", "left").fillna(0.0, ["model_rate"])
-    until_date = until.date() if isinstance(until, dt.datetime) else until
     return f.select(
-        "property_id", "items_id", "last_state",
+        "property_id", "items_id",
+        # The register says how a unit stood before its first edit.
+        F.coalesce("last_state", F.when(F.col("listed_off") == 1, F.lit(WRITTEN_OFF).cast("long"))).alias("last_state"),
         F.coalesce(F.datediff(F.lit(until_date), "receipt_date"), F.lit(0)).cast("double").alias("age_days"),
         F.col("repairs").cast("double"), F.col("changes").cast("double"), F.col("holders").cast("double"),
         "model_rate",
@@ -104,18 +107,19 @@ def weekly_issue_counts(reg: Register, clean: DataFrame) -> DataFrame:
     return per_request.groupBy("title", "week").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def forecast_weekly(counts: DataFrame, last_week: dt.date, history_weeks: int = 26, horizon: int = 13) -> DataFrame:
-    """Linear trend per title over the last ``history_weeks`` (missing weeks count as zero), ``horizon`` weeks ahead.
+def forecast_weekly(counts: DataFrame, first_week: dt.date, last_week: dt.date, horizon: int = 13) -> DataFrame:
+    """Linear trend per title from ``first_week`` to ``last_week`` (missing weeks count as zero), ``horizon`` weeks ahead.
 
     The zero weeks need no rows: with x = 1..W, sums of x and x^2 are fixed, and
     only weeks with requests add to the sums of y and x*y.
     """
-    w = history_weeks
+    w = max(2, (last_week - first_week).days // 7 + 1)
     sx, sxx = w * (w + 1) / 2, w * (w + 1) * (2 * w + 1) / 6
     start = last_week - dt.timedelta(weeks=w - 1)
     x = (F.datediff(F.col("week"), F.lit(start)) / 7 + 1).cast("double")
-    recent = counts.where((F.col("week") >= F.lit(start)) & (F.col("week") <= F.lit(last_week)))
-    fit = recent.groupBy("title").agg(F.sum("requests").alias("sy"), F.sum(x * F.col("requests")).alias("sxy"))
+    # Titles asked for in part weeks only keep their rows, with a flat forecast of zero.
+    y = F.when((F.col("week") >= F.lit(start)) & (F.col("week") <= F.lit(last_week)), F.col("requests")).otherwise(F.lit(0))
+    fit = counts.groupBy("title").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
     slope = (F.lit(w) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(w * sxx - sx * sx)
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.lit(sx)) / F.lit(w))
     ahead = fit.select("title", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
@@ -127,9 +131,16 @@ def forecast_weekly(counts: DataFrame, last_week: dt.date, history_weeks: int =
 
 
 def issue_demand_forecast(reg: Register, clean: DataFrame) -> DataFrame:
+    """Forecast from the whole history up to the last week that the log covers in full."""
     counts = weekly_issue_counts(reg, clean)
-    last_week = counts.agg(F.max("week")).first()[0]
-    return forecast_weekly(counts, last_week)
+    day = utc_day(F.col("requested_at"))
+    first, last = clean.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)  # an empty log forecasts nothing
+    first_full = first + dt.timedelta(days=-first.weekday() % 7)
+    last_full = last + dt.timedelta(days=1)
+    last_full -= dt.timedelta(days=last_full.weekday() + 7)
+    return forecast_weekly(counts, first_full, last_full)
 
 
 def writeoff_risk_scores_job(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from unitledger.operators.components import connected_components
 from unitledger.operators.sequence import with_neighbours
 from unitledger.plans.reports import stock_statistics
 from unitledger.plans.requests import register_rows, top_ranked
-from unitledger.session import new_work_dir, written
+from unitledger.session import new_work_dir, written_once
 from unitledger.sources.register import Register, read_register, read_table
 
 DEFAULT_CHUNK = 2_000_000
@@ -101,8 +101,8 @@ def replay_requests(
     edits: DataFrame | None = None,
     chunk_size: int = DEFAULT_CHUNK,
     stop_after: int | None = None,
-    single_group_below: int = 100_000,
     initial_overlay: str | None = None,
+    write_units: bool = True,
 ) -> RequestReplay:
     """Replay ``requests`` (cleaned: one row per request_id) in order over ``reg``.
 
@@ -110,14 +110,12 @@ def replay_requests(
     defaults to request_id. ``edits`` are extra state-edit events (columns t,
     eid, property_id, new_state, new_owner) interleaved by ``t``, before requests
     at equal ``t``. Results are written below ``work_dir``; the final unit
-    table is written there too, as a new table.
+    table is written there too, as a new table, unless ``write_units`` is off.
     """
     key = F.col("request_id") if order_key is None else order_key
     pre, events = split_requests(reg, requests.withColumn("_order", key), F.col("_order"))
     # The checked requests feed both the replay events and the final outcomes: compute them once.
-    pre_path = f"{work_dir}/checked_requests"
-    pre.write.mode("ignore").parquet(pre_path)
-    pre = spark.read.parquet(pre_path)
+    pre = written_once(pre, f"{work_dir}/checked_requests")
     events = split_events(pre)
     if edits is not None:
         events = events.unionByName(
@@ -134,25 +132,25 @@ def replay_requests(
         )
     result = RP.replay(
         spark, events, lambda touched: unit_slots_with_titles(reg, touched), work_dir, chunk_size=chunk_size, stop_after=stop_after,
-        single_group_below=single_group_below, initial_overlay=initial_overlay,
+        initial_overlay=initial_overlay,
     )
-    units_path = f"{work_dir}/units"
-    RP.apply_overlay(reg.units, result.overlay).write.mode("ignore").parquet(units_path)
+    units = RP.apply_overlay(reg.units, result.overlay)
+    if write_units:
+        units = written_once(units, f"{work_dir}/units")
     outcomes = finish_outcomes(pre, result.outcomes)
     custody = result.custody.where(F.col("k") == RP.REQUEST).select(
         F.col("eid").alias("request_id"), "property_id", "prev_owner", "prev_state", "new_owner", "new_state"
     )
-    overlay_path = f"{work_dir}/final_overlay"
-    result.overlay.write.mode("ignore").parquet(overlay_path)
-    return RequestReplay(
-        outcomes, custody, spark.read.parquet(units_path), spark.read.parquet(overlay_path), reg, requests
-    )
+    return RequestReplay(outcomes, custody, units, result.overlay, reg, requests)
 
 
-def run_request_replay(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK) -> RequestReplay:
+def run_request_replay(
+    spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK, run_folder: str | None = None
+) -> RequestReplay:
+    """Replay the request log of ``base``; a run that was stopped goes on when given its ``run_folder`` again."""
     reg = read_register(spark, base)
-    work = new_work_dir(spark, "apply_requests")
-    clean = written(R.clean_requests(read_table(spark, base, S.REQUESTS)), f"{work}/clean_requests")
+    work = run_folder or new_work_dir(spark, "apply_requests")
+    clean = written_once(R.clean_requests(read_table(spark, base, S.REQUESTS)), f"{work}/clean_requests")
     return replay_requests(spark, reg, clean, work, chunk_size=chunk_size)
 
 
@@ -253,9 +251,9 @@ def top_requested_titles(rr: RequestReplay, top: int = 20) -> DataFrame:
 
 # Jobs over a folder of tables.
 
-def apply_requests_job(spark: SparkSession, base: str) -> DataFrame:
+def apply_requests_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     """Outcome of every clean request, replayed in request_id order."""
-    return run_request_replay(spark, base).outcomes
+    return run_request_replay(spark, base, run_folder=run_folder).outcomes
 
 
 def apply_requests_state_job(spark: SparkSession, base: str) -> DataFrame:

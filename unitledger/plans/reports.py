@@ -118,7 +118,10 @@ def unit_state_distribution(reg: Register) -> DataFrame:
 
 
 def _held_units(reg: Register, *unit_cols: str) -> DataFrame:
-    """Unit rows whose holder is a registered employee, with the employee's columns."""
+    """Units held by registered employees, counted as ``n`` per holder and ``unit_cols``, with the employee's columns.
+
+    Counting comes before the join, so a holder of very many units costs it a few rows.
+    """
     staff = reg.employees.select(
         F.col("employee_id").alias("employee_owner"), "full_name", "department"
     )
@@ -126,19 +129,25 @@ def _held_units(reg: Register, *unit_cols: str) -> DataFrame:
     return (
         reg.units.select(*cols)
         .where(F.col("employee_owner").isNotNull())
+        .groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         .join(staff, "employee_owner")
         .withColumnRenamed("employee_owner", "employee_id")
     )
 
 
+def _units_if(condition: Column) -> Column:
+    """Counted units for which ``condition`` holds."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0)))
+
+
 def employee_holdings(reg: Register) -> DataFrame:
     """Per holding employee: units by state and the sorted distinct titles held."""
     held = _held_units(reg, "items_id", "state")
     per_emp = held.groupBy("employee_id", "items_id").agg(
         F.first("full_name").alias("full_name"),
         F.first("department").alias("department"),
-        F.count(F.lit(1)).alias("units"),
-        *[F.count_if(_is("state", s)).alias(n) for s, n in
+        F.sum("n").alias("units"),
+        *[_units_if(_is("state", s)).alias(n) for s, n in
           ((1, "free_state"), (2, "assigned"), (3, "in_repair"), (4, "written_off"))],
     )
     with_title = per_emp.join(reg.items.select("items_id", "title"), "items_id", "left")
@@ -171,7 +180,7 @@ def department_holdings(reg: Register) -> DataFrame:
     """Per department of holding employees: holders, units held and units assigned."""
     held = _held_units(reg, "state")
     per_emp = held.groupBy("department", "employee_id").agg(
-        F.count(F.lit(1)).alias("units"), F.count_if(_is("state", 2)).alias("assigned_units")
+        F.sum("n").alias("units"), _units_if(_is("state", 2)).alias("assigned_units")
     )
     return per_emp.groupBy("department").agg(
         F.count(F.lit(1)).alias("holders"),
@@ -184,7 +193,7 @@ def stock_by_department_title(reg: Register) -> DataFrame:
     """Per (department, title): units held, distinct holders, units assigned."""
     held = _held_units(reg, "items_id", "state").join(reg.items.select("items_id", "title"), "items_id")
     per_emp = held.groupBy("department", "title", "employee_id").agg(
-        F.count(F.lit(1)).alias("units"), F.count_if(_is("state", 2)).alias("assigned")
+        F.sum("n").alias("units"), _units_if(_is("state", 2)).alias("assigned")
     )
     return per_emp.groupBy("department", "title").agg(
         F.sum("units").cast("long").alias("units"),

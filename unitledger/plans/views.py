@@ -14,18 +14,11 @@ from unitledger.sources.register import Register, read_register
 
 # The statistics report written as SQL over the register view.
 STATISTICS_VIEW_SQL = """
-WITH free_part AS (
-    SELECT title AS equp, count(*) AS cnt
-    FROM unit_register
-    WHERE state = 'Незакреплено за сотрудником(свободно)'
-    GROUP BY title
-), total AS (
-    SELECT title AS equp, count(*) AS total_cnt
-    FROM unit_register
-    GROUP BY title
-)
-SELECT t.equp, t.total_cnt, coalesce(fp.cnt, 0) AS free_cnt, t.total_cnt - coalesce(fp.cnt, 0) AS busy_cnt
-FROM total t LEFT JOIN free_part fp ON t.equp <=> fp.equp
+SELECT title AS equp, count(*) AS total_cnt,
+       count_if(state <=> 'Незакреплено за сотрудником(свободно)') AS free_cnt,
+       count_if(NOT state <=> 'Незакреплено за сотрудником(свободно)') AS busy_cnt
+FROM unit_register
+GROUP BY title
 """
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 class NoWorkFolder(RuntimeError):
@@ -33,13 +34,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/unitledger/{job}/{uuid.uuid4().hex}"
 
 
-def tune(spark: SparkSession) -> None:
-    """Settings the register jobs rely on: adaptive execution with skew splitting."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-
-
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (a new folder) and read it back.
 
@@ -48,3 +42,21 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def written_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as a table below ``folder``; a rerun reads the table of the first run that finished.
+
+    Every attempt writes to a folder of its own, which is recorded only when it is
+    complete, so a table that a stopped run left half-written is never read.
+    """
+    spark, record = df.sparkSession, f"{folder}/finished"
+    try:
+        path = spark.read.schema("path string").parquet(record).agg({"path": "min"}).first()[0]
+    except AnalysisException:
+        path = None
+    if path is None:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(record)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from unitledger import schemas as S
 from unitledger.functions.text import utc_day
 from unitledger.plans.edits import judged_changes, merge_changes, winning_changes
-from unitledger.session import new_work_dir
+from unitledger.session import new_work_dir, written_once
 from unitledger.sources.register import Register, read_register
 from unitledger.streaming.runner import CommitLog, read_stream, run_until_caught_up
 
@@ -51,13 +51,13 @@ def upsert_state_changes(spark: SparkSession, reg: Register, stream: DataFrame,
         )
         log.record(batch_id, winners=f"{out}/winners", rejected=f"{out}/rejected")
 
-    run_until_caught_up(stream, handle, work_dir)
+    run_until_caught_up(stream, handle, log)
     entries = log.entries()
     winners = spark.read.parquet(entries[-1].winners)
-    units_path = f"{work_dir}/units"
-    merge_changes(reg.units, winners).write.mode("ignore").parquet(units_path)
+    # A table for every last batch: changes that arrived since an earlier run are in the new one.
+    units = written_once(merge_changes(reg.units, winners), f"{work_dir}/units/{entries[-1].batch_id}")
     rejected = spark.read.parquet(*[e.rejected for e in entries]).dropDuplicates(["change_id"])
-    return Upserted(spark.read.parquet(units_path), rejected)
+    return Upserted(units, rejected)
 
 
 def state_change_daily_counts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def state_change_daily_counts(spark: SparkSession, stream: DataFrame, work_dir:
         batch.write.parquet(out)
         log.record(batch_id, rows=out)
 
-    run_until_caught_up(firsts, handle, work_dir)
+    run_until_caught_up(firsts, handle, log)
     rows = spark.read.parquet(*[e.rows for e in log.entries()])
     late = F.unix_micros("received_at") - F.unix_micros("changed_at") > F.lit(LATE_AFTER_MICROS)
     return rows.groupBy(utc_day(F.col("changed_at")).alias("day"), "new_state").agg(
@@ -87,14 +87,15 @@ def state_change_daily_counts(spark: SparkSession, stream: DataFrame, work_dir:
     )
 
 
-def state_change_stream_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+def state_change_stream_upsert_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    """The unit table after the edits feed; with the ``run_folder`` of an earlier run, only new changes are read."""
     return upsert_state_changes(
         spark, read_register(spark, base), read_stream(spark, base, S.STATE_CHANGES),
-        new_work_dir(spark, "state_change_upsert"),
+        run_folder or new_work_dir(spark, "state_change_upsert"),
     ).units
 
 
-def state_change_daily_counts_job(spark: SparkSession, base: str) -> DataFrame:
+def state_change_daily_counts_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
     return state_change_daily_counts(
-        spark, read_stream(spark, base, S.STATE_CHANGES), new_work_dir(spark, "state_change_daily")
+        spark, read_stream(spark, base, S.STATE_CHANGES), run_folder or new_work_dir(spark, "state_change_daily")
     )

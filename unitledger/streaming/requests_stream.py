@@ -89,8 +89,9 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     )
     rr = replay_requests(
         spark, reg, processed, f"{out}/replay", order_key=F.unix_micros("received_at"),
-        initial_overlay=prev.overlay if prev else None,
+        initial_overlay=prev.overlay if prev else None, write_units=False,
     )
+    rr.overlay.write.parquet(f"{out}/overlay")
     rr.outcomes.join(processed.select("request_id", "received_at"), "request_id").write.parquet(f"{out}/outcomes")
     before = spark.read.parquet(prev.report) if prev else stock_statistics(reg)
     prev_overlay = spark.read.parquet(prev.overlay) if prev else None
@@ -98,7 +99,7 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     log.record(
         batch_id,
         outcomes=f"{out}/outcomes",
-        overlay=f"{out}/replay/final_overlay",
+        overlay=f"{out}/overlay",
         seen=f"{out}/seen",
         quarantine=f"{out}/quarantine",
         report=f"{out}/report",
@@ -154,7 +155,7 @@ def updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
 def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_dir: str) -> LiveRequests:
     """Process the request stream until caught up; restartable from ``work_dir``."""
     log = CommitLog(spark, work_dir, LIVE_FIELDS)
-    run_until_caught_up(stream, lambda b, i: process_request_batch(spark, reg, b, i, log), work_dir)
+    run_until_caught_up(stream, lambda b, i: process_request_batch(spark, reg, b, i, log), log)
     entries = log.entries()
     outcomes = spark.read.parquet(*[e.outcomes for e in entries])
     quarantine = spark.read.parquet(*[e.quarantine for e in entries])
@@ -163,21 +164,21 @@ def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_di
                         spark.read.parquet(entries[-1].report))
 
 
-def _live(spark: SparkSession, base: str) -> LiveRequests:
+def _live(spark: SparkSession, base: str, run_folder: str | None) -> LiveRequests:
     return live_requests(spark, read_register(spark, base), read_stream(spark, base, S.REQUESTS),
-                         new_work_dir(spark, "live_requests"))
+                         run_folder or new_work_dir(spark, "live_requests"))
 
 
-def live_request_processing_job(spark: SparkSession, base: str) -> DataFrame:
-    return _live(spark, base).outcomes
+def live_request_processing_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    return _live(spark, base, run_folder).outcomes
 
 
-def live_register_state_job(spark: SparkSession, base: str) -> DataFrame:
-    return _live(spark, base).units
+def live_register_state_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    return _live(spark, base, run_folder).units
 
 
-def free_stock_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    return _live(spark, base).report
+def free_stock_stream_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    return _live(spark, base, run_folder).report
 
 
 def request_volume_hourly(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
@@ -201,7 +202,7 @@ def request_volume_hourly(spark: SparkSession, stream: DataFrame, work_dir: str)
         batch.withColumn("_batch", F.lit(batch_id)).write.parquet(out)
         log.record(batch_id, counts=out)
 
-    run_until_caught_up(keyed, handle, work_dir, output_mode="update")
+    run_until_caught_up(keyed, handle, log, output_mode="update")
     paths = [e.counts for e in log.entries()]
     counts = spark.read.parquet(*paths)
     latest = counts.groupBy("window_start", "op", "request_id").agg(F.max_by("rows", "_batch").alias("rows"))
@@ -210,5 +211,6 @@ def request_volume_hourly(spark: SparkSession, stream: DataFrame, work_dir: str)
     )
 
 
-def request_volume_hourly_job(spark: SparkSession, base: str) -> DataFrame:
-    return request_volume_hourly(spark, read_stream(spark, base, S.REQUESTS), new_work_dir(spark, "request_volume"))
+def request_volume_hourly_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
+    return request_volume_hourly(spark, read_stream(spark, base, S.REQUESTS),
+                                 run_folder or new_work_dir(spark, "request_volume"))
