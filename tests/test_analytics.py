@@ -95,11 +95,11 @@ def test_audit_sample_laws(spark):
     base = data("odd")
     s1 = A.audit_sample_by_title_job(spark, base)
     rows = s1.collect()
-    assert len({r.property_id for r in rows}) == len(rows)
+    assert len({(r.title, r.property_id) for r in rows}) == len(rows)
     con = duckdb_over(base)
-    units = con.execute("SELECT title, count(*) FROM (SELECT p.property_id, min(i.title) AS title FROM property_list p "
+    units = con.execute("SELECT title, count(*) FROM (SELECT DISTINCT p.property_id, i.title FROM property_list p "
                         "JOIN items_list i ON p.items_id = i.items_id JOIN consignment c "
-                        "ON c.consignment_id = p.consignment_id GROUP BY p.property_id) GROUP BY title").fetchall()
+                        "ON c.consignment_id = p.consignment_id) GROUP BY title").fetchall()
     titles = dict(con.execute("SELECT p.property_id, list(DISTINCT i.title) FROM property_list p JOIN items_list i "
                               "ON p.items_id = i.items_id JOIN consignment c ON c.consignment_id = p.consignment_id "
                               "GROUP BY p.property_id").fetchall())

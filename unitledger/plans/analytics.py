@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from unitledger import schemas as S
 from unitledger.functions.labels import inventory_tag
@@ -124,40 +123,21 @@ AUDIT_SAMPLE = 5
 AUDIT_SEED = 20240101
 
 
-def _local_smallest(k: int):
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        pdf["_null_title"] = pdf["title"].isna()
-        pdf["_t"] = pdf["title"].fillna("")
-        best = pdf.sort_values("_key").groupby(["_null_title", "_t"], sort=False).head(k)
-        yield best.drop(columns=["_null_title", "_t"])
-
-    return keep
-
-
 def audit_sample_by_title(reg: Register, k: int = AUDIT_SAMPLE, seed: int = AUDIT_SEED) -> DataFrame:
     """Per title, ``k`` of its distinct units chosen uniformly at random (the same for the same seed).
 
-    Each unit id is drawn once, under the smallest title among its rows. Each
-    unit gets a seeded hash as its random key; the sample is the ``k``
-    smallest keys per title. Every partition keeps only its own ``k`` best per
-    title before the shuffle, so a title with millions of units sends at most
-    ``k`` rows per partition.
+    Each unit gets a seeded hash as its random key; the sample is the ``k`` smallest keys per
+    title. Spark keeps only the first ``k`` rows per title of every partition before
+    the shuffle, so a title with millions of units costs it little. A unit id listed
+    under several titles may be drawn under each.
     """
-    rows = matched_units(reg, "property_id", "inventory_number")
-    # A unit id carried by rows of different models is sampled under one title only (the smallest).
-    units = rows.groupBy("property_id").agg(
-        F.min("title").alias("title"), F.min(inventory_tag(F.col("inventory_number"))).alias("tag")
+    units = matched_units(reg, "property_id", "inventory_number").groupBy("title", "property_id").agg(
+        F.min(inventory_tag(F.col("inventory_number"))).alias("inventory_number")
     )
-    keyed = units.withColumn("_key", F.xxhash64(F.lit(seed), F.col("property_id")))
-    schema = T.StructType(keyed.schema.fields)
-    local = keyed.mapInPandas(_local_smallest(k), schema)
+    key = F.xxhash64(F.lit(seed), F.col("title"), F.col("property_id"))
     rank = F.row_number().over(Window.partitionBy("title").orderBy("_key", "property_id"))
-    return local.withColumn("_rank", rank).where(F.col("_rank") <= k).select(
-        "property_id", "title", F.col("tag").alias("inventory_number")
+    return units.withColumn("_key", key).withColumn("_rank", rank).where(F.col("_rank") <= k).select(
+        "property_id", "title", "inventory_number"
     )
 
 
