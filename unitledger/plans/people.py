@@ -1,20 +1,14 @@
-"""Entity resolution for people: which employee records and arriving employee lines are one person.
-
-Names are compared through a matching key that survives the usual damage:
-Cyrillic is transliterated to Latin, case, punctuation and patronymics are
-dropped, tokens are sorted (so name order does not matter), and each token is
-reduced to its consonant skeleton (so vowel typos and spelling variants such
-as "Pyotr" / "Petr" agree). Records are linked through shared keys, never
-compared pairwise: every record points at its key nodes and the connected
-components of that graph are the entities. A key carries the birth date when
-it is known; a record without a birth date joins the dated records of its
-name only when they all agree on one date, so undated records never chain two
-different people together.
+"""Entity resolution for people: which employee records, arriving lines and request forms are one person.
+
+Two records link when their birth dates are equal and their names agree word by
+word, in any order, but for one typo in one word. Latin spellings are brought
+to Cyrillic first. Records are never compared pairwise: equal names are merged,
+and each remaining name is indexed under the keys that every name one typo away
+shares with it. Entities are the connected components of those links.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 import unicodedata
 
@@ -26,125 +20,111 @@ from pyspark.sql import types as T
 
 from unitledger import schemas as S
 from unitledger.operators.components import connected_components
-from unitledger.session import new_work_dir
+from unitledger.session import new_work_dir, written
 from unitledger.sources.register import read_table
 
 # Python tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Russian letters and the Latin spelling used to compare names.
-TRANSLIT = {
-    "а": "a", "б": "b", "в": "v", "г": "g", "д": "d", "е": "e", "ё": "e", "ж": "zh", "з": "z", "и": "i",
-    "й": "y", "к": "k", "л": "l", "м": "m", "н": "n", "о": "o", "п": "p", "р": "r", "с": "s", "т": "t",
-    "у": "u", "ф": "f", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ъ": "", "ы": "y", "ь": "",
-    "э": "e", "ю": "yu", "я": "ya",
-}
-# Endings of Russian patronymics, in Latin spelling.
-PATRONYMIC_ENDINGS = ("vich", "vna", "ichna", "ich")
-_VOWELS = re.compile(r"[aeiouy]")
-_NON_LETTERS = re.compile(r"[^a-z]+")
-
-
-def name_tokens(name: str | None) -> list[str]:
-    """Latin, lower-case letter tokens of a name, patronymics removed."""
+# Latin letter groups and letters with the Cyrillic letters they stand for; groups are replaced first, in this order.
+LATIN_GROUPS = {"shch": "щ", "zh": "ж", "kh": "х", "ts": "ц", "ch": "ч", "sh": "ш"}
+LATIN_LETTERS = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абкдефгхииклмнопкрстуввхиз")
+# Cyrillic letters that spellings mix up.
+MERGED_LETTERS = str.maketrans({"ё": "е", "э": "е", "й": "и", "ы": "и", "ю": "иу", "я": "иа", "ъ": "", "ь": ""})
+TYPO_MIN_LETTERS = 3
+
+
+def name_words(name: str | None) -> str | None:
+    """The words of a name in one spelling, sorted and joined by spaces; NULL when it has no letters."""
     if name is None:
-        return []
-    text = unicodedata.normalize("NFC", name).lower()
-    latin = "".join(TRANSLIT.get(ch, ch) for ch in text)
-    latin = unicodedata.normalize("NFKD", latin)
-    tokens = [t for t in _NON_LETTERS.split(latin) if t]
-    kept = [t for t in tokens if not (len(t) > 5 and t.endswith(PATRONYMIC_ENDINGS))]
-    return kept or tokens
-
-
-def skeleton(token: str) -> str:
-    """First letter plus the following consonants, repeats collapsed."""
-    rest = _VOWELS.sub("", token[1:])
-    out = token[0]
-    for ch in rest:
-        if ch != out[-1]:
-            out += ch
-    return out
-
-
-def name_key(name: str | None) -> str | None:
-    """Order-free matching key of a person's name; NULL when the name has no letters."""
-    tokens = name_tokens(name)
-    if not tokens:
         return None
-    return " ".join(sorted(skeleton(t) for t in tokens))
+    text = unicodedata.normalize("NFC", name).lower()
+    for latin, letter in LATIN_GROUPS.items():
+        text = text.replace(latin, letter)
+    text = text.translate(LATIN_LETTERS).translate(MERGED_LETTERS)
+    words = "".join(ch if ch.isalpha() else " " for ch in text).split()
+    return " ".join(sorted(words)) or None
 
 
 @F.pandas_udf(T.StringType())
-def _name_key(names: pd.Series) -> pd.Series:
-    return names.map(name_key, na_action="ignore")
+def _name_words(names: pd.Series) -> pd.Series:
+    return names.map(name_words, na_action="ignore")
 
 
-def name_key_column(name: Column) -> Column:
-    return _name_key(name)
+def _without(word: Column, i: Column) -> Column:
+    """``word`` without its letter at position ``i`` (from 1)."""
+    return F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word)))
 
 
-def resolve_people(employees: DataFrame, arrivals: DataFrame, work_dir: str) -> DataFrame:
-    """One row per employee record and arriving line, with the entity it belongs to.
+def typo_keys(words: Column) -> Column:
+    """Keys that link a name with all names one typo away: an array of (key, whole).
 
-    entity: the smallest record id of the entity (``e:<employee_id>`` or
-    ``a:<batch>:<line>``); entity_records: records in it; entity_employee_ids:
-    the registered employee ids it contains, sorted.
+    For each word, the rest of the name goes with the word less one letter: marked with the
+    letter's position for replaced letters, unmarked for dropped ones. An unmarked key links
+    only when some name has that very word (``whole``), which is then one letter shorter.
     """
-    records = employees.select(
-        F.lit("employees_list").alias("source"),
-        F.concat(F.lit("e:"), F.col("employee_id").cast("string")).alias("record"),
-        "employee_id",
-        F.lit(None).cast("long").alias("arrival_batch"),
-        F.lit(None).cast("int").alias("line_no"),
-        "full_name",
-        "birth_date",
-    ).unionByName(
-        arrivals.select(
-            F.lit("employee_arrivals").alias("source"),
-            F.concat_ws(":", F.lit("a"), F.col("arrival_batch").cast("string"), F.col("line_no").cast("string"))
-            .alias("record"),
-            F.lit(None).cast("long").alias("employee_id"),
-            "arrival_batch",
-            "line_no",
-            "full_name",
-            "birth_date",
-        ).dropDuplicates(["arrival_batch", "line_no"])
-    )
-    keyed = records.withColumn("name_key", name_key_column(F.col("full_name")))
-    keyed.write.parquet(f"{work_dir}/keyed")
-    keyed = records.sparkSession.read.parquet(f"{work_dir}/keyed")
-    dates = keyed.where(F.col("birth_date").isNotNull()).groupBy("name_key").agg(
-        F.count_distinct("birth_date").alias("dates")
+    def keys_of(word: Column, at: Column) -> Column:
+        rest = F.array_join(F.filter(words, lambda _, j: j != at), " ")
+        letters = F.sequence(F.lit(1), F.length(word))
+
+        def key(mark: Column, text: Column, whole: bool) -> Column:
+            return F.struct(F.concat_ws("|", rest, mark, text).alias("key"), F.lit(whole).alias("whole"))
+
+        replaced = F.transform(letters, lambda i: key(i.cast("string"), _without(word, i), True))
+        dropped = F.transform(letters, lambda i: key(F.lit(""), _without(word, i), False))
+        itself = F.array(key(F.lit(""), word, True))
+        return (
+            F.when(F.length(word) > TYPO_MIN_LETTERS, F.concat(replaced, itself, dropped))
+            .when(F.length(word) == TYPO_MIN_LETTERS, F.concat(replaced, itself))
+            .otherwise(F.filter(itself, lambda _: F.lit(False)))
+        )
+
+    return F.array_distinct(F.flatten(F.transform(words, keys_of)))
+
+
+def person_records(employees: DataFrame, arrivals: DataFrame, forms: DataFrame) -> DataFrame:
+    """(record, name, birth_date) of every employee, arriving line and request form, copies once."""
+    def record(kind: str, *ids: str) -> Column:
+        return F.concat_ws(":", F.lit(kind), *[F.col(i).cast("string") for i in ids]).alias("record")
+
+    return (
+        employees.select(record("employee", "employee_id"), F.col("full_name").alias("name"), "birth_date")
+        .unionByName(arrivals.select(
+            record("arrival", "arrival_batch", "line_no"), F.col("full_name").alias("name"), "birth_date"))
+        .unionByName(forms.select(record("form", "form_id"), F.col("requester_name").alias("name"), "birth_date"))
+        .dropDuplicates(["record"])
     )
-    with_dates = keyed.join(dates, "name_key", "left")
-    dated_key = F.when(
-        F.col("birth_date").isNotNull(), F.concat_ws("|", F.col("name_key"), F.col("birth_date").cast("string"))
-    )
-    name_only = F.when(F.col("birth_date").isNull() | (F.col("dates") == 1), F.col("name_key"))
-    links = with_dates.where(F.col("name_key").isNotNull()).select(
-        "record", F.explode(F.array_compact(F.array(
-            F.concat(F.lit("k:"), dated_key), F.concat(F.lit("n:"), name_only)
-        ))).alias("key")
+
+
+def resolve_people(records: DataFrame, work_dir: str) -> DataFrame:
+    """(record, entity) for every record; entity is the smallest record of the same person.
+
+    A record without a birth date or without letters in its name is a person of its own.
+    """
+    named = written(records.select("record", "birth_date", _name_words("name").alias("words")), f"{work_dir}/named")
+    known = F.col("birth_date").isNotNull() & F.col("words").isNotNull()
+    names = written(
+        named.where(known).groupBy("birth_date", "words").agg(F.min("record").alias("first")), f"{work_dir}/names"
     )
-    labels = connected_components(links.select(F.col("record").alias("a"), F.col("key").alias("b")), f"{work_dir}/cc")
-    entity_of = labels.where(~F.col("node").startswith("k:") & ~F.col("node").startswith("n:")).select(
-        F.col("node").alias("record"), F.col("component").alias("group")
+    keys = written(
+        names.select("birth_date", "first", F.inline(typo_keys(F.split("words", " ")))), f"{work_dir}/typo_keys"
     )
-    rec = keyed.join(entity_of, "record", "left").withColumn("group", F.coalesce("group", "record"))
-    per_group = rec.groupBy("group").agg(
-        F.min("record").alias("entity"),
-        F.count(F.lit(1)).alias("entity_records"),
-        F.array_sort(F.collect_list("employee_id")).alias("entity_employee_ids"),
+    shared = keys.groupBy("birth_date", "key").agg(
+        F.min("first").alias("hub"), F.max("first").alias("last"), F.bool_or("whole").alias("linked")
+    ).where(F.col("linked") & (F.col("hub") != F.col("last")))
+    links = keys.join(shared, ["birth_date", "key"]).select(F.col("first").alias("a"), F.col("hub").alias("b"))
+    persons = connected_components(links, f"{work_dir}/components").withColumnRenamed("node", "first")
+    entities = names.join(persons, "first", "left").select(
+        "birth_date", "words", F.coalesce("component", "first").alias("entity")
     )
-    return rec.join(per_group, "group").select(
-        "source", "employee_id", "arrival_batch", "line_no", "full_name", "birth_date", "name_key",
-        "entity", "entity_records", "entity_employee_ids",
+    return named.where(known).join(entities, ["birth_date", "words"]).select("record", "entity").unionByName(
+        named.where(~known).select("record", F.col("record").alias("entity"))
     )
 
 
 def employee_entity_resolution_job(spark: SparkSession, base: str) -> DataFrame:
-    return resolve_people(
+    records = person_records(
         read_table(spark, base, S.EMPLOYEES), read_table(spark, base, S.EMPLOYEE_ARRIVALS),
-        new_work_dir(spark, "employee_entity_resolution"),
+        read_table(spark, base, S.REQUEST_FORMS),
     )
+    return resolve_people(records, new_work_dir(spark, "employee_entity_resolution"))

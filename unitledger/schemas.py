@@ -18,6 +18,9 @@ ITEM_ARRIVALS = "item_arrivals"
 EMPLOYEE_ARRIVALS = "employee_arrivals"
 CONSIGNMENT_ARRIVALS = "consignment_arrivals"
 UNIT_ARRIVALS = "unit_arrivals"
+REQUEST_FORMS = "request_forms"
+STOCKTAKE_SCANS = "stocktake_scans"
+REGISTER_EDITS = "register_edits"
 
 REGISTER_TABLES = (ITEMS, EMPLOYEES, CONSIGNMENTS, UNITS)
 
@@ -72,6 +75,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("consignment_id", L),
         ("employee_owner", L),
     ),
+    REQUEST_FORMS: _schema(("form_id", L), ("requester_name", S), ("birth_date", D), ("department", S)),
+    STOCKTAKE_SCANS: _schema(("scan_id", L), ("items_id", L), ("tag", S)),
+    REGISTER_EDITS: _schema(
+        ("edit_id", L),
+        ("edited_at", TS),
+        ("table_name", S),
+        ("items_id", L),
+        ("employee_id", L),
+        ("consignment_id", L),
+        ("body", S),
+    ),
 }
 
 # Primary key (first column) of each register table.
