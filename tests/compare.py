@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "items_list", "employees_list", "consignment", "property_list", "equipment_requests",
     "state_changes", "item_arrivals", "employee_arrivals", "consignment_arrivals", "unit_arrivals",
+    "request_forms", "stocktake_scans", "register_edits",
 )
 
 
