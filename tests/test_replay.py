@@ -173,12 +173,8 @@ def test_restart_after_stop_applies_nothing_twice(spark):
     assert progress.count() == progress.select("chunk").distinct().count()
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_current_register_matches_time_ordered_model(spark, folder):
-    from unitledger.plans import edits as E
-    from unitledger.sources.register import read_table
-
-    base = data(folder)
+def time_ordered_model(base):
+    """Unit rows after the requests and valid edits of ``base``, applied one at a time in time order."""
     units, employees, items, notes, _ = load_model_inputs(base)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -192,11 +188,19 @@ def test_current_register_matches_time_ordered_model(spark, folder):
     events = [dict(request_id=r[0], op=r[1], employee_id=r[2], property_ids=r[3], key=(r[4], 1, r[0])) for r in clean]
     events += [dict(change_id=c[0], property_id=c[1], new_state=c[2], new_owner=c[3], key=(c[4], 0, c[0])) for c in edits]
     events.sort(key=lambda e: e["key"])
-    _, final_rows, _ = replay_model(units, employees, items, notes, events)
+    return replay_model(units, employees, items, notes, events)[1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_register_matches_time_ordered_model(spark, folder):
+    from unitledger.plans import edits as E
+    from unitledger.sources.register import read_table
+
+    base = data(folder)
     reg = read_register(spark, base)
     got = E.current_register(spark, reg, read_table(spark, base, S.REQUESTS), read_table(spark, base, S.STATE_CHANGES),
                              new_work_dir(spark, "test-current"))
-    assert unit_rows(got) == Counter(tuple(r[c] for c in S.UNIT_COLUMNS) for r in final_rows)
+    assert unit_rows(got) == Counter(tuple(r[c] for c in S.UNIT_COLUMNS) for r in time_ordered_model(base))
 
 
 def test_holding_periods_follow_custody_history(spark):

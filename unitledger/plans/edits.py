@@ -17,7 +17,7 @@ from unitledger.functions.text import utc_month
 from unitledger.operators import requests as R
 from unitledger.operators.joins import left_join_spreading_nulls
 from unitledger.operators.sequence import with_neighbours
-from unitledger.plans.replay import replay_requests
+from unitledger.plans.replay import RequestReplay, replay_requests
 from unitledger.session import new_work_dir
 from unitledger.sources.register import Register, read_register, read_table
 
@@ -157,16 +157,21 @@ def write_off_report(changes: DataFrame, reg: Register) -> DataFrame:
     return out.select("month", "items_id", "title", "writeoffs", "units")
 
 
-def current_register(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,
-                     work_dir: str) -> DataFrame:
-    """Unit table after requests (at requested_at) and valid edits (at changed_at) interleaved in time."""
+def replay_in_time(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,
+                   work_dir: str) -> RequestReplay:
+    """Replay of requests (at requested_at) and valid edits (at changed_at) interleaved in time."""
     edits = valid_changes(changes, reg).select(
         F.unix_micros("changed_at").alias("t"), F.col("change_id").alias("eid"), "property_id", "new_state",
         "new_owner",
     )
     clean = R.clean_requests(requests)
-    rr = replay_requests(spark, reg, clean, work_dir, order_key=F.unix_micros("requested_at"), edits=edits)
-    return rr.units
+    return replay_requests(spark, reg, clean, work_dir, order_key=F.unix_micros("requested_at"), edits=edits)
+
+
+def current_register(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,
+                     work_dir: str) -> DataFrame:
+    """Unit table after requests and valid edits, interleaved in time."""
+    return replay_in_time(spark, reg, requests, changes, work_dir).units
 
 
 def _changes(spark: SparkSession, base: str) -> DataFrame:
