@@ -8,6 +8,7 @@ from tests.compare import assert_same, duckdb_over
 from tests.conftest import data
 from unitledger.plans import analytics as A
 from unitledger.plans import reference_sql
+from unitledger.session import new_work_dir
 
 
 def nearest_rank(sorted_values, p):
@@ -82,7 +83,7 @@ def test_heavy_units_found_with_bounded_error(spark):
         for x in ids:
             exact[x] = exact.get(x, 0) + 1
             n += 1
-    got = {r.property_id: r.count_est for r in A.approx_heavy_units(clean, k=50).collect()}
+    got = {r.property_id: r.count_est for r in A.approx_heavy_units(clean, new_work_dir(spark, "test-heavy"), k=50).collect()}
     for pid, f in exact.items():
         if f >= 0.0005 * n:
             assert pid in got
@@ -91,6 +92,11 @@ def test_heavy_units_found_with_bounded_error(spark):
         assert abs(est - exact[pid]) <= n / 51
 
 
+def test_no_requests_have_no_heavy_units(spark):
+    clean = spark.createDataFrame([], "request_id long, property_ids array<long>")
+    assert A.approx_heavy_units(clean, new_work_dir(spark, "test-heavy")).count() == 0
+
+
 def test_audit_sample_laws(spark):
     base = data("odd")
     s1 = A.audit_sample_by_title_job(spark, base)

@@ -84,3 +84,14 @@ def test_normalisation_ignores_case_space_and_composition():
     assert normalize_text_value("  Ча\u0438\u0306ка  ИВАН ") == normalize_text_value("ча\u0439ка иван")
     assert normalize_text_value("Й  Б") == normalize_text_value("Й б")
     assert normalize_text_value(" A  b\tC ") == "a b c"
+
+
+def test_only_sound_registers_load(spark, tmp_path):
+    with pytest.raises(integrity.BrokenRegister, match="property_list: foreign_key"):
+        integrity.read_sound_register(spark, data("odd"))
+    # a made-up register that keeps its rules
+    rows = {"items_list": [(1, "a")], "employees_list": [(1, "b", None, "c")], "consignment": [],
+            "property_list": []}
+    for name, values in rows.items():
+        spark.createDataFrame(values, S.SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert integrity.read_sound_register(spark, str(tmp_path)).items.count() == 1

@@ -20,6 +20,7 @@ from unitledger.functions.labels import inventory_tag
 from unitledger.functions.text import utc_day
 from unitledger.operators import requests as R
 from unitledger.plans.reports import matched_units
+from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register, read_table
 
 # Python tasks receive this module's functions by value, so executors need not have the package installed.
@@ -93,23 +94,26 @@ def _partition_summaries(k: int):
         floor = counts.iloc[k] if len(counts) > k else 0
         kept = counts[counts > floor] - floor
         yield pd.DataFrame({"property_id": kept.index.astype("int64"), "c": kept.values.astype("int64")})
+        yield pd.DataFrame({"property_id": pd.array([None], "Int64"), "c": [int(counts.sum())]})
 
     return summarize
 
 
-def approx_heavy_units(clean: DataFrame, k: int = HEAVY_COUNTERS) -> DataFrame:
+def approx_heavy_units(clean: DataFrame, work_dir: str, k: int = HEAVY_COUNTERS) -> DataFrame:
     """Unit ids named unusually often: every id with at least 0.05% of all listed elements.
 
     Each partition reduces its exact counts to a Misra-Gries summary of ``k``
     counters (subtract the (k+1)-th largest count); summaries add up per id,
     and the sum is reduced once more the same way. Estimates fall short of the
     true count by at most N/(k+1), so reporting ids estimated at 0.04% of N or
-    more keeps every id at 0.05% and none below 0.04%.
+    more keeps every id at 0.05% and none below 0.04%. The log is read once: each partition
+    also reports its number of elements, under a NULL id, and the sums are written.
     """
     el = clean.select(F.explode("property_ids").alias("property_id")).where(F.col("property_id").isNotNull())
-    n = el.count()
     summaries = el.mapInPandas(_partition_summaries(k), "property_id long, c long")
-    summed = summaries.groupBy("property_id").agg(F.sum("c").alias("c"))
+    sums = written(summaries.groupBy("property_id").agg(F.sum("c").alias("c")), f"{work_dir}/sums")
+    n = sums.where(F.col("property_id").isNull()).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    summed = sums.where(F.col("property_id").isNotNull())
     kth = summed.orderBy(F.col("c").desc()).limit(k + 1)
     floor_row = kth.agg(F.count(F.lit(1)).alias("m"), F.min("c").alias("c")).first()
     floor = floor_row["c"] if floor_row["m"] == k + 1 else 0
@@ -162,7 +166,7 @@ def approx_requesters_per_title_job(spark: SparkSession, base: str) -> DataFrame
 
 
 def approx_heavy_units_job(spark: SparkSession, base: str) -> DataFrame:
-    return approx_heavy_units(_clean(spark, base))
+    return approx_heavy_units(_clean(spark, base), new_work_dir(spark, "approx_heavy_units"))
 
 
 def audit_sample_by_title_job(spark: SparkSession, base: str) -> DataFrame:

@@ -23,6 +23,10 @@ FOREIGN_KEYS = (
 )
 
 
+class BrokenRegister(ValueError):
+    """A register breaks rules that it declares."""
+
+
 def check_not_null(reg: Register) -> DataFrame:
     """Required columns holding NULLs, with how many rows each."""
     return union_all([null_counts(reg.table(t), t, cols) for t, cols in S.REQUIRED_COLUMNS.items()])
@@ -89,6 +93,15 @@ def register_integrity_report(reg: Register) -> DataFrame:
     return union_all([not_null, keys, titles, people, refs])
 
 
+def read_sound_register(spark: SparkSession, base: str) -> Register:
+    """The register in folder ``base``; raises :class:`BrokenRegister`, naming the rules, when it breaks any."""
+    reg = read_register(spark, base)
+    broken = register_integrity_report(reg).select("table_name", "rule").distinct().collect()
+    if broken:
+        raise BrokenRegister(", ".join(sorted(f"{r.table_name}: {r.rule}" for r in broken)))
+    return reg
+
+
 def duplicate_employee_candidates(reg: Register) -> DataFrame:
     """Employees equal once case, spacing and Unicode composition of name and department are ignored."""
     emp = reg.employees.where(F.col("full_name").isNotNull()).select(
