@@ -1,10 +1,13 @@
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data
+from unitledger import schemas as S
 from unitledger.plans import reference_sql, reports
-from unitledger.sources.register import read_register
+from unitledger.sources.register import SchemaMismatch, read_register
 
 JOBS = {
     "stock_statistics": reports.stock_statistics_job,
@@ -62,3 +65,24 @@ def test_reports_stay_on_the_jvm(spark, name):
     plan = JOBS[name](spark, data("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for node in ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("change, fault", [
+    (lambda items: items.drop("title"), "missing column title"),
+    (lambda items: items.withColumn("title", F.lit(1)), "column title is int"),
+])
+def test_scan_checks_every_file(spark, change, fault):
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/register"
+    reg = read_register(spark, data("sf0.001"))
+    for name in S.REGISTER_TABLES:
+        reg.table(name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    counts = {r.table_name: r.rows for r in reports.scan_register(spark, folder).collect()}
+    assert counts == {name: reg.table(name).count() for name in S.REGISTER_TABLES}
+    change(reg.items).coalesce(1).write.mode("append").parquet(f"{folder}/{S.ITEMS}.parquet")
+    with pytest.raises(SchemaMismatch, match=fault):
+        reports.scan_register(spark, folder)
+
+
+def test_statistics_are_sorted_by_title(spark):
+    titles = [r.equp for r in reports.stock_statistics_job(spark, data("sf0.01")).collect()]
+    assert titles == sorted(titles)

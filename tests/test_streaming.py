@@ -73,11 +73,11 @@ def live_model(base):
     return expected, Counter(tuple(r[c] for c in S.UNIT_COLUMNS) for r in rows)
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_live_processing_matches_arrival_order_model(spark, parts):
+@pytest.mark.parametrize("parts, order", [(1, "request_id"), (3, "received_at, request_id"), (3, "hash(request_id)")])
+def test_live_processing_matches_arrival_order_model(spark, parts, order):
     base = data("sf0.001")
     expected, final_units = live_model(base)
-    feed = split_feed(base, S.REQUESTS, parts, "received_at, request_id")
+    feed = split_feed(base, S.REQUESTS, parts, order)
     stream = read_stream(spark, feed, S.REQUESTS, max_files_per_trigger=1)
     live = requests_stream.live_requests(spark, read_register(spark, base), stream, new_work_dir(spark, "test-live"))
     got = {r.request_id: (r.status, tuple(r.titles) if r.titles else None, r.receipt) for r in live.outcomes.collect()}

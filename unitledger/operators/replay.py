@@ -199,7 +199,8 @@ def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots, chunk_si
     attempt = uuid.uuid4().hex
     events_path = f"{work_dir}/events/{attempt}"
     slots_path = f"{work_dir}/slots/{attempt}"
-    events.select(*EVENT_COLUMNS).write.parquet(events_path)
+    # In order within each file, so that a chunk reads only the pages of its own range.
+    events.select(*EVENT_COLUMNS).sortWithinPartitions("t").write.parquet(events_path)
     ev = spark.read.parquet(events_path)
     touched = ev.select(F.explode("ids").alias("property_id")).distinct()
     slots(touched).write.parquet(slots_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from unitledger import schemas as S
 from unitledger.functions.labels import FREE, NO_HOLDER, inventory_tag, state_label
 from unitledger.operators.joins import left_join_spreading_nulls
-from unitledger.sources.register import Register, read_register, read_table
+from unitledger.sources.register import Register, check_files, read_register, read_table
 
 
 def _is(col: str, value: int) -> Column:
@@ -302,7 +302,12 @@ def repeated_note_numbers(reg: Register) -> DataFrame:
 
 
 def scan_register(spark: SparkSession, base: str) -> DataFrame:
-    """Read the four register tables with their declared schemas and count the rows of each."""
+    """Read the four register tables with their declared schemas and count the rows of each.
+
+    A column that is missing or has another type in any file is an error.
+    """
+    for name in S.REGISTER_TABLES:
+        check_files(spark, base, name)
     counts = [
         read_table(spark, base, name).groupBy().agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("table_name"), "rows")
@@ -321,7 +326,8 @@ def unit_register_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_statistics_job(spark: SparkSession, base: str) -> DataFrame:
-    return stock_statistics(read_register(spark, base))
+    """Stock per title, sorted by title."""
+    return stock_statistics(read_register(spark, base)).orderBy("equp")
 
 
 def titles_out_of_stock_job(spark: SparkSession, base: str) -> DataFrame:

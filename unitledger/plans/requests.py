@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
-from unitledger.functions.labels import UNAVAILABLE_STATES
+from unitledger.functions.labels import ASSIGNED, FREE, OK, UNAVAILABLE_STATES
 from unitledger.operators import requests as R
 from unitledger.plans.reports import matched_units
 from unitledger.session import new_work_dir, written
@@ -97,5 +97,41 @@ def return_equipment_job(spark: SparkSession, base: str) -> DataFrame:
     return _judge(spark, base, "return")
 
 
+class RequestRejected(ValueError):
+    """The register refuses an issue or a return; ``message`` says why, ``hint`` what to look at (or None)."""
+
+    def __init__(self, message: str, hint: str | None):
+        super().__init__(message if hint is None else f"{message}. {hint}")
+        self.message, self.hint = message, hint
+
+
+def answer_request(
+    spark: SparkSession, reg: Register, op: str, employee_id: int, property_ids: list[int]
+) -> tuple[str, DataFrame]:
+    """Issue units to an employee, or take them back (``op``: issue or return).
+
+    Returns the receipt and the unit table as it is afterwards. Raises
+    :class:`RequestRejected` when the register refuses.
+    """
+    if op not in R.OPS:
+        raise ValueError(f"op is {op!r}, not one of {', '.join(R.OPS)}")
+    request = spark.createDataFrame(
+        [(0, op, employee_id, property_ids)], "request_id long, op string, employee_id long, property_ids array<long>"
+    )
+    work = new_work_dir(spark, "answer_request")
+    answer = R.judge_independently(request, reg.units, reg.employees, register_rows(reg), work).first()
+    if answer.status != OK:
+        raise RequestRejected(answer.message, answer.hint)
+    moved = F.coalesce(F.col("property_id").isin([p for p in property_ids if p is not None]), F.lit(False))
+    if op == "return":
+        moved = moved & F.coalesce(F.col("employee_owner") == employee_id, F.lit(False))
+    owner, state = (employee_id, ASSIGNED) if op == "issue" else (None, FREE)
+    units = reg.units.withColumns({
+        "employee_owner": F.when(moved, F.lit(owner).cast("long")).otherwise(F.col("employee_owner")),
+        "state": F.when(moved, F.lit(state).cast("long")).otherwise(F.col("state")),
+    })
+    return answer.receipt, units
+
+
 def most_contended_units_job(spark: SparkSession, base: str) -> DataFrame:
     return most_contended_units(_clean(spark, base))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from unitledger import schemas as S
 
@@ -52,6 +58,31 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
+def check_files(spark: SparkSession, base: str, name: str) -> None:
+    """Raise when any file of a table lacks a declared column or stores it with another type.
+
+    Spark looks at one footer only and reads a column that another file lacks as NULL. Here tasks
+    read all footers, and the few schemas that differ are checked.
+    """
+    files = spark.read.parquet(table_path(base, name)).inputFiles()
+    if len(files) < 2:
+        return
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = []
+            for uri in b.column("file").to_pylist():
+                store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                found.append(from_arrow_schema(pq.read_schema(path, filesystem=store)).json())
+            yield pa.RecordBatch.from_pydict({"found": pa.array(found, pa.string())})
+
+    # Columns that partition the table stand in its folder names, not in its files.
+    stored = T.StructType([f for f in S.SCHEMAS[name].fields if f"/{f.name}=" not in files[0]])
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    for row in listed.mapInArrow(footers, "found string").distinct().toLocalIterator():
+        check_schema(name, T.StructType.fromJson(json.loads(row.found)), stored)
+
+
 @dataclass(frozen=True)
 class Register:
     """The four register tables as lazy DataFrames."""

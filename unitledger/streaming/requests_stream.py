@@ -7,13 +7,17 @@ from the unit state the previous batch left, and writes its outcomes, its new
 ids, the new state and the live stock report before committing. The report
 moves by the free-count changes of the rows the batch touched, so a batch
 never rescans the register.
+
+Files may arrive out of order. A batch with rows older than the newest one already
+processed takes back the batches it overlaps and processes their rows together
+with its own, so the result does not depend on how the stream was cut.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
@@ -23,11 +27,12 @@ from unitledger.operators import replay as RP
 from unitledger.operators.requests import OPS, normalized_op
 from unitledger.plans.replay import replay_requests
 from unitledger.plans.reports import matched_units, stock_statistics
-from unitledger.session import new_work_dir, written
+from unitledger.session import new_work_dir, written, written_once
 from unitledger.sources.register import Register, read_register
 from unitledger.streaming.runner import CommitLog, read_stream, run_until_caught_up
 
-LIVE_FIELDS = ("outcomes", "overlay", "seen", "quarantine", "report")
+# What a batch wrote, the latest (received_at, request_id) in it, and the batch whose state it went on from.
+LIVE_FIELDS = ("rows", "outcomes", "overlay", "seen", "quarantine", "report", "newest", "after")
 
 
 @dataclass(frozen=True)
@@ -38,14 +43,39 @@ class LiveRequests:
     report: DataFrame  # stock statistics over the live unit table
 
 
+def standing(entries: list[Row]) -> list[Row]:
+    """The batches that make up the current state, oldest first; those taken back are left out."""
+    by_id = {str(e.batch_id): e for e in entries}
+    found = entries[-1:]
+    while found and found[-1].after in by_id:
+        found.append(by_id[found[-1].after])
+    return found[::-1]
+
+
+def _place(newest: str) -> tuple[int, ...]:
+    """The (received_at in microseconds, request_id) that a commit names."""
+    return tuple(int(x) for x in newest.split())
+
+
 def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame, batch_id: int,
                           log: CommitLog) -> None:
     if log.committed(batch_id):
         return
-    entries = log.entries()
-    prev = entries[-1] if entries else None
+    entries = standing(log.entries())
     out = log.new_folder(batch_id)
-    rows = batch.withColumn("op_norm", normalized_op(F.col("op")))
+    rows_path = f"{out}/arrived"
+    arrived = written(batch, rows_path)
+    place = F.struct(F.unix_micros("received_at"), "request_id")
+    oldest, last = arrived.agg(F.min(place), F.max(place)).first()
+    newest = max(_place(entries[-1].newest) if entries else (), tuple(last or ()))
+    overlapped = []
+    while oldest and entries and _place(entries[-1].newest) >= tuple(oldest):
+        overlapped.append(entries.pop().rows)
+    if overlapped:
+        rows_path = f"{out}/arrived_again"
+        arrived = written(arrived.unionByName(spark.read.schema(arrived.schema).parquet(*overlapped)), rows_path)
+    prev = entries[-1] if entries else None
+    rows = arrived.withColumn("op_norm", normalized_op(F.col("op")))
     # Ids of earlier batches: one append-only file set per batch, read together, never rewritten.
     if entries:
         seen = spark.read.parquet(*[e.seen for e in entries])
@@ -98,6 +128,9 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     updated_report(before, free_count_changes(reg, prev_overlay, rr.overlay)).write.parquet(f"{out}/report")
     log.record(
         batch_id,
+        rows=rows_path,
+        newest=" ".join(map(str, newest)),
+        after=str(prev.batch_id) if prev else "",
         outcomes=f"{out}/outcomes",
         overlay=f"{out}/overlay",
         seen=f"{out}/seen",
@@ -153,15 +186,18 @@ def updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_dir: str) -> LiveRequests:
-    """Process the request stream until caught up; restartable from ``work_dir``."""
+    """Process the request stream until caught up; restartable from ``work_dir``.
+
+    The unit table is written once per run, in the folder ``units`` beside the overlay of the last commit.
+    """
     log = CommitLog(spark, work_dir, LIVE_FIELDS)
     run_until_caught_up(stream, lambda b, i: process_request_batch(spark, reg, b, i, log), log)
-    entries = log.entries()
+    entries = standing(log.entries())
     outcomes = spark.read.parquet(*[e.outcomes for e in entries])
     quarantine = spark.read.parquet(*[e.quarantine for e in entries])
     overlay = spark.read.parquet(entries[-1].overlay)
-    return LiveRequests(outcomes, RP.apply_overlay(reg.units, overlay), quarantine,
-                        spark.read.parquet(entries[-1].report))
+    units = written_once(RP.apply_overlay(reg.units, overlay), entries[-1].overlay.removesuffix("overlay") + "units")
+    return LiveRequests(outcomes, units, quarantine, spark.read.parquet(entries[-1].report))
 
 
 def _live(spark: SparkSession, base: str, run_folder: str | None) -> LiveRequests:
