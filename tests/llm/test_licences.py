@@ -1,5 +1,7 @@
 """Notices among made-up files, and inheritance from the nearest directory."""
 
+from textwrap import wrap
+
 from pyspark.sql import functions as F
 
 from unitledger.llm import licences
@@ -29,6 +31,23 @@ def test_files_take_their_own_or_the_nearest_licence(spark):
     assert licences.scan_licences(files.limit(0), Scratch(spark, "test")).count() == 0
 
 
+def found(spark, files):
+    table = spark.createDataFrame(files, "file_id long, path string, text string")
+    return {r.file_id: (r.licence, r.inherited_from) for r in licences.scan_licences(table, Scratch(spark, "test")).collect()}
+
+
+def test_whole_texts_and_wrapped_headers_get_their_licence(spark):
+    long = [(name, text) for name, text in licences.known_templates() if "\n" in text]
+    files = [
+        (i, f"d{i}/x.c", "#!/bin/made-up\n# Copyright (c) 2020 Nobody\n" + "\n".join(f" * {x}" for x in wrap(text, 50)) + "\nint main;\n" * 30)
+        for i, (_, text) in enumerate(long)
+    ]
+    assert {"AGPL-3.0", "BSD-2-Clause", "GPL-2.0", "LGPL-2.1", "MPL-2.0"} <= {name for name, _ in long}
+    assert found(spark, files) == {i: (name, None) for i, (name, _) in enumerate(long)}
+    short = "This work is licensed under the GNU {} General Public License, version 3."
+    assert found(spark, [(1, "a/x", short.format("Lesser")), (2, "b/x", short.format("Affero"))]) == {1: ("LGPL-3.0", None), 2: ("AGPL-3.0", None)}
+
+
 def test_paths_of_urls(spark):
     urls = [("https://a.example/x/1.html?b=c#d",), ("http://a.example/x/2/",), (None,)]
     got = spark.createDataFrame(urls, "u string").select(licences.url_path(F.col("u"))).collect()
