@@ -48,6 +48,19 @@ def test_whole_texts_and_wrapped_headers_get_their_licence(spark):
     assert found(spark, [(1, "a/x", short.format("Lesser")), (2, "b/x", short.format("Affero"))]) == {1: ("LGPL-3.0", None), 2: ("AGPL-3.0", None)}
 
 
+def test_web_pages_speak_for_their_directory(spark):
+    page = "<title>Made up</title><nav>Home</nav><article><h1>Made up</h1><p>Some words.</p>{}</article><footer>a site</footer>"
+    notice = "<p>Released under the MIT License.</p>"
+    got = found(spark, [
+        (1, "a.example/en/1", page.format(notice)), (2, "a.example/en/2", page.format("")),
+        (3, "b.example/1", page.format(notice + "<p>More words follow here.</p>")), (4, "b.example/2", page.format("")),
+        (5, "c.example/licence.html", page.format(notice + "<p>More words follow here.</p>")), (6, "c.example/x/2", page.format("")),
+    ])
+    assert got == {
+        1: ("MIT", None), 2: ("MIT", "a.example/en"), 3: ("MIT", None), 4: (None, None), 5: ("MIT", None), 6: ("MIT", "c.example"),
+    }
+
+
 def test_paths_of_urls(spark):
     urls = [("https://a.example/x/1.html?b=c#d",), ("http://a.example/x/2/",), (None,)]
     got = spark.createDataFrame(urls, "u string").select(licences.url_path(F.col("u"))).collect()

@@ -6,7 +6,8 @@ matter how a text is wrapped or what stands around the notice. Word weights come
 whole corpus hold a word; words that no template has weigh like words seen once. Lines that only name the
 holder of a copyright are left out.
 
-A file that begins with its notice speaks for its directory. A file without a notice of its own inherits from the nearest directory
+A file speaks for its directory if it begins with its notice, if the notice closes the article of a web page, or if
+it is named as a licence, readme or index file. A file without a notice of its own inherits from the nearest directory
 above it that has one.
 
 Null and empty files have no notice; they still inherit. A null path has no directory.
@@ -82,6 +83,7 @@ _GNU_ENDINGS = (
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 _TAG = re.compile(r"<(?:script|style)\b.*?</(?:script|style)>|<[^>]*>", re.S | re.I)
 _HOLDER = re.compile(r"\W*(?:copyright\b\W*)?(?:\(c\)|©|copyright\s+[\[<\d])", re.I)
+_SPEAKING_NAME = r"(?i)/(un)?(licen[cs]e|copying|readme|index)[^/]*$"
 
 
 @lru_cache(maxsize=1)
@@ -176,20 +178,27 @@ class NoticeMatcher:
         return min(whole, key=lambda f: (-round(f[0], 9), f[1], f[2] - f[3]), default=(0.0, None, 0, 0))
 
 
+def _closes_article(text: str, end: int) -> bool:
+    """Whether the first ``end`` words of a web page are all up to the end of its last article."""
+    low = text.lower()
+    at = max(low.rfind("</article"), low.rfind("</main"))
+    return at >= 0 and len(_words(text[:at])) == end
+
+
 _FOUND = T.StructType([
     T.StructField("licence", T.StringType()), T.StructField("similarity", T.DoubleType()), T.StructField("speaks", T.BooleanType()),
 ])
 
 
 def own_notice(text: Column, matcher: NoticeMatcher) -> Column:
-    """Struct of the file's licence, its similarity, and whether it begins the file."""
+    """Struct of the file's licence, its similarity, and whether it begins the file or closes its article."""
 
     @F.arrow_udf(_FOUND)
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
         for t in texts.to_pylist():
             s, name, a, z = matcher.best(_words(t))
-            rows.append((name, s, a == 0) if name else (None, None, False))
+            rows.append((name, s, a == 0 or _closes_article(t, z)) if name else (None, None, False))
         return pa.StructArray.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))], _FOUND.names
         )
@@ -212,7 +221,7 @@ def scan_licences(files: DataFrame, scratch: Scratch) -> DataFrame:
     scanned = scratch.keep(
         files.select("file_id", "path", directory.alias("directory"), own_notice(F.col("text"), matcher).alias("own")), "files"
     )
-    speaking = F.col("own.licence").isNotNull() & F.col("own.speaks")
+    speaking = F.col("own.licence").isNotNull() & (F.col("own.speaks") | F.col("path").rlike(_SPEAKING_NAME))
     votes = scanned.where(speaking & (F.col("directory") != "")).groupBy("directory", "own.licence").count()
     first = Window.partitionBy("directory").orderBy(F.desc("count"), "licence")
     speaks = votes.withColumn("_place", F.row_number().over(first)).where("_place = 1").select(
