@@ -51,7 +51,8 @@ def corpus(seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_passages_match_a_count_of_all_windows(spark, seed):
     rows = corpus(seed)
-    got = phrases.remove_repeated_passages(documents(spark, rows), Scratch(spark, "test"), window=12, seed=4).collect()
+    split = phrases.remove_repeated_passages(documents(spark, rows), Scratch(spark, "test"), window=12, seed=4)
+    got = phrases.passage_counts(split).collect()
     expected = plain(lambda t: [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")], rows, 12, b" ".join)
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == [(*r[:3], r[4]) for r in expected]
 
@@ -59,11 +60,25 @@ def test_passages_match_a_count_of_all_windows(spark, seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_bytes_match_a_count_of_all_windows(spark, seed):
     rows = corpus(seed)
-    got = suffixes.remove_repeated_bytes(documents(spark, rows), Scratch(spark, "test"), window=50, seed=11).collect()
+    split = suffixes.remove_repeated_bytes(documents(spark, rows), Scratch(spark, "test"), window=50, seed=11)
+    got = suffixes.byte_counts(split).collect()
     expected = plain(lambda t: (t or "").encode(), rows, 50, bytes)
     assert sorted((str(r.doc_id), *r[1:]) for r in got) == expected
 
 
+def test_kept_texts_and_removed_spans_are_returned(spark):
+    again = "a b c d e f"
+    docs = documents(spark, [(1, f" one\n two {again}\nlast  é\n"), (2, f"{again} x"), (3, "left\n alone "), (4, None)])
+    got = phrases.remove_repeated_passages(docs, Scratch(spark, "test"), window=5, seed=2).collect()
+    assert {r.doc_id: (r.kept, [tuple(s) for s in r.removed]) for r in got} == {
+        1: (" one\n two last  é\n", [(2, 8)]), 2: ("x", [(0, 6)]), 3: ("left\n alone ", []), 4: ("", []),
+    }
+    got = suffixes.remove_repeated_bytes(docs, Scratch(spark, "test"), window=9, seed=4).collect()
+    assert {r.doc_id: (bytes(r.kept).decode(), [tuple(s) for s in r.removed]) for r in got} == {
+        1: (" one\n two \nlast  é\n", [(10, 21)]), 2: (" x", [(0, 11)]), 3: ("left\n alone ", []), 4: ("", []),
+    }
+
+
 def test_empty_table(spark):
     none = documents(spark, ODD).limit(0)
     assert phrases.remove_repeated_passages(none, Scratch(spark, "test")).count() == 0

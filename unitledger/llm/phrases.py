@@ -12,18 +12,17 @@ then checked against 32 bits of every word. Null texts have no words.
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from unitledger.llm import textbytes as tb
 from unitledger.llm.corpus import Scratch, read
-from unitledger.llm.repeats import Units, remove_repeats, span_marks
+from unitledger.llm.repeats import SPANS, Units, remove_repeats, removed_units, runs_per_text, span_marks, split_texts
 
 WINDOW_WORDS = 35
 SEED_WORDS = 8
@@ -73,38 +72,41 @@ def locate_passages(stretches: list[np.ndarray], counts: np.ndarray, window: int
     return marks
 
 
-_RESULT = T.StructType([
-    T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
-    T.StructField("kept_sha256", T.StringType()),
-])
+_SPLIT = T.StructType([T.StructField("kept", T.StringType()), T.StructField("removed", SPANS)])
 
 
-@F.arrow_udf(_RESULT)
-def _kept_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = []
+@F.arrow_udf(_SPLIT)
+def _split_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    parts = []
     for s in tb.slices(texts):
-        starts, ends, bounds = tb.word_spans(s)
+        starts, _, bounds = tb.word_spans(s)
         gone = span_marks(len(starts), spans.slice(s.first, len(s)), bounds)
-        removed, raw = tb.per_text(gone, bounds), s.data.tobytes()
-        for i in range(len(s)):
-            own = slice(bounds[i], bounds[i + 1])
-            left = ~gone[own]
-            kept = b" ".join([raw[a:z] for a, z in zip(starts[own][left].tolist(), ends[own][left].tolist())])
-            rows.append((int(bounds[i + 1] - bounds[i]), int(removed[i]), sha256(kept).hexdigest()))
-    return pa.StructArray.from_arrays(
-        [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.string()))], _RESULT.names
-    )
+        # A removed word goes with the space up to the next word or the end of its text.
+        after = np.append(starts[1:], len(s.data))
+        filled = np.flatnonzero(np.diff(bounds))
+        after[bounds[filled + 1] - 1] = s.bounds[filled + 1]
+        step = np.zeros(len(s.data) + 1, dtype=np.int64)
+        step[starts[gone]] += 1
+        np.subtract.at(step, after[gone], 1)
+        parts.append(split_texts(s.data, np.cumsum(step[:-1]) > 0, s.bounds, runs_per_text(gone, bounds), pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], to_arrow_type(_SPLIT))
 
 
 def remove_repeated_passages(docs: DataFrame, scratch: Scratch, window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
-    """One row per document: its words, how many stand in repeated windows, and a hash of the words that are left."""
+    """One row per document: doc_id, the text ``kept`` with its own spacing, and the ``removed`` spans, in words."""
+    return remove_repeats(docs, Units(True, window, seed), locate_passages, _split_words, scratch)
 
-    def finish(text: Column, spans: Column) -> Column:
-        return _kept_words(text, spans)
 
-    return remove_repeats(docs, Units(True, window, seed), locate_passages, finish, scratch)
+def passage_counts(split: DataFrame) -> DataFrame:
+    """Words of each document, how many were removed, and a hash of the words that are left, joined by single spaces."""
+    removed = removed_units(F.col("removed"))
+    words = F.btrim(F.regexp_replace("kept", r"[\x20\x09-\x0D]+", " "))
+    left = F.when(words == "", F.lit(0)).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
+    return split.select(
+        "doc_id", (left + removed).cast("long").alias("n_words"), removed.alias("n_removed"), F.sha2(words, 256).alias("kept_sha256")
+    )
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 35 words or more that stand twice anywhere in the documents."""
-    return remove_repeated_passages(read(spark, folder, "documents"), Scratch(spark, "passages"))
+    return passage_counts(remove_repeated_passages(read(spark, folder, "documents"), Scratch(spark, "passages")))

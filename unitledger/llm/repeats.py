@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from unitledger.llm import textbytes as tb
 from unitledger.llm.corpus import Scratch, text_key
@@ -211,26 +212,55 @@ def repeated_spans(marked: DataFrame, u: Units, compare: Compare, scratch: Scrat
     )
 
 
-def remove_repeats(docs: DataFrame, u: Units, compare: Compare, finish: Callable[..., Column], scratch: Scratch) -> DataFrame:
-    """One row per document: doc_id and what ``finish`` (text, spans) makes of it.
+#: Places [first, end) in words or bytes.
+SPANS = T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("end", T.LongType())]))
 
-    Texts without a repeated seed are finished at once and not moved again.
+
+def remove_repeats(docs: DataFrame, u: Units, compare: Compare, split: Callable[..., Column], scratch: Scratch) -> DataFrame:
+    """One row per document: doc_id, the text that is ``kept``, and the spans that are ``removed``.
+
+    ``split`` makes a struct of both from a text and its spans, which may overlap. Texts without a repeated
+    seed are kept whole and not moved again.
     """
     seeds = scratch.keep(repeated_seeds(docs, u, scratch), "seeds")
     name = F.xxhash64(F.coalesce("text", F.lit("")))
-    none = F.array().cast("array<struct<first: long, end: long>>")
+    none = F.array().cast(SPANS)
     whole = F.col("seeds").isNull()
     marked = scratch.keep(
         docs.select("doc_id", "text", name.alias("name")).join(seeds, "name", "left")
-        .select("doc_id", text_key(F.col("text")).alias("key"), F.when(~whole, F.col("text")).alias("text"), "seeds",
-                finish(F.when(whole, F.col("text")), none).alias("done")),
+        .select("doc_id", text_key(F.col("text")).alias("key"), "text", "seeds"),
         "marked",
     )
     spans = repeated_spans(marked, u, compare, scratch)
     rest = marked.where(~whole).select("doc_id", "key", "text").join(spans, "key", "left")
-    return marked.where(whole).select("doc_id", "done.*").unionByName(
-        rest.select("doc_id", finish(F.col("text"), F.coalesce("spans", none)).alias("done")).select("doc_id", "done.*")
-    )
+    rest = rest.select("doc_id", split(F.col("text"), F.coalesce("spans", none)).alias("s")).select("doc_id", "s.*")
+    text = F.coalesce("text", F.lit("")).cast(rest.schema["kept"].dataType)
+    return marked.where(whole).select("doc_id", text.alias("kept"), none.alias("removed")).unionByName(rest)
+
+
+def removed_units(removed: Column) -> Column:
+    """How many words or bytes the removed spans hold."""
+    return F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+
+
+def split_texts(data: np.ndarray, gone: np.ndarray, bounds: np.ndarray, spans: pa.Array, kind: pa.DataType) -> pa.StructArray:
+    """Structs of the bytes of each text that are not ``gone``, as ``kind``, and its removed spans."""
+    left = np.concatenate([[0], np.cumsum(tb.per_text(~gone, bounds))]).astype(np.int32)
+    kept = pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(left.tobytes()), pa.py_buffer(data[~gone].tobytes())])
+    return pa.StructArray.from_arrays([kept, spans], ["kept", "removed"])
+
+
+def runs_per_text(marks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of marked units [first, end) of every text, counted from its start."""
+    edge = np.zeros(len(marks) + 1, dtype=bool)
+    edge[bounds] = True
+    first, last = marks.copy(), marks.copy()
+    first[1:] &= ~marks[:-1] | edge[1:-1]
+    last[:-1] &= ~marks[1:] | edge[1:-1]
+    first, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    base = bounds[np.searchsorted(bounds, first, side="right") - 1]
+    spans = pa.StructArray.from_arrays([pa.array(first - base, pa.int64()), pa.array(end - base, pa.int64())], ["first", "end"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, bounds), pa.int32()), spans)
 
 
 def span_marks(n_units: int, spans: pa.Array, bounds: np.ndarray) -> np.ndarray:

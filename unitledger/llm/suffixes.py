@@ -12,17 +12,16 @@ Null texts are empty.
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from unitledger.llm import textbytes as tb
 from unitledger.llm.corpus import Scratch, read
-from unitledger.llm.repeats import Units, remove_repeats, span_marks
+from unitledger.llm.repeats import SPANS, Units, remove_repeats, removed_units, runs_per_text, span_marks, split_texts
 
 WINDOW_BYTES = 400
 SEED_BYTES = 64
@@ -84,38 +83,35 @@ def compare_suffixes(stretches: list[np.ndarray], counts: np.ndarray, window: in
     return [marks[a : z - window + 1] for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-_RESULT = T.StructType([
-    T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
-    T.StructField("n_spans", T.LongType()), T.StructField("kept_sha256", T.StringType()),
-])
+_SPLIT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("removed", SPANS)])
 
 
-@F.arrow_udf(_RESULT)
-def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    columns: list[list] = [[np.zeros(0, np.int64)] for _ in range(3)]
-    hashes = []
+@F.arrow_udf(_SPLIT)
+def _split_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    parts = []
     for s in tb.slices(texts):
         gone = span_marks(len(s.data), spans.slice(s.first, len(s)), s.bounds)
-        begins = gone.copy()
-        begins[1:] &= ~gone[:-1]
-        inner = s.bounds[s.bounds < len(gone)]
-        begins[inner] = gone[inner]
-        for c, v in zip(columns, (np.diff(s.bounds), tb.per_text(gone, s.bounds), tb.per_text(begins, s.bounds))):
-            c.append(v)
-        for a, z in zip(s.bounds[:-1].tolist(), s.bounds[1:].tolist()):
-            hashes.append(sha256(s.data[a:z][~gone[a:z]].tobytes()).hexdigest())
-    return pa.StructArray.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), pa.array(hashes, pa.string())], _RESULT.names)
+        parts.append(split_texts(s.data, gone, s.bounds, runs_per_text(gone, s.bounds), pa.binary()))
+    return pa.concat_arrays(parts) if parts else pa.array([], to_arrow_type(_SPLIT))
 
 
 def remove_repeated_bytes(docs: DataFrame, scratch: Scratch, window: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:
-    """One row per document: its bytes, how many stand in repeated windows, their runs, and a hash of the bytes that are left."""
+    """One row per document: doc_id, the bytes ``kept``, and the ``removed`` spans, in bytes.
+
+    A span may begin or end inside a character, so what is kept need not be valid UTF-8.
+    """
+    return remove_repeats(docs, Units(False, window, seed), compare_suffixes, _split_bytes, scratch)
 
-    def finish(text: Column, spans: Column) -> Column:
-        return _kept_bytes(text, spans)
 
-    return remove_repeats(docs, Units(False, window, seed), compare_suffixes, finish, scratch)
+def byte_counts(split: DataFrame) -> DataFrame:
+    """Bytes of each document, how many were removed and in how many spans, and a hash of the bytes that are left."""
+    removed = removed_units(F.col("removed"))
+    return split.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of 400 bytes or more that stand twice anywhere in the documents."""
-    return remove_repeated_bytes(read(spark, folder, "documents"), Scratch(spark, "suffixes"))
+    return byte_counts(remove_repeated_bytes(read(spark, folder, "documents"), Scratch(spark, "suffixes")))
