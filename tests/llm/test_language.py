@@ -29,6 +29,11 @@ def test_ranks_match_a_plain_count():
     assert language.ranked_grams("!? ".join(words).encode(), 200).tolist() == expected
 
 
+def test_rare_languages_are_learned_among_many_documents(spark):
+    docs = spark.range(40_000).selectExpr("IF(id < 20, concat('rare', id), 'en') AS lang", "concat('some words ', id) AS text")
+    assert set(language.learn_profiles(docs)) == {"en", *(f"rare{i}" for i in range(20))}
+
+
 def test_held_out_texts_get_their_language(spark):
     rng = random.Random(1)
     rows = []

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unitledger.llm import textbytes as tb
-from unitledger.llm.corpus import bounded_share, id_remainder, read
+from unitledger.llm.corpus import id_remainder, read
 
 PROFILE_SIZE = 400
-#: Documents used to learn the profiles, at most.
-MAX_TRAINING = 20_000
+#: N-grams that a task holds before it counts them.
+HELD_GRAMS = 4_000_000
 UNKNOWN = "und"
 _EDGE = 1  # stands for everything between words
 
@@ -80,19 +80,27 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
             yield raw[a:z]
 
 
-def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, max_training: int = MAX_TRAINING) -> Profiles:
-    """Profiles from the text and ``lang`` of at most about ``max_training`` documents, chosen by a hash of their text."""
+def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
+    """Profiles from all documents with a text and a ``lang``, so that rare languages are learned at any size."""
     known = docs.select("lang", "text").dropna()
-    known = bounded_share(known, F.col("text"), max_training)
+
+    def counts_of(held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for lang, grams in held.items():
+            each, n = _counted(np.concatenate(grams))
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(each), "gram": each.view(np.int64), "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {}
+        waiting = 0
         for b in batches:
-            of: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(b.column("lang").to_pylist(), _texts(b.column("text"))):
-                of.setdefault(lang, []).append(letter_grams(text))
-            for lang, grams in of.items():
-                each, n = _counted(np.concatenate(grams))
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(each), "gram": each.view(np.int64), "n": n})
+                grams = letter_grams(text)
+                held.setdefault(lang, []).append(grams)
+                waiting += len(grams)
+                if waiting > HELD_GRAMS:
+                    yield from counts_of(held)
+                    held, waiting = {}, 0
+        yield from counts_of(held)
 
     counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
