@@ -50,6 +50,13 @@ def test_each_source_comes_near_its_target(spark, seed):
     assert out.count() == sum(r.copies for r in got)
 
 
+def test_sources_of_equal_size_share_the_whole_total(spark):
+    sizes = {s: 1000 for s in "abcdefgh"}
+    got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(plain_targets(sizes))
+    assert sum(r.target for r in got) == pytest.approx(12_000)
+
+
 def test_empty_table(spark):
     none = documents(spark, ODD).limit(0)
     assert mixing.mix(none, Scratch(spark, "test")).count() == 0

@@ -56,7 +56,8 @@ def source_targets(
         .withColumn("_level", left / left_weight)  # words per unit of weight if this source and all later ones share
         .withColumn("_open", F.col("_cap") > F.col("_level") * F.col("_weight"))
     )
-    level = F.min(F.when(F.col("_open"), F.struct(F.col("_cap") / F.col("_weight"), "_level"))).over(everything)["_level"]
+    # Levels fall from the first open source on, so the highest is the one at which all open sources share.
+    level = F.max(F.when(F.col("_open"), F.col("_level"))).over(everything)
     target = F.when(F.col("_open"), level * F.col("_weight")).otherwise(F.col("_cap"))
     return shared.select("source", "source_size", target.alias("target"))
 
