@@ -83,3 +83,13 @@ def test_proximity_allows_order_and_gaps(spark):
     found = decontaminate.proximity_matches(index, starts, 1).select("text").distinct().count()
     assert found == 2
     assert decontaminate.phrase_matches(index, starts).count() == 1
+
+
+def test_whole_windows_match_by_proximity(spark):
+    w = [f"n{i}" for i in range(13)]
+    spread = " ".join([*w[:6], "x", "y", *w[6:]])
+    # The first word is the rarest, so the last one stands as far from it as a match allows.
+    docs = documents(spark, [(1, " ".join(w)), (2, spread), (3, spread.replace("y", "y x x")), (4, " ".join(w[1:]))])
+    items = spark.createDataFrame([(7, " ".join(w))], "item_id long, text string")
+    got = decontaminate.benchmark_matches(docs, items, Scratch(spark, "test"), extra_words=2).collect()
+    assert sorted((r.doc_id, r.item_id, r.position, r.exact) for r in got) == [(1, 7, 0, False), (1, 7, 0, True), (2, 7, 0, False)]

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from unitledger.llm.corpus import Scratch, read, text_key
 
 WINDOW_WORDS = 13
+#: How many words further apart the words of a proximity match may stand.
+EXTRA_WORDS = 3
 #: A document is contaminated if at least one word in so many is inside a benchmark window.
 WORDS_PER_HIT = 20
 #: Benchmark words broadcast at once; a larger benchmark is looked up in several blocks.
@@ -124,13 +126,34 @@ def proximity_matches(index: DataFrame, starts: DataFrame, extra_words: int) ->
     )
 
 
-def contaminated_texts(docs: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
-    """(text, n_hit, item_ids) for every text that holds a window: its words inside windows, and the items they are from."""
+def indexed_windows(docs: DataFrame, items: DataFrame, scratch: Scratch, reach: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The windows of all items, where to start looking for them, and the index to look in."""
     windows = scratch.keep(windows_of(items), "windows")
     terms = scratch.keep(windows.select(F.explode("phrase").alias("term")).distinct(), "terms")
     counts = scratch.keep(term_counts(docs, terms), "counts")
     starts = scratch.keep(rarest_starts(windows.select("phrase").distinct(), counts), "starts")
-    index = scratch.keep(build_index(docs, starts.select("term").distinct(), WINDOW_WORDS - 1), "index")
+    return windows, starts, scratch.keep(build_index(docs, starts.select("term").distinct(), reach), "index")
+
+
+def benchmark_matches(docs: DataFrame, items: DataFrame, scratch: Scratch, extra_words: int = EXTRA_WORDS) -> DataFrame:
+    """(doc_id, item_id, phrase, position, exact): every exact and every proximity match of benchmark windows.
+
+    An exact match is at its first word; a proximity match is at the window's rarest word. Exact matches are
+    proximity matches too.
+    """
+    windows, starts, index = indexed_windows(docs, items, scratch, WINDOW_WORDS - 1 + extra_words)
+    exact = phrase_matches(index, starts).select("text", "phrase", F.col("start").alias("position"), F.lit(True).alias("exact"))
+    near = proximity_matches(index, starts, extra_words).select("text", "phrase", "position", F.lit(False).alias("exact"))
+    found = scratch.keep(exact.unionByName(near).distinct(), "all_matches")
+    return (
+        docs.select("doc_id", text_key(F.col("text")).alias("text")).join(found, "text").join(windows, "phrase")
+        .select("doc_id", "item_id", "phrase", "position", "exact")
+    )
+
+
+def contaminated_texts(docs: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """(text, n_hit, item_ids) for every text that holds a window: its words inside windows, and the items they are from."""
+    windows, starts, index = indexed_windows(docs, items, scratch, WINDOW_WORDS - 1)
     found = scratch.keep(phrase_matches(index, starts).distinct(), "matches")
     places = F.transform(F.collect_set(F.struct("start", F.size("phrase").alias("n"))),
                          lambda m: F.sequence(m["start"], m["start"] + m["n"] - 1))
