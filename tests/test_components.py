@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from unitledger.operators.components import connected_components
 from unitledger.session import new_work_dir
 
@@ -26,7 +28,8 @@ def union_find_labels(edges):
     return {x: min(members) for members in groups.values() for x in members}
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("task_edges", [0, 1_000_000])
+def test_components_match_union_find(spark, task_edges):
     rng = random.Random(11)
     # made-up graph: a hub joined to 300 nodes, a long chain, random small pieces, repeated and reversed edges
     edges = [(0, i) for i in range(1000, 1300)]
@@ -35,8 +38,8 @@ def test_components_match_union_find(spark):
     edges += [(b, a) for a, b in edges[:50]] + edges[:30]
     edges = [(a, b) for a, b in edges if a != b]
     df = spark.createDataFrame(edges, "a long, b long").repartition(6)
-    got = {r.node: r.component for r in connected_components(df, new_work_dir(spark, "test-cc")).collect()}
-    assert got == union_find_labels(edges)
+    found = connected_components(df, new_work_dir(spark, "test-cc"), task_edges=task_edges)
+    assert {r.node: r.component for r in found.collect()} == union_find_labels(edges)
 
 
 def test_components_of_string_nodes(spark):
@@ -44,3 +47,7 @@ def test_components_of_string_nodes(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r.node: r.component for r in connected_components(df, new_work_dir(spark, "test-cc")).collect()}
     assert got == union_find_labels(edges)
+
+
+def test_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long"), new_work_dir(spark, "test-cc")).count() == 0

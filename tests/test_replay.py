@@ -47,7 +47,7 @@ def unit_rows(df):
     return Counter(tuple(r) for r in df.select(*S.UNIT_COLUMNS).collect())
 
 
-@pytest.mark.parametrize("folder,chunk", [("sf0.001", 2_000_000), ("sf0.001", 150), ("odd", 3000)])
+@pytest.mark.parametrize("folder,chunk", [("sf0.001", 2_000_000), ("sf0.001", 25), ("odd", 3000)])
 def test_replay_matches_sequential_model(spark, folder, chunk):
     base = data(folder)
     units, employees, items, notes, requests = load_model_inputs(base)
@@ -164,8 +164,8 @@ def test_restart_after_stop_applies_nothing_twice(spark):
     from unitledger.operators.replay import ReplayStopped
 
     with pytest.raises(ReplayStopped):
-        Q.replay_requests(spark, reg, clean, work, chunk_size=200, stop_after=1)
-    resumed = Q.replay_requests(spark, reg, clean, work, chunk_size=200)
+        Q.replay_requests(spark, reg, clean, work, chunk_size=25, stop_after=1)
+    resumed = Q.replay_requests(spark, reg, clean, work, chunk_size=25)
     fresh = Q.replay_requests(spark, reg, clean, new_work_dir(spark, "fresh"), chunk_size=10_000)
     assert sorted(resumed.outcomes.collect()) == sorted(fresh.outcomes.collect())
     assert unit_rows(resumed.units) == unit_rows(fresh.units)

@@ -7,13 +7,27 @@ node, which takes O(log^2 n) rounds. No node's neighbours are ever collected
 into one row, and a hub node only costs a partial aggregate plus a join that
 adaptive execution splits when it is skewed. Each round's edges are written to
 shared storage and read back, which cuts the lineage.
+
+A graph of at most ``TASK_EDGES`` edges skips the rounds: one task labels it in memory, with the same result.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Python tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Edges that one task labels in memory (about 100 MB for numbers).
+TASK_EDGES = 1_000_000
+
 
 def _directed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -64,7 +78,26 @@ def _materialized(df: DataFrame, work_dir: str, step: int) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, component) of a whole graph: labels sink along edges and jump to their own labels until all agree."""
+    held = list(batches)
+    if not held:
+        return
+    ends = pa.concat_arrays([b.column(side) for side in (0, 1) for b in held])
+    nodes, places = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+    a, b = places.reshape(2, -1)
+    label = np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        for end in (a, b):
+            np.minimum.at(label, label[end], least)
+            np.minimum.at(label, end, least)
+        while (label != label[label]).any():
+            label = label[label]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, ends.type), pa.array(nodes[label], ends.type)], ["node", "component"])
+
+
+def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 64, task_edges: int = TASK_EDGES) -> DataFrame:
     """(node, component) for every node with an edge; component is the smallest node of its component.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type (ids or strings);
@@ -72,6 +105,11 @@ def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 64)
     Each round's edges are written below ``work_dir`` (a fresh folder on shared storage).
     """
     e = _materialized(_normalized(edges.select("a", "b")), work_dir, 0)
+    if e.count() <= task_edges:
+        kind = e.schema["a"].dataType.simpleString()
+        labels = e.coalesce(1).mapInArrow(_labelled, f"node {kind}, component {kind}")
+        labels.write.parquet(f"{work_dir}/labels")
+        return e.sparkSession.read.parquet(f"{work_dir}/labels")
     for step in range(1, max_rounds + 1):
         if _is_star_forest(e):
             break

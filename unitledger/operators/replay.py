@@ -7,14 +7,14 @@ replay therefore runs in order, but only where order matters:
 * Checks that no earlier request can change (unknown employee, unknown units,
   empty lists) are settled with joins beforehand; those requests never reach
   the replay.
-* The remaining events are cut into chunks of consecutive order-key ranges of
-  bounded size. Chunks run one after another; each chunk's state is a written
-  table, so a stopped run resumes at the first chunk not yet committed.
-* Inside a chunk, events that share no unit, directly or through others, are
-  independent: connected components of the units they name split the chunk
-  into groups that are replayed in parallel, one ``applyInPandas`` call per
-  group, sorted by the order key. A group never exceeds a chunk, so a hot unit
-  costs more chunks, not an unbounded task.
+* Events that share no unit, directly or through others, are independent: connected components of the
+  units they name split the log into groups. All groups of ordinary size are replayed in one parallel
+  step, many groups to a task, each sorted by the order key.
+* Only a group of more events than a task should hold (around a very hot unit) is cut into chunks of
+  consecutive order-key ranges. Its chunks run one after another, and inside a chunk the events
+  fall into smaller groups again.
+
+Every step's results are written and recorded, so a stopped run goes on with the first step that is missing.
 
 Unit rows are tracked as *slots*: rows with the same (property_id, holder,
 state) always change together, because every update is decided by exactly
@@ -32,13 +32,14 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from unitledger.functions.labels import ASSIGNED, FREE, NOTHING_HELD, OK, UNAVAILABLE_STATES, UNAVAILABLE_UNITS
 from unitledger.operators.components import connected_components
+from unitledger.session import written
 
 # Python tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,10 +66,10 @@ FOLD_SCHEMA = T.StructType(
         T.StructField("prev_state", T.LongType()),
         T.StructField("new_owner", T.LongType()),
         T.StructField("new_state", T.LongType()),
+        T.StructField("t", T.LongType()),
     ]
 )
-OVERLAY_SCHEMA = "property_id long, init_owner long, init_state long, owner long, state long"
-PROGRESS_SCHEMA = "chunk int, fold_path string, overlay_path string"
+PROGRESS_SCHEMA = "chunk int, fold_path string, slots_path string"
 
 # Nullable longs cross into pandas as (value, is-null flag) pairs: a float column would lose ids above 2**53.
 _NULLABLE_EVENT = ("employee_id", "new_state", "new_owner")
@@ -95,7 +96,8 @@ def fold_group(events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
     """Replay one group's events in (t, k, eid) order against its unit slots.
 
     Emits an ``outcome`` row per request, a ``custody`` row per (successful
-    request, unit changed), and a ``slot`` row per slot whose values changed.
+    request, unit changed), a ``slot`` row per slot that an event set, and a ``version`` row per moment
+    ``t`` that left a slot with other values than before.
     """
     units: dict[int, list[list]] = {}
     titles: dict[int, list] = {}
@@ -104,7 +106,7 @@ def fold_group(events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
     for pid, o, st, io, ist, t in zip(
         slots["property_id"].tolist(), owner, state, init_owner, init_state, slots["titles"].tolist()
     ):
-        units.setdefault(pid, []).append([o, st, io, ist, False])
+        units.setdefault(pid, []).append([o, st, io, ist, [(None, o, st)]])
         if pid not in titles:
             titles[pid] = [] if t is None else list(t)
 
@@ -112,47 +114,55 @@ def fold_group(events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
     emp_ids, new_states, new_owners = (_decoded(events, c) for c in _NULLABLE_EVENT)
     out: list[tuple] = []
 
+    def change(row, new_owner, new_state, t):
+        row[0], row[1] = new_owner, new_state
+        # Of several events at one moment, only what the last one leaves counts.
+        if row[4][-1][0] == t:
+            row[4].pop()
+        row[4].append((t, new_owner, new_state))
+
     def custody(k, eid, pid, new_owner, new_state):
         rows = units.get(pid, [])
         out.append(("custody", k, eid, None, None, pid, None, None, None, None,
-                    _min_present(r[0] for r in rows), _min_present(r[1] for r in rows), new_owner, new_state))
+                    _min_present(r[0] for r in rows), _min_present(r[1] for r in rows), new_owner, new_state, None))
 
-    for i, (k, eid, op, ids) in enumerate(
-        zip(events["k"].tolist(), events["eid"].tolist(), events["op"].tolist(), events["ids"].tolist())
-    ):
+    for i, (t, k, eid, op, ids) in enumerate(zip(*(events[c].tolist() for c in ("t", "k", "eid", "op", "ids")))):
         pids = sorted({int(p) for p in ids})
         if op == "set":
             for pid in pids:
                 for r in units.get(pid, []):
-                    r[0], r[1], r[4] = new_owners[i], new_states[i], True
+                    change(r, new_owners[i], new_states[i], t)
             continue
         emp = emp_ids[i]
         if op == "issue":
             if any(r[1] in UNAVAILABLE_STATES for pid in pids for r in units.get(pid, [])):
-                out.append(("outcome", k, eid, UNAVAILABLE_UNITS) + (None,) * 10)
+                out.append(("outcome", k, eid, UNAVAILABLE_UNITS) + (None,) * 11)
                 continue
-            got = [t for pid in pids for t in titles.get(pid, [])]
+            got = [title for pid in pids for title in titles.get(pid, [])]
             for pid in pids:
                 custody(k, eid, pid, emp, ASSIGNED)
                 for r in units.get(pid, []):
-                    r[0], r[1], r[4] = emp, ASSIGNED, True
+                    change(r, emp, ASSIGNED, t)
         else:
             released = [pid for pid in pids if any(r[0] == emp for r in units.get(pid, []))]
-            got = [t for pid in released for t in titles.get(pid, [])]
+            got = [title for pid in released for title in titles.get(pid, [])]
             if not got:
-                out.append(("outcome", k, eid, NOTHING_HELD) + (None,) * 10)
+                out.append(("outcome", k, eid, NOTHING_HELD) + (None,) * 11)
                 continue
             for pid in released:
                 custody(k, eid, pid, None, FREE)
                 for r in units[pid]:
                     if r[0] == emp:
-                        r[0], r[1], r[4] = None, FREE, True
-        out.append(("outcome", k, eid, OK, got or None) + (None,) * 9)
+                        change(r, None, FREE, t)
+        out.append(("outcome", k, eid, OK, got or None) + (None,) * 10)
 
     for pid, rows in units.items():
         for r in rows:
-            if r[4]:
-                out.append(("slot", None, None, None, None, pid, r[2], r[3], r[0], r[1], None, None, None, None))
+            if len(r[4]) > 1:
+                out.append(("slot", None, None, None, None, pid, r[2], r[3], r[0], r[1]) + (None,) * 5)
+            for before, (t, o, st) in zip(r[4], r[4][1:]):
+                if before[1:] != (o, st):
+                    out.append(("version", None, None, None, None, pid, r[2], r[3], o, st) + (None,) * 4 + (t,))
     return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields], dtype=object)
 
 
@@ -162,8 +172,8 @@ def _fold(key, events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
     return fold_group(events, slots)
 
 
-#: Python calls per chunk; a chunk has a bounded size, so a bucket has one too.
-FOLD_BUCKETS = 32
+#: Events that one Python call replays, about; a call takes whole groups.
+BUCKET_EVENTS = 5_000
 
 
 @dataclass(frozen=True)
@@ -173,6 +183,7 @@ class ReplayResult:
     outcomes: DataFrame  # (k, eid, status, titles) for every replayed request
     custody: DataFrame  # (k, eid, property_id, prev_owner, prev_state, new_owner, new_state)
     overlay: DataFrame  # final (owner, state) of every changed slot
+    versions: DataFrame  # (slot key, t, owner, state): what a slot became at moment t
 
 
 def _exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -189,168 +200,182 @@ def unit_slots(units: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots, chunk_size: int) -> dict:
-    """Materialise the events and slots once and fix the chunk boundaries; reused on restart."""
+def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots: "Slots", chunk_size: int) -> dict:
+    """Write the events, their groups and, for oversized groups, their slots and chunk bounds; reused on restart."""
     plan_path = f"{work_dir}/plan"
     found = _exists(spark, plan_path)
     if found is not None:
-        row = found.first()
-        return row.asDict()
-    attempt = uuid.uuid4().hex
-    events_path = f"{work_dir}/events/{attempt}"
-    slots_path = f"{work_dir}/slots/{attempt}"
-    # In order within each file, so that a chunk reads only the pages of its own range.
-    events.select(*EVENT_COLUMNS).sortWithinPartitions("t").write.parquet(events_path)
-    ev = spark.read.parquet(events_path)
-    touched = ev.select(F.explode("ids").alias("property_id")).distinct()
-    slots(touched).write.parquet(slots_path)
-    n = ev.count() if chunk_size > 0 else 0
-    chunks = max(1, math.ceil(n / chunk_size))
-    bounds: list[int] = []
-    if chunks > 1:
-        probs = [i / chunks for i in range(1, chunks)]
-        cut = ev.agg(F.percentile_approx("t", probs, 10_000).alias("q")).first()["q"]
-        bounds = sorted(set(int(x) for x in cut))
-    plan = {"events_path": events_path, "slots_path": slots_path, "bounds": bounds}
-    spark.createDataFrame([plan], "events_path string, slots_path string, bounds array<long>").coalesce(1).write.parquet(
-        plan_path
-    )
-    return spark.read.parquet(plan_path).first().asDict()
-
-
-def _chunk_filter(bounds: list[int], i: int):
-    lo = bounds[i - 1] if i > 0 else None
-    hi = bounds[i] if i < len(bounds) else None
+        return found.first().asDict()
+    out = f"{work_dir}/planned/{uuid.uuid4().hex}"
+    ev = written(events.select(*EVENT_COLUMNS), f"{out}/events")
+    groups = written(_unit_groups(ev, f"{out}/components"), f"{out}/groups")
+    n = ev.count()
+    plan = {"folder": out, "events": n, "oversized": False, "bounds": []}
+    if n > chunk_size:
+        sizes = _in_groups(ev, groups).groupBy("component").count()
+        large = written(sizes.where(F.col("count") > chunk_size).select("component"), f"{out}/large")
+        if not large.isEmpty():
+            # In order within each file, so that a chunk reads only the pages of its own range.
+            held = _in_groups(ev, groups).join(large, "component", "left_semi").sortWithinPartitions("t")
+            held = written(held.select(*EVENT_COLUMNS), f"{out}/large_events")
+            slots(groups.join(large, "component", "left_semi").select("property_id")).write.parquet(f"{out}/large_slots")
+            chunks = math.ceil(held.count() / chunk_size)
+            cut = held.agg(F.percentile_approx("t", [i / chunks for i in range(1, chunks)], 10_000).alias("q")).first()["q"]
+            plan |= {"oversized": True, "bounds": sorted(set(map(int, cut)))}
+    schema = "folder string, events long, oversized boolean, bounds array<long>"
+    spark.createDataFrame([plan], schema).coalesce(1).write.parquet(plan_path)
+    return plan
+
+
+def _chunk_filter(bounds: list[int], i: int) -> Column:
     cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("t") > F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("t") <= F.lit(hi))
+    if i > 0:
+        cond = cond & (F.col("t") > F.lit(bounds[i - 1]))
+    if i < len(bounds):
+        cond = cond & (F.col("t") <= F.lit(bounds[i]))
     return cond
 
 
-def _current_slots(slots: DataFrame, overlay: DataFrame | None) -> DataFrame:
-    if overlay is None:
-        return slots.withColumn("owner", F.col("init_owner")).withColumn("state", F.col("init_state"))
-    o = overlay.select(
-        *[F.col(c).alias(f"o_{c}") for c in SLOT_KEY], F.col("owner").alias("o_owner"),
-        F.col("state").alias("o_state"), F.lit(True).alias("o_hit")
-    )
-    cond = [slots[c].eqNullSafe(o[f"o_{c}"]) for c in SLOT_KEY]
-    j = slots.join(o, cond, "left")
-    hit = F.coalesce(F.col("o_hit"), F.lit(False))
-    return j.select(
-        *SLOT_KEY, "titles",
-        F.when(hit, F.col("o_owner")).otherwise(F.col("init_owner")).alias("owner"),
-        F.when(hit, F.col("o_state")).otherwise(F.col("init_state")).alias("state"),
-    )
-
-
 def _unit_groups(ev: DataFrame, work_dir: str) -> DataFrame:
-    """(property_id, g): the bucket in which every unit the chunk's events name is replayed.
-
-    Connected components of units named together share a bucket. Buckets hold many
-    components, since a Python call for each would cost more than the replay itself.
-    """
+    """(property_id, component) of every unit that the events name; units named together share a component."""
     touched = ev.select(F.explode("ids").alias("property_id")).distinct()
-    spark = ev.sparkSession
     edges = ev.where(F.size("ids") > 1).select(
         F.explode("ids").alias("a"), F.array_min("ids").alias("b")
     ).where(F.col("a") != F.col("b"))
-    labels = connected_components(edges, f"{work_dir}/components")
-    groups = touched.join(labels.withColumnRenamed("node", "property_id"), "property_id", "left").select(
-        "property_id",
-        F.pmod(F.xxhash64(F.coalesce("component", "property_id")), F.lit(FOLD_BUCKETS)).alias("g"),
+    labels = connected_components(edges, work_dir).withColumnRenamed("node", "property_id")
+    return touched.join(labels, "property_id", "left").select(
+        "property_id", F.coalesce("component", "property_id").alias("component")
     )
-    groups.write.parquet(f"{work_dir}/groups")
-    return spark.read.parquet(f"{work_dir}/groups")
 
 
-def _replay_chunk(ev: DataFrame, slots: DataFrame, overlay: DataFrame | None, work_dir: str) -> DataFrame:
-    touched = ev.select(F.explode("ids").alias("property_id")).distinct()
-    unit_group = _unit_groups(ev, work_dir)
-    events = ev.withColumn("property_id", F.col("ids")[0]).join(unit_group, "property_id").drop("property_id")
-    current = _current_slots(slots.join(touched, "property_id", "left_semi"), overlay).join(unit_group, "property_id")
-    events = _encode(events.withColumnRenamed("g", "event_group"), _NULLABLE_EVENT)
-    current = _encode(current.withColumnRenamed("g", "slot_group"), _NULLABLE_SLOT)
+def _in_groups(ev: DataFrame, groups: DataFrame) -> DataFrame:
+    """Events with the component of their units."""
+    return ev.withColumn("property_id", F.col("ids")[0]).join(groups, "property_id").drop("property_id")
+
+
+def _fold_groups(events: DataFrame, current: DataFrame, n_events: int) -> DataFrame:
+    """Replay events over the slots of their units, both with their ``component``.
+
+    A Python call replays many components, since a call for each would cost more than the replay itself.
+    """
+    buckets = max(1, math.ceil(n_events / BUCKET_EVENTS))
+    bucket = F.pmod(F.xxhash64("component"), F.lit(buckets))
+    events = _encode(events.withColumn("event_group", bucket).drop("component"), _NULLABLE_EVENT)
+    current = _encode(current.withColumn("slot_group", bucket).drop("component"), _NULLABLE_SLOT)
     return events.groupBy("event_group").cogroup(current.groupBy("slot_group")).applyInPandas(_fold, FOLD_SCHEMA)
 
 
+def _slot_match(left: DataFrame, right: DataFrame) -> list[Column]:
+    """Equal slot keys. The unit id is never null; a plain equality lets the join shuffle on it."""
+    same = [left[c].eqNullSafe(right[c]) for c in SLOT_KEY[1:]]
+    return [left["property_id"] == right["property_id"], *same]
+
+
+def updated_slots(slots: DataFrame, changed: DataFrame) -> DataFrame:
+    """``slots`` with the rows of ``changed`` in place of their own."""
+    return slots.join(changed, _slot_match(slots, changed), "left_anti").unionByName(changed, allowMissingColumns=True)
+
+
+#: From unit ids, their slot keys with ``titles`` (the register titles of the unit, sorted), ``owner`` and ``state``.
+Slots = Callable[[DataFrame], DataFrame]
+
+
+def _current_slots(slots: Slots, overlay: DataFrame | None) -> Slots:
+    """Slots as an earlier replay left them."""
+
+    def current(touched: DataFrame) -> DataFrame:
+        given = slots(touched)
+        if overlay is None:
+            return given.withColumn("owner", F.col("init_owner")).withColumn("state", F.col("init_state"))
+        o = overlay.withColumn("hit", F.lit(True))
+        j = given.join(o, _slot_match(given, o), "left")
+        return j.select(
+            *[given[c] for c in SLOT_KEY], "titles",
+            F.when(F.col("hit"), o["owner"]).otherwise(given["init_owner"]).alias("owner"),
+            F.when(F.col("hit"), o["state"]).otherwise(given["init_state"]).alias("state"),
+        )
+
+    return current
+
+
+def _set_slots(fold: DataFrame) -> DataFrame:
+    return fold.where(F.col("kind") == "slot").select(*SLOT_KEY, "owner", "state")
+
+
 def replay(
     spark: SparkSession,
     events: DataFrame,
-    slots: Callable[[DataFrame], DataFrame],
+    slots: Slots,
     work_dir: str,
-    chunk_size: int = 2_000_000,
+    chunk_size: int = 500_000,
     stop_after: int | None = None,
     initial_overlay: str | None = None,
 ) -> ReplayResult:
     """Replay ``events`` in (t, k, eid) order over ``slots``; resumable from ``work_dir``.
 
-    ``events``: t long (order key, also cut into chunks), k int (EDIT or REQUEST),
+    ``events``: t long (order key), k int (EDIT or REQUEST),
     eid long, op ('issue', 'return' or 'set'), employee_id, ids (distinct non-NULL
     unit ids, non-empty), new_state, new_owner. ``slots`` maps the ids the
     events name to their slot keys with ``titles`` (the register titles of the
-    unit, sorted). Each chunk's results
-    and the compacted overlay are written under ``work_dir`` and recorded in a
-    progress table; a rerun with the same ``work_dir`` continues after the last
-    recorded chunk, so no event is applied twice. ``stop_after`` ends the run
-    after that many chunks (used to exercise restarts).
+    unit, sorted). ``chunk_size`` is the most events of one group that a task replays at once. Each step's results
+    are written under ``work_dir`` and recorded in a progress table; a rerun with the same
+    ``work_dir`` continues after the last recorded step, so no event is applied twice. ``stop_after``
+    ends the run after that many steps (used to exercise restarts).
     ``initial_overlay`` names the overlay a previous replay ended with, to
     continue from the state it left.
     """
-    plan = _plan(spark, work_dir, events, slots, chunk_size)
-    ev_all = spark.read.parquet(plan["events_path"])
-    slots_all = spark.read.parquet(plan["slots_path"])
-    bounds = list(plan["bounds"] or [])
-    progress_path = f"{work_dir}/progress"
-    progress = _exists(spark, progress_path)
+    before = spark.read.parquet(initial_overlay) if initial_overlay else None
+    current = _current_slots(slots, before)
+    plan = _plan(spark, work_dir, events, current, chunk_size)
+    planned, bounds = plan["folder"], plan["bounds"]
+    progress = _exists(spark, f"{work_dir}/progress")
     done = sorted(progress.collect(), key=lambda r: r.chunk) if progress is not None else []
-    if done:
-        overlay = spark.read.parquet(done[-1].overlay_path)
-    else:
-        overlay = spark.read.parquet(initial_overlay) if initial_overlay else None
-    fold_paths = [r.fold_path for r in done]
-    ran = 0
-    for i in range(len(done), len(bounds) + 1):
-        if stop_after is not None and ran >= stop_after:
-            break
-        attempt = uuid.uuid4().hex
-        fold_path = f"{work_dir}/chunks/{i:06d}/{attempt}/fold"
-        overlay_path = f"{work_dir}/chunks/{i:06d}/{attempt}/overlay"
-        chunk_events = ev_all.where(_chunk_filter(bounds, i))
-        _replay_chunk(chunk_events, slots_all, overlay, f"{work_dir}/chunks/{i:06d}/{attempt}").write.parquet(fold_path)
-        changed = spark.read.parquet(fold_path).where(F.col("kind") == "slot").select(
-            *SLOT_KEY, "owner", "state"
-        )
-        if overlay is None:
-            merged = changed
+    folds = [r.fold_path for r in done]
+    large_slots = done[-1].slots_path if len(done) > 1 else f"{planned}/large_slots"
+    steps = 1 + (len(bounds) + 1 if plan["oversized"] else 0)
+    for step in range(len(done), min(steps, len(done) + (stop_after or steps))):
+        out = f"{work_dir}/steps/{step:06d}/{uuid.uuid4().hex}"
+        if step == 0:
+            groups = spark.read.parquet(f"{planned}/groups")
+            if plan["oversized"]:
+                groups = groups.join(spark.read.parquet(f"{planned}/large"), "component", "left_anti")
+            ev = _in_groups(spark.read.parquet(f"{planned}/events"), groups)
+            units = current(groups.select("property_id")).join(groups, "property_id")
+            fold = written(_fold_groups(ev, units, plan["events"]), f"{out}/fold")
         else:
-            cond = [overlay[c].eqNullSafe(changed[c]) for c in SLOT_KEY]
-            merged = overlay.join(changed, cond, "left_anti").unionByName(changed)
-        merged.write.parquet(overlay_path)
-        spark.createDataFrame([(i, fold_path, overlay_path)], PROGRESS_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(progress_path)
-        overlay = spark.read.parquet(overlay_path)
-        fold_paths.append(fold_path)
-        ran += 1
-    if len(fold_paths) < len(bounds) + 1:
-        raise ReplayStopped(f"replay stopped after {len(fold_paths)} of {len(bounds) + 1} chunks")
-    fold = spark.read.parquet(*fold_paths) if fold_paths else spark.createDataFrame([], FOLD_SCHEMA)
-    if overlay is None:
-        overlay = spark.createDataFrame([], OVERLAY_SCHEMA)
+            ev = spark.read.parquet(f"{planned}/large_events").where(_chunk_filter(bounds, step - 1))
+            groups = written(_unit_groups(ev, f"{out}/components"), f"{out}/groups")
+            left = spark.read.parquet(large_slots)
+            fold = written(_fold_groups(_in_groups(ev, groups), left.join(groups, "property_id"), chunk_size), f"{out}/fold")
+            changed = _set_slots(fold)
+            titles = left.join(changed, _slot_match(left, changed)).select(
+                *[left[c] for c in SLOT_KEY], "titles", changed["owner"], changed["state"]
+            )
+            large_slots = f"{out}/slots"
+            updated_slots(left, titles).write.parquet(large_slots)
+        record = [(step, f"{out}/fold", large_slots)]
+        spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work_dir}/progress")
+        folds.append(f"{out}/fold")
+    if len(folds) < steps:
+        raise ReplayStopped(f"replay stopped after {len(folds)} of {steps} steps")
+    overlay = _set_slots(spark.read.schema(FOLD_SCHEMA).parquet(folds[0]))
+    if plan["oversized"]:
+        overlay = overlay.unionByName(spark.read.parquet(large_slots).select(*overlay.columns))
+    if before is not None:
+        overlay = updated_slots(before, overlay)
+    fold = spark.read.schema(FOLD_SCHEMA).parquet(*folds)
     return ReplayResult(
         outcomes=fold.where(F.col("kind") == "outcome").select("k", "eid", "status", "titles"),
         custody=fold.where(F.col("kind") == "custody").select(
             "k", "eid", "property_id", "prev_owner", "prev_state", "new_owner", "new_state"
         ),
         overlay=overlay,
+        versions=fold.where(F.col("kind") == "version").select(*SLOT_KEY, "t", "owner", "state"),
     )
 
 
 class ReplayStopped(RuntimeError):
-    """The replay ended before its last chunk (``stop_after``); rerun with the same folder to finish."""
+    """The replay ended before its last step (``stop_after``); rerun with the same folder to finish."""
 
 
 def apply_overlay(units: DataFrame, overlay: DataFrame) -> DataFrame:

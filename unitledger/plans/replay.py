@@ -23,7 +23,7 @@ from unitledger.plans.requests import register_rows, top_ranked
 from unitledger.session import new_work_dir, written_once
 from unitledger.sources.register import Register, read_register, read_table
 
-DEFAULT_CHUNK = 2_000_000
+DEFAULT_CHUNK = 500_000
 HOLDING_BUCKET_IDS = 1_000_000
 
 
@@ -35,6 +35,7 @@ class RequestReplay:
     custody: DataFrame
     units: DataFrame
     overlay: DataFrame
+    versions: DataFrame
     register: Register
     requests: DataFrame
 
@@ -141,7 +142,7 @@ def replay_requests(
     custody = result.custody.where(F.col("k") == RP.REQUEST).select(
         F.col("eid").alias("request_id"), "property_id", "prev_owner", "prev_state", "new_owner", "new_state"
     )
-    return RequestReplay(outcomes, custody, units, result.overlay, reg, requests)
+    return RequestReplay(outcomes, custody, units, result.overlay, result.versions, reg, requests)
 
 
 def run_request_replay(

@@ -121,11 +121,11 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
         spark, reg, processed, f"{out}/replay", order_key=F.unix_micros("received_at"),
         initial_overlay=prev.overlay if prev else None, write_units=False,
     )
-    rr.overlay.write.parquet(f"{out}/overlay")
+    overlay = written(rr.overlay, f"{out}/overlay")
     rr.outcomes.join(processed.select("request_id", "received_at"), "request_id").write.parquet(f"{out}/outcomes")
     before = spark.read.parquet(prev.report) if prev else stock_statistics(reg)
     prev_overlay = spark.read.parquet(prev.overlay) if prev else None
-    updated_report(before, free_count_changes(reg, prev_overlay, rr.overlay)).write.parquet(f"{out}/report")
+    updated_report(before, free_count_changes(reg, prev_overlay, overlay)).write.parquet(f"{out}/report")
     log.record(
         batch_id,
         rows=rows_path,
