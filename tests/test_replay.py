@@ -173,8 +173,8 @@ def test_restart_after_stop_applies_nothing_twice(spark):
     assert progress.count() == progress.select("chunk").distinct().count()
 
 
-def time_ordered_model(base):
-    """Unit rows after the requests and valid edits of ``base``, applied one at a time in time order."""
+def time_ordered_events(base):
+    """The register of ``base`` as plain rows, and its requests and valid edits in time order."""
     units, employees, items, notes, _ = load_model_inputs(base)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -188,7 +188,12 @@ def time_ordered_model(base):
     events = [dict(request_id=r[0], op=r[1], employee_id=r[2], property_ids=r[3], key=(r[4], 1, r[0])) for r in clean]
     events += [dict(change_id=c[0], property_id=c[1], new_state=c[2], new_owner=c[3], key=(c[4], 0, c[0])) for c in edits]
     events.sort(key=lambda e: e["key"])
-    return replay_model(units, employees, items, notes, events)[1]
+    return units, employees, items, notes, events
+
+
+def time_ordered_model(base):
+    """Unit rows after all events, applied one at a time."""
+    return replay_model(*time_ordered_events(base))[1]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def with_neighbours(df: DataFrame, key: str, order: list[str], bucket: Column, values: list[str]) -> DataFrame:
@@ -50,3 +51,25 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], bucket: Column, v
           for v in values],
         (F.col("_first_bucket") & ~F.col("_has_prev")).alias("is_first"),
     )
+
+
+def last_known(facts: DataFrame, values: DataFrame, key: str, time: str, bucket: Column, name: str) -> DataFrame:
+    """Add to ``facts`` as ``name`` the row of ``values`` with the latest ``time`` not after theirs, NULL if there is none.
+
+    Both have the columns ``key`` and ``time``, and ``values`` has one row per key and time. Rows are windowed per
+    (key, ``bucket``), a coarsening of the time; a fact before its bucket's first value takes the last one of an earlier bucket.
+    """
+    fact, value = F.struct(*facts.columns), F.struct(*values.columns)
+    both = facts.select(key, time, fact.alias("_fact"), F.lit(None).cast(_struct_type(values)).alias("_value")).unionByName(
+        values.select(key, time, F.lit(None).cast(_struct_type(facts)).alias("_fact"), value.alias("_value"))
+    ).withColumn("_bucket", bucket)
+    until_here = Window.partitionBy(key, "_bucket").orderBy(time, F.col("_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_here", F.last("_value", ignorenulls=True).over(until_here)).where(F.col("_fact").isNotNull())
+    per_bucket = both.groupBy(key, "_bucket").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(time))).alias("_last"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(key, "_bucket", F.last("_last", ignorenulls=True).over(before).alias("_earlier"))
+    return found.join(per_bucket, [key, "_bucket"]).select("_fact.*", F.coalesce("_here", "_earlier").alias(name))
+
+
+def _struct_type(df: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])

@@ -158,14 +158,15 @@ def write_off_report(changes: DataFrame, reg: Register) -> DataFrame:
 
 
 def replay_in_time(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,
-                   work_dir: str) -> RequestReplay:
+                   work_dir: str, write_units: bool = True) -> RequestReplay:
     """Replay of requests (at requested_at) and valid edits (at changed_at) interleaved in time."""
     edits = valid_changes(changes, reg).select(
         F.unix_micros("changed_at").alias("t"), F.col("change_id").alias("eid"), "property_id", "new_state",
         "new_owner",
     )
     clean = R.clean_requests(requests)
-    return replay_requests(spark, reg, clean, work_dir, order_key=F.unix_micros("requested_at"), edits=edits)
+    return replay_requests(spark, reg, clean, work_dir, order_key=F.unix_micros("requested_at"), edits=edits,
+                           write_units=write_units)
 
 
 def current_register(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,

@@ -21,6 +21,7 @@ UNIT_ARRIVALS = "unit_arrivals"
 REQUEST_FORMS = "request_forms"
 STOCKTAKE_SCANS = "stocktake_scans"
 REGISTER_EDITS = "register_edits"
+FAULT_REPORTS = "fault_reports"
 
 REGISTER_TABLES = (ITEMS, EMPLOYEES, CONSIGNMENTS, UNITS)
 
@@ -77,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     REQUEST_FORMS: _schema(("form_id", L), ("requester_name", S), ("birth_date", D), ("department", S)),
     STOCKTAKE_SCANS: _schema(("scan_id", L), ("items_id", L), ("tag", S)),
+    FAULT_REPORTS: _schema(("report_id", L), ("property_id", L), ("severity", I), ("complaint", S), ("reported_at", TS)),
     REGISTER_EDITS: _schema(
         ("edit_id", L),
         ("edited_at", TS),
