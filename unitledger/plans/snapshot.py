@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from unitledger import schemas as S
+from unitledger.operators.digests import differing_ranges, range_digests
 from unitledger.session import new_work_dir
 from unitledger.sources.register import Register, read_register
 
@@ -25,8 +26,9 @@ def write_register(spark: SparkSession, reg: Register, folder: str) -> DataFrame
     """Write the four tables below ``folder`` (a new folder), verify them, then publish a manifest.
 
     Readers should trust a snapshot only when ``folder/manifest`` exists: it is
-    written last, after every table was written, read back and compared as a
-    multiset of rows, with its column descriptions intact.
+    written last, after every table was written, read back and compared by the
+    digests of its rows, with its column descriptions intact. The digests stay beside the
+    tables, for comparing registers.
     """
     written = []
     for name in S.REGISTER_TABLES:
@@ -37,8 +39,10 @@ def write_register(spark: SparkSession, reg: Register, folder: str) -> DataFrame
         for f in back.schema.fields:
             if f.name in S.COLUMN_DESCRIPTIONS and f.metadata.get("comment") != S.COLUMN_DESCRIPTIONS[f.name]:
                 raise SnapshotMismatch(f"{name}.{f.name} lost its description")
-        diff = source.exceptAll(back).limit(1).count() + back.exceptAll(source).limit(1).count()
-        if diff:
+        key = S.PRIMARY_KEYS[name]
+        digests = f"{folder}/digests/{name}"
+        range_digests(back, key).write.parquet(digests)
+        if not differing_ranges(range_digests(source, key), spark.read.parquet(digests)).isEmpty():
             raise SnapshotMismatch(f"{name} read back differs from the source")
         written.append((name, back.count(), path))
     manifest = spark.createDataFrame(written, "table_name string, rows_written long, path string")
