@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +28,8 @@ PIECE_BYTES = 2048
 DICTIONARY_BYTES = 32 << 10
 LEVEL = 3
 GOOD_FROM = 0.3
-#: Labelled texts of each label used for fitting, at most, and the characters taken of each.
+#: Labelled texts of each label used for fitting, at most. They are used whole.
 MAX_LABELLED = 3000
-MAX_CHARACTERS = 6000
 
 
 def build_dictionary(texts: list[bytes]) -> bytes:
@@ -86,28 +86,47 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(_terms(_measures(texts, self.good, self.bad)) @ np.array(self.beta), -30, 30)))
 
 
+def _train(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["_id", "text"])
+    return pd.DataFrame({"quality": rows["_quality"].iloc[:1], "dictionary": [build_dictionary([t.encode() for t in rows["text"]])]})
+
+
+def measures(text: Column, good: bytes, bad: bytes) -> Column:
+    """What ``_measures`` finds for whole texts, as an array."""
+
+    @F.arrow_udf("array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array(_measures([t.encode() for t in texts.to_pylist()], good, bad).tolist(), pa.list_(pa.float64()))
+
+    return measure(text)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Learn from at most about ``max_labelled`` documents of each label, one piece of each document."""
-    marked = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("_quality")).dropna().distinct()
+    """Learn from at most about ``max_labelled`` documents of each label.
+
+    Half of them train the dictionaries, one task per label. The others are measured where they lie, as whole as the
+    texts that will be scored, and only their measures calibrate the score.
+    """
+    marked = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_quality")).dropna().distinct()
     counts = {r["_quality"]: r["count"] for r in marked.groupBy("_quality").count().collect()}
     chosen = [bounded_share(marked.where(F.col("_quality") == q), F.col("_id"), max_labelled) for q in (0, 1)]
-    # A piece from anywhere in the text, placed by a hash.
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - MAX_CHARACTERS + 1, F.lit(1))) + 1
-    rows = (
-        docs.select(F.col("doc_id").alias("_id"), "text").where(F.length("text") > 0)
-        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "_id")
-        .select("_id", "_quality", F.substring("text", start.cast("int"), F.lit(MAX_CHARACTERS)).alias("text"))
-        .orderBy("_id", "text").collect()
-    )
-    texts = {q: [r["text"].encode() for r in rows if r["_quality"] == q] for q in (0, 1)}
-    if min(map(len, texts.values())) < 2:
+    rows = docs.select(F.col("doc_id").alias("_id"), "text").where(F.length("text") > 0).join(
+        F.broadcast(chosen[0].unionByName(chosen[1])), "_id")
+    trains = F.pmod(F.xxhash64(F.lit(11), "_id"), F.lit(2)) == 0
+    trained = rows.where(trains).groupBy("_quality").applyInPandas(_train, "quality int, dictionary binary").collect()
+    found = {r["quality"]: bytes(r["dictionary"]) for r in trained}
+    measured = []
+    if len(found) == 2:
+        measured = rows.where(~trains).select("_quality", measures(F.col("text"), found[1], found[0]).alias("m")).collect()
+    label = np.array([r["_quality"] for r in measured], dtype=float)
+    if len(np.unique(label)) < 2:
         return QualityModel(b"", b"", ((counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2),))
-    good, bad = build_dictionary(texts[1][::2]), build_dictionary(texts[0][::2])
-    rest = {q: texts[q][1::2] for q in (0, 1)}
-    x = _terms(_measures(rest[0] + rest[1], good, bad))
-    label = np.repeat([0.0, 1.0], [len(rest[0]), len(rest[1])])
-    weight = np.repeat([counts[0] / len(rest[0]), counts[1] / len(rest[1])], [len(rest[0]), len(rest[1])])
-    return QualityModel(good, bad, tuple(fit_logistic(x, label, weight / weight.mean()).tolist()))
+    # Sorted, so that sums do not depend on the order in which tasks finish.
+    x = np.array([r["m"] for r in measured])
+    order = np.lexsort((*x.T, label))
+    x, label = x[order], label[order]
+    weight = np.where(label == 1, counts[1] / label.sum(), counts[0] / (1 - label).sum())
+    return QualityModel(found[1], found[0], tuple(fit_logistic(_terms(x), label, weight / weight.mean()).tolist()))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
