@@ -78,3 +78,14 @@ def test_one_document_of_each_group_stays(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [3, 7]
     assert simhash.drop_near_duplicates(docs.limit(0), Scratch(spark, "test")).count() == 0
+
+
+def test_search_stays_cheap_for_billions():
+    for n in (10**5, 10**8, 10**10):
+        evenly = np.full((64, 64), n / 4)
+        np.fill_diagonal(evenly, n / 2)
+        search = simhash.cheapest_parts(evenly, n, 3)
+        assert sum(t + 1 for _, t in search) == 4
+        rows = sum(len(simhash._variants(len(g), t)) for g, t in search)
+        met = sum(n / 2 ** len(g) * len(simhash._variants(len(g), t)) for g, t in search)
+        assert rows + met < 400

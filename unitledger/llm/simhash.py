@@ -21,7 +21,7 @@ group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb, log2
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -157,21 +157,30 @@ def allocate(work: list[list[float]], distance: int) -> list[int]:
     return best[distance + 1][1]
 
 
-def plan_search(fps: DataFrame, n: int, distance: int) -> list[tuple[list[int], int]]:
-    """Parts of the fingerprint with their thresholds.
+def cheapest_parts(together: np.ndarray, n: int, distance: int) -> list[tuple[list[int], int]]:
+    """Parts of the fingerprint with their thresholds, for the least estimated rows and comparisons.
 
-    Parts are a few bits wider than log2(n), which keeps chance meetings in a bucket
-    in proportion to the number of fingerprints.
+    Few wide parts cost many probes, many narrow ones let more fingerprints meet by chance. How many parts are
+    best depends on the number of fingerprints, so every number is tried.
     """
-    parts = int(min(distance + 1, max(1, BITS // (log2(max(n, 2)) + 3))))
-    together = bits_set_together(fps)
-    groups = group_bits(together, n, parts)
-    work = []
-    for g in groups:
-        chance = chance_within(together, n, g, distance)
-        probes = np.cumsum([comb(len(g), t) for t in range(distance + 1)])
-        work.append([0.0, *(n * probes + n * n * chance / 2)])
-    return [(g, t) for g, t in zip(groups, allocate(work, distance)) if t >= 0]
+    best: tuple[float, list[tuple[list[int], int]]] | None = None
+    for parts in range(1, distance + 2):
+        groups = group_bits(together, n, parts)
+        work = []
+        for g in groups:
+            chance = chance_within(together, n, g, distance)
+            probes = np.cumsum([comb(len(g), t) for t in range(distance + 1)])
+            work.append([0.0, *(n * probes + n * n * chance / 2)])
+        thresholds = allocate(work, distance)
+        total = sum(w[t + 1] for w, t in zip(work, thresholds))
+        if best is None or total < best[0]:
+            best = total, [(g, t) for g, t in zip(groups, thresholds) if t >= 0]
+    return best[1]
+
+
+def plan_search(fps: DataFrame, n: int, distance: int) -> list[tuple[list[int], int]]:
+    """The cheapest parts for ``n`` fingerprints like these."""
+    return cheapest_parts(bits_set_together(fps), n, distance)
 
 
 def _variants(width: int, threshold: int) -> np.ndarray:
