@@ -123,7 +123,8 @@ def _seed_rows(u: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def repeated_seeds(docs: DataFrame, u: Units, scratch: Scratch) -> DataFrame:
     """(name, seeds): for each text, named by a 64-bit hash, its seeds that occur twice or more anywhere."""
     rows = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("name"), "text")
-    seeds = rows.mapInArrow(_seed_rows(u), "seed long, name long")
+    # Hashing all texts costs far more than reading the seeds back.
+    seeds = scratch.keep(rows.mapInArrow(_seed_rows(u), "seed long, name long"), "places")
     # Written first, so that adaptive execution may split the places of a frequent seed in the join.
     twice = scratch.keep(seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed"), "twice")
     return seeds.join(twice, "seed").groupBy("name").agg(F.collect_set("seed").alias("seeds"))
