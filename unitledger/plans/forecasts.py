@@ -75,18 +75,23 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def feed_midpoint(changes: DataFrame) -> dt.datetime:
+def feed_midpoint(changes: DataFrame) -> dt.datetime | None:
+    """The middle of the time that the feed covers; None for an empty feed."""
     row = changes.agg(F.min("changed_at").alias("a"), F.max("changed_at").alias("b")).first()
-    return row["a"] + (row["b"] - row["a"]) / 2
+    return None if row["a"] is None else row["a"] + (row["b"] - row["a"]) / 2
 
 
 def writeoff_risk_scores(reg: Register, changes: DataFrame) -> DataFrame:
     """Chance that each unit in use is written off next, from a model fitted on the edits feed.
 
     The model learns at the feed's midpoint (features before, write-offs after)
-    and scores every unit not written off with features from the whole feed.
+    and scores every unit not written off with features from the whole feed. Without any
+    edits there is nothing to learn from, and no unit gets a row.
     """
     cut = feed_midpoint(changes)
+    if cut is None:
+        columns = ["property_id long", "items_id long", *(f"{f} double" for f in FEATURES), "risk_score double"]
+        return changes.sparkSession.createDataFrame([], ", ".join(columns))
     model = _pipeline().fit(writeoff_training_set(reg, changes, cut))
     end = changes.agg(F.max("changed_at")).first()[0] + dt.timedelta(microseconds=1)
     now = _unit_history(reg, valid_changes(changes, reg), end).where(

@@ -16,14 +16,14 @@ def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that persist intermediate or final tables write below it, so that they
-    survive lost executors and can restart. When the session names no
-    checkpoint folder, a folder below the SQL warehouse (also shared storage on a
-    cluster) is used instead.
+    survive lost executors and can restart. A local session that names no
+    checkpoint folder uses one below its SQL warehouse; a cluster has to name one, since
+    its machines share no other folder for certain.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not spark.sparkContext.master.startswith("local"):
             raise NoWorkFolder("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         root = f"{warehouse.rstrip('/')}/_unitledger_work"
     return root.rstrip("/")
