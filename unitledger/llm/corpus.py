@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,20 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(t).alias("a"), F.xxhash64(F.lit(1), t).alias("b"))
 
 
+def carries_any_columns(operate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``operate(docs, ...)`` carry further columns of ``docs`` through whatever their names are.
+
+    While it works they bear names that no operator gives to columns of its own.
+    """
+
+    @wraps(operate)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        other = {c: f"other {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+        return operate(docs.withColumnsRenamed(other), *args, **kwargs).withColumnsRenamed({new: c for c, new in other.items()})
+
+    return run
+
+
 class Scratch:
     """Tables written once below the cluster's shared checkpoint folder and read back.
 

@@ -19,7 +19,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitledger.llm.corpus import Scratch, read, text_key
+from unitledger.llm.corpus import Scratch, carries_any_columns, read, text_key
 
 WINDOW_WORDS = 13
 #: How many words further apart the words of a proximity match may stand.
@@ -179,6 +179,7 @@ def contamination(docs: DataFrame, items: DataFrame, scratch: Scratch) -> DataFr
     )
 
 
+@carries_any_columns
 def drop_contaminated(docs: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     found = contaminated_texts(docs, items, scratch).select(F.col("text").alias("_text"), F.col("n_hit").alias("_hit"))

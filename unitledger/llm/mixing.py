@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from unitledger.llm.corpus import Scratch, read
+from unitledger.llm.corpus import Scratch, carries_any_columns, read
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -154,6 +154,7 @@ def mix(docs: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+@carries_any_columns
 def mixed_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is taken."""
     rows = scratch.keep(

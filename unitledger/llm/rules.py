@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unitledger.llm import textbytes as tb
-from unitledger.llm.corpus import bounded_share, read
+from unitledger.llm.corpus import bounded_share, carries_any_columns, read
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
 REPEAT_WINDOW = 5
@@ -237,6 +237,7 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
+@carries_any_columns
 def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The documents that no rule rejects, with all their columns."""
     s = F.col("_text_statistics")

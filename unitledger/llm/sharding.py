@@ -19,7 +19,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from unitledger.llm.corpus import Scratch, read
+from unitledger.llm.corpus import Scratch, carries_any_columns, read
 
 ROW_BYTES = 16
 SHARDS = 40
@@ -90,9 +90,14 @@ def assign_shards(docs: DataFrame, scratch: Scratch, shards: int = SHARDS) -> Da
 
 def place_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The documents with their columns, plus ``shard`` and ``slot``; older columns of those names are replaced."""
+    return _placed(docs.drop("shard", "slot"), shards)
+
+
+@carries_any_columns
+def _placed(docs: DataFrame, shards: int) -> DataFrame:
     key = document_key(F.col("doc_id"), F.col("text"))
-    placed = docs.drop("slot").withColumn("shard", jump_shards(key, shards)["shard"]).withColumn("_key", key)
-    return with_slots(placed, ["_key"]).select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
+    placed = docs.withColumn("shard", jump_shards(key, shards)["shard"]).withColumn("_key", key)
+    return with_slots(placed, ["_key"]).select(*docs.columns, "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitledger.llm import textbytes as tb
-from unitledger.llm.corpus import Scratch, read
+from unitledger.llm.corpus import Scratch, carries_any_columns, read
 from unitledger.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -294,6 +294,7 @@ def near_duplicate_groups(
     )
 
 
+@carries_any_columns
 def drop_near_duplicates(
     docs: DataFrame, scratch: Scratch, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
