@@ -299,15 +299,17 @@ def drop_near_duplicates(
     docs: DataFrame, scratch: Scratch, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The document of the smallest id of every group, with all its columns."""
-    marked = docs.withColumn("_fp", fingerprint(F.col("text"), shingle_words))
-    prints = scratch.keep(marked.select("doc_id", F.col("_fp").alias("fp")), "documents")
-    groups = fingerprint_groups(prints, scratch, distance).select(F.col("fp").alias("_fp"), F.col("component").alias("_group"))
-    first = Window.partitionBy("_group").orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return (
-        # Every fingerprint has its group; an outer join spares the null check, which would compute them all twice.
-        marked.join(groups, "_fp", "left").withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
-        .select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    prints = scratch.keep(
+        docs.select("doc_id", row.alias("row"), fingerprint(F.col("text"), shingle_words).alias("fp")), "documents"
     )
+    groups = fingerprint_groups(prints, scratch, distance).select("fp", "component")
+    # Ids and hashes settle which rows stay, so texts move once and are not hashed again.
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("row"))
+    first = prints.join(groups, "fp").groupBy("component").agg(F.min(order).alias("first")).select("first.id", "first.row")
+    kept = docs.withColumn("row", row).join(first, "row").where(F.col("doc_id").eqNullSafe(F.col("id")))
+    repeats = Window.partitionBy("row", "doc_id").orderBy("text")
+    return kept.withColumn("rank", F.row_number().over(repeats)).where(F.col("rank") == 1).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
