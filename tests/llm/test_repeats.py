@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import ODD, documents, words
-from unitledger.llm import phrases, suffixes
+from unitledger.llm import phrases, repeats, suffixes
 from unitledger.llm import textbytes as tb
 from unitledger.llm.corpus import Scratch
 
@@ -48,6 +48,31 @@ def corpus(seed):
     return rows + [r[:2] for r in ODD]
 
 
+def shared_by_all(seed):
+    """One passage in every text, with other words around it, some of which recur."""
+    rng = random.Random(seed)
+    passage, beside = words(rng, 40), [words(rng, n) for n in (1, 3, 6, 9)]
+    rows = []
+    for i in range(80):
+        a, z = rng.randrange(0, 20), rng.randrange(20, 41)
+        rows.append((i, " ".join(
+            words(rng, 9) + rng.choice(beside) + passage[a * (i % 3 == 0):z if i % 4 == 0 else 40] + rng.choice(beside) + words(rng, 9))))
+    return rows + [(100, "ab " * 200), (101, "x y " * 90 + "ab " * 50)]
+
+
+@pytest.mark.parametrize("make", [corpus, shared_by_all])
+def test_split_seeds_give_the_same_result(spark, monkeypatch, make):
+    monkeypatch.setattr(repeats, "SPLIT_BYTES", 600)
+    rows = make(3)
+    split = phrases.remove_repeated_passages(documents(spark, rows), Scratch(spark, "test"), window=12, seed=4)
+    expected = plain(lambda t: [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")], rows, 12, b" ".join)
+    got = phrases.passage_counts(split).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == [(*r[:3], r[4]) for r in expected]
+    split = suffixes.remove_repeated_bytes(documents(spark, rows), Scratch(spark, "test"), window=50, seed=11)
+    got = suffixes.byte_counts(split).collect()
+    assert sorted((str(r.doc_id), *r[1:]) for r in got) == plain(lambda t: (t or "").encode(), rows, 50, bytes)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_passages_match_a_count_of_all_windows(spark, seed):
     rows = corpus(seed)

@@ -9,7 +9,8 @@ have equal seeds, and neighbouring windows mostly share one.
 1. Count the seeds of all texts; only seeds that occur twice or more matter.
 2. Cut out the stretches of windows under those seeds. Equal stretches become one
    row with a count, so a passage that a third of all documents share costs one row.
-3. Compare the stretches of each seed. How they are compared is up to the caller.
+3. Compare the stretches of each seed. How they are compared is up to the caller. A seed
+   with more of them than a task should hold is split first (see ``longer_seeds``).
 4. Carry the repeated windows back to the texts that hold them.
 
 Texts are known by a 128-bit hash, so null or repeated document ids do no harm.
@@ -28,9 +29,12 @@ from pyspark.sql import types as T
 
 from unitledger.llm import textbytes as tb
 from unitledger.llm.corpus import Scratch, text_key
+from unitledger.llm.longer_seeds import PIECE, longer_length, seed_hashes, split_stretches
 
 #: Stretches compared at once in a task, in units.
 COMPARED_UNITS = 1_500_000
+#: Bytes of different stretches under one seed from which on it is split.
+SPLIT_BYTES = 500_000
 
 #: From stretches (arrays of units), how often each occurs, and the window length: for each stretch, marks of the window
 #: starts that occur twice or more.
@@ -45,6 +49,10 @@ class Units:
     window: int
     seed: int
 
+    @property
+    def kind(self) -> type:
+        return np.uint32 if self.words else np.uint8
+
     def of(self, s: tb.Slice) -> tuple[np.ndarray, np.ndarray]:
         """The units of a slice (32 bits of each word's hash, or bytes) and each text's first unit."""
         if not self.words:
@@ -86,8 +94,7 @@ def _seeds(units: np.ndarray, bounds: np.ndarray, u: Units) -> tuple[np.ndarray,
     if not len(starts):
         none = np.zeros(0, dtype=np.uint64)
         return starts, none, none
-    at = np.arange(len(units) - u.seed + 1)
-    grams = tb.span_hashes(units, at, at + u.seed, "word") | np.uint64(1)
+    grams = seed_hashes(units, np.arange(len(units) - u.seed + 1), u.seed)
     return starts, _sliding(np.minimum, grams, u.window - u.seed + 1)[starts], grams
 
 
@@ -166,11 +173,10 @@ def _runs(marks: np.ndarray) -> list[dict[str, int]]:
 
 def _compare_rows(u: Units, compare: Compare) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Hands whole seeds to ``compare``, as many at once as fit ``COMPARED_UNITS``. Rows come by seed."""
-    kind = np.uint32 if u.words else np.uint8
     runs = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
     def settle(held: list[tuple]) -> pa.RecordBatch:
-        contents = [np.frombuffer(r[1], dtype=kind) for r in held]
+        contents = [np.frombuffer(r[1], dtype=u.kind) for r in held]
         marks = compare(contents, np.array([r[2] for r in held]), u.window)
         found = [(r[1], x) for r, m in zip(held, marks) if (x := _runs(m))]
         return pa.RecordBatch.from_arrays(
@@ -186,22 +192,48 @@ def _compare_rows(u: Units, compare: Compare) -> Callable[[Iterator[pa.RecordBat
                     yield settle(held)
                     held, size = [], 0
                 held.append(r)
-                size += len(r[1]) // kind().itemsize
+                size += len(r[1]) // u.kind().itemsize
         if held:
             yield settle(held)
 
     return run
 
 
+def _compared(stretches: DataFrame, u: Units, compare: Compare) -> DataFrame:
+    return (
+        stretches.repartition("seed").sortWithinPartitions("seed")
+        .mapInArrow(_compare_rows(u, compare), "content binary, runs array<struct<first: long, last: long>>")
+        .select(_content_key().alias("stretch"), "runs")
+    )
+
+
+def repeated_windows(stretches: DataFrame, u: Units, compare: Compare, scratch: Scratch, length: int) -> DataFrame:
+    """(stretch, runs): runs of the window starts that occur twice or more, for written ``stretches`` (seed, content, n).
+
+    ``length`` is that of their seeds. A stretch may have several rows.
+    """
+    size = F.sum(F.octet_length("content"))
+    large = stretches.groupBy("seed").agg(size.alias("size")).where(F.col("size") > SPLIT_BYTES).select("seed")
+    large = scratch.keep(large, f"large-{length}")
+    if length == u.window or large.isEmpty():
+        return _compared(stretches, u, compare)
+    named = stretches.join(large, "seed").select("seed", "content", "n", _content_key().alias("key")).select("*", "key.*").drop("key")
+    pieces = scratch.keep(named.mapInArrow(split_stretches(u.kind, u.window, length), PIECE), f"pieces-{length}")
+    longer = longer_length(length, u.window)
+    distinct = scratch.keep(pieces.groupBy("seed", "content").agg(F.sum("n").alias("n")), f"stretches-{longer}")
+    found = repeated_windows(distinct, u, compare, scratch, longer)
+    moved = F.transform("runs", lambda r: F.struct(
+        (r["first"] + F.col("offset")).alias("first"), (r["last"] + F.col("offset")).alias("last")))
+    found = pieces.select("a", "b", "offset", _content_key().alias("stretch")).join(found, "stretch").select(
+        F.struct("a", "b").alias("stretch"), moved.alias("runs"))
+    return _compared(stretches.join(large, "seed", "left_anti"), u, compare).unionByName(found)
+
+
 def repeated_spans(marked: DataFrame, u: Units, compare: Compare, scratch: Scratch) -> DataFrame:
     """(key, spans): the repeated units of every text, as possibly overlapping spans [first, end)."""
     source = marked.where(F.col("seeds").isNotNull()).select("key.a", "key.b", "text", "seeds")
     distinct = source.mapInArrow(_cut(u), _STRETCH).groupBy("seed", "content").agg(F.count("*").alias("n"))
-    found = (
-        distinct.repartition("seed").sortWithinPartitions("seed")
-        .mapInArrow(_compare_rows(u, compare), "content binary, runs array<struct<first: long, last: long>>")
-        .select(_content_key().alias("stretch"), "runs")
-    )
+    found = repeated_windows(scratch.keep(distinct, f"stretches-{u.seed}"), u, compare, scratch, u.seed)
     found = scratch.keep(found, "repeated")
     places = source.mapInArrow(_cut(u), _STRETCH).select("a", "b", "start", _content_key().alias("stretch"))
     span = F.struct(
