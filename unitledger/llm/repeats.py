@@ -264,7 +264,8 @@ def remove_repeats(docs: DataFrame, u: Units, compare: Compare, split: Callable[
         .select("doc_id", text_key(F.col("text")).alias("key"), "text", "seeds"),
         "marked",
     )
-    spans = repeated_spans(marked, u, compare, scratch)
+    # Written first, so that adaptive execution may split the copies of a frequent text in the join.
+    spans = scratch.keep(repeated_spans(marked, u, compare, scratch), "spans")
     rest = marked.where(~whole).select("doc_id", "key", "text").join(spans, "key", "left")
     rest = rest.select("doc_id", split(F.col("text"), F.coalesce("spans", none)).alias("s")).select("doc_id", "s.*")
     text = F.coalesce("text", F.lit("")).cast(rest.schema["kept"].dataType)
