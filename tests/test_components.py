@@ -42,6 +42,15 @@ def test_components_match_union_find(spark, task_edges):
     assert {r.node: r.component for r in found.collect()} == union_find_labels(edges)
 
 
+def test_finished_parts_leave_the_graph(spark):
+    # made-up graph: 300 small stars and a chain, which stay as large as they were if stars are only rewired
+    edges = [(10 * i, 10 * i + j) for i in range(1, 301) for j in range(1, 4)] + [(i, i + 1) for i in range(9000, 9100)]
+    work = new_work_dir(spark, "test-cc")
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), work, task_edges=50)
+    assert {r.node: r.component for r in found.collect()} == union_find_labels(edges)
+    assert spark.read.parquet(f"{work}/edges-*").count() < 3 * len(edges)
+
+
 def test_components_of_string_nodes(spark):
     edges = [("e:2", "k:x"), ("e:1", "k:x"), ("a:1:1", "k:y"), ("e:3", "k:y")]
     df = spark.createDataFrame(edges, "a string, b string")
