@@ -20,19 +20,25 @@ from unitledger.functions.text import utc_day
 from unitledger.operators import requests as R
 from unitledger.plans.edits import valid_changes
 from unitledger.plans.reports import matched_units
+from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register, read_table
 
 WRITTEN_OFF, IN_REPAIR = 4, 3
 FEATURES = ["age_days", "repairs", "changes", "holders", "model_rate", "in_repair_now"]
 
 
-def _unit_history(reg: Register, changes: DataFrame, until) -> DataFrame:
-    """Per unit id delivered before ``until``: features from the register and the valid edits before then."""
-    until_date = until.date() if isinstance(until, dt.datetime) else until
-    units = matched_units(reg, "property_id", "state").groupBy("property_id").agg(
+def _listed_units(reg: Register) -> DataFrame:
+    """Per unit id: what the register says of it."""
+    return matched_units(reg, "property_id", "state").groupBy("property_id").agg(
         F.min("items_id").alias("items_id"), F.min("receipt_date").alias("receipt_date"),
         F.max((F.col("state") == WRITTEN_OFF).cast("int")).alias("listed_off"),
-    ).where(F.col("receipt_date").isNull() | (F.col("receipt_date") <= F.lit(until_date)))
+    )
+
+
+def _unit_history(listed: DataFrame, changes: DataFrame, until) -> DataFrame:
+    """Per listed unit delivered before ``until``: features from the register and the valid edits before then."""
+    until_date = until.date() if isinstance(until, dt.datetime) else until
+    units = listed.where(F.col("receipt_date").isNull() | (F.col("receipt_date") <= F.lit(until_date)))
     seen = changes.where(F.col("changed_at") < F.lit(until))
     per_unit = seen.groupBy("property_id").agg(
         F.count_if(F.col("new_state") == IN_REPAIR).alias("repairs"),
@@ -58,8 +64,11 @@ def _unit_history(reg: Register, changes: DataFrame, until) -> DataFrame:
 
 def writeoff_training_set(reg: Register, changes: DataFrame, cut: dt.datetime) -> DataFrame:
     """Units not written off before ``cut``, with features at ``cut`` and label 1 if written off after it."""
-    valid = valid_changes(changes, reg)
-    feats = _unit_history(reg, valid, cut).where(
+    return _training_set(_listed_units(reg), valid_changes(changes, reg), cut)
+
+
+def _training_set(listed: DataFrame, valid: DataFrame, cut: dt.datetime) -> DataFrame:
+    feats = _unit_history(listed, valid, cut).where(
         F.col("last_state").isNull() | (F.col("last_state") != WRITTEN_OFF)
     )
     later = valid.where((F.col("changed_at") >= F.lit(cut)) & (F.col("new_state") == WRITTEN_OFF)).select(
@@ -81,20 +90,28 @@ def feed_midpoint(changes: DataFrame) -> dt.datetime | None:
     return None if row["a"] is None else row["a"] + (row["b"] - row["a"]) / 2
 
 
-def writeoff_risk_scores(reg: Register, changes: DataFrame) -> DataFrame:
+def writeoff_risk_scores(reg: Register, changes: DataFrame, work_dir: str) -> DataFrame:
     """Chance that each unit in use is written off next, from a model fitted on the edits feed.
 
     The model learns at the feed's midpoint (features before, write-offs after)
     and scores every unit not written off with features from the whole feed. Without any
     edits there is nothing to learn from, and no unit gets a row.
+
+    Fitting reads its rows several times, and both sets of features start from the same units and edits, so
+    these are written once below ``work_dir``.
     """
     cut = feed_midpoint(changes)
     if cut is None:
         columns = ["property_id long", "items_id long", *(f"{f} double" for f in FEATURES), "risk_score double"]
         return changes.sparkSession.createDataFrame([], ", ".join(columns))
-    model = _pipeline().fit(writeoff_training_set(reg, changes, cut))
+    listed = written(_listed_units(reg), f"{work_dir}/listed_units")
+    valid = written(
+        valid_changes(changes, reg).select("change_id", "property_id", "new_state", "new_owner", "changed_at"),
+        f"{work_dir}/valid_changes",
+    )
+    model = _pipeline().fit(written(_training_set(listed, valid, cut), f"{work_dir}/training_set"))
     end = changes.agg(F.max("changed_at")).first()[0] + dt.timedelta(microseconds=1)
-    now = _unit_history(reg, valid_changes(changes, reg), end).where(
+    now = _unit_history(listed, valid, end).where(
         F.col("last_state").isNull() | (F.col("last_state") != WRITTEN_OFF)
     )
     scored = model.transform(now)
@@ -149,7 +166,9 @@ def issue_demand_forecast(reg: Register, clean: DataFrame) -> DataFrame:
 
 
 def writeoff_risk_scores_job(spark: SparkSession, base: str) -> DataFrame:
-    return writeoff_risk_scores(read_register(spark, base), read_table(spark, base, S.STATE_CHANGES))
+    return writeoff_risk_scores(
+        read_register(spark, base), read_table(spark, base, S.STATE_CHANGES), new_work_dir(spark, "writeoff_risk_scores")
+    )
 
 
 def issue_demand_forecast_job(spark: SparkSession, base: str) -> DataFrame:
