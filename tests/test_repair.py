@@ -1,9 +1,11 @@
 """The repaired register passes every check, and findings of a stock-taking match SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_over, rows_of
 from tests.conftest import data
+from unitledger.operators.joins import TASK_ROWS, in_bounded_parts
 from unitledger.plans import integrity, reference_sql, repair, stocktake
 from unitledger.session import new_work_dir
 from unitledger.sources.register import read_register
@@ -38,3 +40,9 @@ def test_tags_are_read_whatever_their_case_and_edges(spark):
     df = spark.createDataFrame([(t,) for t in tags], "tag string")
     got = {r.tag: r.n for r in df.select("tag", stocktake.tag_number(df.tag).alias("n")).collect()}
     assert got == tags
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark):
+    rows = spark.range(3 * TASK_ROWS).withColumn("n", F.col("id") % 1000)
+    sizes = [r["count"] for r in in_bounded_parts(rows, 3 * TASK_ROWS, "id").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) < 1.1 * TASK_ROWS

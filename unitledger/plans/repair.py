@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from unitledger import schemas as S
 from unitledger.operators.integrity import union_all
-from unitledger.operators.joins import left_join_spreading_nulls
+from unitledger.operators.joins import in_bounded_parts, left_join_spreading_nulls
 from unitledger.plans.integrity import FOREIGN_KEYS
 from unitledger.plans.snapshot import read_snapshot, write_register
 from unitledger.session import new_work_dir, written
@@ -79,12 +79,14 @@ def repair_register(spark: SparkSession, reg: Register, folder: str) -> Repair:
     dangling = _any([F.col(c).isNotNull() & F.col(f"_{c}").isNull() for c, _, _ in FOREIGN_KEYS])
     # One row per different unit row, with its copies and whether a reference fails.
     judged = written(
-        units.withColumn("dangling", dangling).groupBy(*S.UNIT_COLUMNS, "dangling").agg(
+        in_bounded_parts(units.withColumn("dangling", dangling), reg.units.count(), "property_id").groupBy(*S.UNIT_COLUMNS, "dangling").agg(
             F.count(F.lit(1)).alias("copies")),
         f"{folder}/judged_units",
     )
     sound = judged.where(~F.col("dangling"))
-    clashing = sound.groupBy("property_id").count().where(F.col("count") > 1).select("property_id")
+    # Few ids clash as a rule. Once they are written, the joins below know it and need not sort all units.
+    clashing = written(
+        sound.groupBy("property_id").count().where(F.col("count") > 1).select("property_id"), f"{folder}/clashing_ids")
 
     removed = union_all([
         *(_removed(reg.table(t).where(bad), t, F.lit("not_null")) for t, bad in incomplete.items()),
