@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitledger import schemas as S
+from unitledger.operators.joins import in_bounded_parts
 from unitledger.session import new_work_dir, written
 from unitledger.sources.register import read_table
 
@@ -29,14 +30,18 @@ def reconcile_stocktake(scans: DataFrame, units: DataFrame, work_dir: str) -> Da
     scans = written(scans.withColumn("inventory_number", tag_number(F.col("tag"))), f"{work_dir}/scans")
     readable = F.col("inventory_number").isNotNull()
     scans.where(~readable).select("scan_id", "items_id", "tag").write.parquet(f"{work_dir}/unreadable")
-    seen = scans.where(readable).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("scans"))
+    rows = units.count() + scans.count()
+    seen = in_bounded_parts(scans.where(readable), rows, *PAIR).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("scans"))
 
     numbered = units.where(readable)
     in_use = ~F.col("state").eqNullSafe(F.lit(WRITTEN_OFF))
-    expected = numbered.join(scans.select("items_id").distinct(), "items_id", "left_semi").groupBy(*PAIR).agg(
+    covered = numbered.join(scans.select("items_id").distinct(), "items_id", "left_semi")
+    expected = in_bounded_parts(covered, rows, *PAIR).groupBy(*PAIR).agg(
         F.count_distinct("property_id").alias("units"), F.bool_or(in_use).alias("in_use"))
-    known = numbered.join(seen, "inventory_number", "left_semi").select("inventory_number").distinct()
-    pairs = seen.join(expected, PAIR, "full").join(known.withColumn("known", F.lit(True)), "inventory_number", "left")
+    numbers = in_bounded_parts(numbered.select("inventory_number"), rows, "inventory_number")
+    known = numbers.join(seen, "inventory_number", "left_semi").distinct()
+    pairs = in_bounded_parts(seen.join(expected, PAIR, "full"), rows, "inventory_number").join(
+        known.withColumn("known", F.lit(True)), "inventory_number", "left")
     finding = (
         F.when(F.col("scans").isNull(), F.when(F.col("in_use"), F.lit("missing")))
         .when(F.col("in_use"), F.lit("found"))
