@@ -233,3 +233,18 @@ def test_half_written_tables_are_not_taken_as_complete(spark, tmp_path):
     spark.range(3).write.parquet(f"{folder}/stopped")
     assert written_once(spark.range(10), folder).count() == 10
     assert written_once(spark.range(99), folder).count() == 10
+
+
+def test_missing_units_of_a_written_log(spark, tmp_path):
+    """Only the unknown ids are kept apart, and each request gets its own in listed order."""
+    reqs = requests_frame(spark, [(1, "issue", 1, [7, 1, 8, 7]), (2, "issue", 1, [1, None]), (3, "return", 1, [1, 2]), (4, "issue", 1, None)])
+    units = tiny_register(spark, free_units(3)).units
+    found = R.written_missing_units(reqs, units, f"{tmp_path}/checks")
+    assert {r.request_id: r.missing_ids for r in found.collect()} == {1: [7, 8, 7], 2: [None]}
+    assert sorted(found.collect()) == sorted(R.missing_units(reqs, units).collect())
+
+
+def test_checked_requests_keep_only_what_outcomes_need(spark, tmp_path):
+    Q.replay_requests(spark, tiny_register(spark, free_units(3)), requests_frame(spark, [(1, "issue", 1, [1, 2])]), f"{tmp_path}/run")
+    kept = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/run/checked_requests").columns
+    assert "property_ids" not in kept and "requested_at" not in kept

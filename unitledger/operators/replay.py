@@ -30,7 +30,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,20 +72,46 @@ FOLD_SCHEMA = T.StructType(
 )
 PROGRESS_SCHEMA = "chunk int, fold_path string, slots_path string"
 
-# Nullable longs cross into pandas as (value, is-null flag) pairs: a float column would lose ids above 2**53.
-_NULLABLE_EVENT = ("employee_id", "new_state", "new_owner")
-_NULLABLE_SLOT = ("init_owner", "init_state", "owner", "state")
-
-
-def _encode(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    for c in cols:
-        df = df.withColumn(f"{c}_null", F.col(c).isNull()).withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    return df
-
-
-def _decoded(pdf: pd.DataFrame, col: str) -> list:
-    values, nulls = pdf[col].tolist(), pdf[f"{col}_null"].tolist()
-    return [None if n else int(v) for v, n in zip(values, nulls)]
+_LONG = pa.int64()
+_ARROW = {
+    "kind": pa.string(), "k": pa.int32(), "status": pa.string(), "titles": pa.list_(pa.string()),
+} | {f.name: _LONG for f in FOLD_SCHEMA.fields if f.dataType == T.LongType()}
+#: Columns that each kind of row fills; the others are NULL.
+_FILLED = {
+    "outcome": ("k", "eid", "status", "titles"),
+    "custody": ("k", "eid", "property_id", "prev_owner", "prev_state", "new_owner", "new_state"),
+    "slot": ("property_id", "init_owner", "init_state", "owner", "state"),
+    "version": ("property_id", "init_owner", "init_state", "owner", "state", "t"),
+}
+
+
+def _folded(kind: str, rows: list[tuple]) -> pa.Table:
+    """Rows of one kind with all columns of ``FOLD_SCHEMA``."""
+    filled = dict(zip(_FILLED[kind], zip(*rows)))
+    columns = {
+        name: pa.array(filled[name], of) if name in filled else pa.nulls(len(rows), of) for name, of in _ARROW.items() if name != "kind"
+    }
+    columns["kind"] = pa.repeat(pa.scalar(kind), len(rows))
+    return pa.table({f.name: columns[f.name] for f in FOLD_SCHEMA.fields})
+
+
+def _numbers(table: pa.Table, name: str) -> list:
+    """A column of longs as Python numbers, None for NULL."""
+    column = table[name]
+    if column.null_count == 0:
+        return column.to_numpy().tolist()
+    values = column.fill_null(0).to_numpy().astype(object)
+    values[column.is_null().to_numpy()] = None
+    return values.tolist()
+
+
+def _lists(table: pa.Table, name: str) -> list[list[int]]:
+    """A column of lists of longs, without NULL, as Python lists."""
+    found = []
+    for chunk in table[name].chunks:
+        values, ends = chunk.values.to_numpy(zero_copy_only=False).tolist(), chunk.offsets.to_numpy().tolist()
+        found += [values[i:j] for i, j in zip(ends, ends[1:])]
+    return found
 
 
 def _min_present(values) -> int | None:
@@ -92,84 +119,102 @@ def _min_present(values) -> int | None:
     return min(present) if present else None
 
 
-def fold_group(events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
-    """Replay one group's events in (t, k, eid) order against its unit slots.
+def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
+    """Replay one group's events in (t, k, eid) order against the slots of its unit rows.
 
     Emits an ``outcome`` row per request, a ``custody`` row per (successful
     request, unit changed), a ``slot`` row per slot that an event set, and a ``version`` row per moment
     ``t`` that left a slot with other values than before.
     """
+    # Per unit, its slots as [owner, state, initial owner, initial state, (t, owner, state) of each change].
     units: dict[int, list[list]] = {}
     titles: dict[int, list] = {}
-    init_owner, init_state = _decoded(slots, "init_owner"), _decoded(slots, "init_state")
-    owner, state = _decoded(slots, "owner"), _decoded(slots, "state")
-    for pid, o, st, io, ist, t in zip(
-        slots["property_id"].tolist(), owner, state, init_owner, init_state, slots["titles"].tolist()
-    ):
-        units.setdefault(pid, []).append([o, st, io, ist, [(None, o, st)]])
-        if pid not in titles:
-            titles[pid] = [] if t is None else list(t)
-
-    events = events.sort_values(["t", "k", "eid"], kind="stable")
-    emp_ids, new_states, new_owners = (_decoded(events, c) for c in _NULLABLE_EVENT)
-    out: list[tuple] = []
+    repeated: dict[int, set[tuple]] = {}
+    names = rows["title"].combine_chunks().dictionary_encode()
+    if isinstance(names, pa.ChunkedArray):
+        names = names.combine_chunks()
+    known = [*names.dictionary.to_pylist(), None]
+    places = names.indices.fill_null(len(known) - 1).to_numpy(zero_copy_only=False).tolist()
+    values = [_numbers(rows, c) for c in (*SLOT_KEY, "owner", "state")]
+    for pid, io, ist, o, st, place, registered in zip(*values, places, rows["registered"].to_numpy().tolist()):
+        if pid not in units:
+            units[pid] = [[o, st, io, ist, None]]
+        else:
+            seen = repeated.setdefault(pid, {tuple(units[pid][0][2:4])})
+            if (io, ist) not in seen:
+                seen.add((io, ist))
+                units[pid].append([o, st, io, ist, None])
+        if registered:
+            if pid in titles:
+                titles[pid].append(known[place])
+            else:
+                titles[pid] = [known[place]]
+    for pid in repeated.keys() & titles.keys():
+        titles[pid].sort(key=lambda title: (title is None, title or ""))
+
+    out: dict[str, list[tuple]] = {kind: [] for kind in _FILLED}
+    outcome, custody = out["outcome"].append, out["custody"].append
 
     def change(row, new_owner, new_state, t):
-        row[0], row[1] = new_owner, new_state
+        if row[4] is None:
+            row[4] = [(None, row[0], row[1])]
         # Of several events at one moment, only what the last one leaves counts.
-        if row[4][-1][0] == t:
+        elif row[4][-1][0] == t:
             row[4].pop()
+        row[0], row[1] = new_owner, new_state
         row[4].append((t, new_owner, new_state))
 
-    def custody(k, eid, pid, new_owner, new_state):
-        rows = units.get(pid, [])
-        out.append(("custody", k, eid, None, None, pid, None, None, None, None,
-                    _min_present(r[0] for r in rows), _min_present(r[1] for r in rows), new_owner, new_state, None))
-
-    for i, (t, k, eid, op, ids) in enumerate(zip(*(events[c].tolist() for c in ("t", "k", "eid", "op", "ids")))):
-        pids = sorted({int(p) for p in ids})
+    def hand_over(k, eid, pid, new_owner, new_state):
+        held = units.get(pid, [])
+        if len(held) == 1:
+            owner, state = held[0][:2]
+        else:
+            owner, state = (_min_present(r[i] for r in held) for i in (0, 1))
+        custody((k, eid, pid, owner, state, new_owner, new_state))
+
+    order = np.lexsort([events[c].to_numpy() for c in ("eid", "k", "t")]).tolist()
+    ts, ks, eids, emp_ids, new_states, new_owners = (
+        _numbers(events, c) for c in ("t", "k", "eid", "employee_id", "new_state", "new_owner"))
+    ops, ids = events["op"].to_pylist(), _lists(events, "ids")
+    for i in order:
+        t, k, eid, op, emp = ts[i], ks[i], eids[i], ops[i], emp_ids[i]
+        pids = sorted(set(ids[i])) if len(ids[i]) > 1 else ids[i]
         if op == "set":
             for pid in pids:
                 for r in units.get(pid, []):
                     change(r, new_owners[i], new_states[i], t)
             continue
-        emp = emp_ids[i]
         if op == "issue":
             if any(r[1] in UNAVAILABLE_STATES for pid in pids for r in units.get(pid, [])):
-                out.append(("outcome", k, eid, UNAVAILABLE_UNITS) + (None,) * 11)
+                outcome((k, eid, UNAVAILABLE_UNITS, None))
                 continue
             got = [title for pid in pids for title in titles.get(pid, [])]
             for pid in pids:
-                custody(k, eid, pid, emp, ASSIGNED)
+                hand_over(k, eid, pid, emp, ASSIGNED)
                 for r in units.get(pid, []):
                     change(r, emp, ASSIGNED, t)
         else:
             released = [pid for pid in pids if any(r[0] == emp for r in units.get(pid, []))]
             got = [title for pid in released for title in titles.get(pid, [])]
             if not got:
-                out.append(("outcome", k, eid, NOTHING_HELD) + (None,) * 11)
+                outcome((k, eid, NOTHING_HELD, None))
                 continue
             for pid in released:
-                custody(k, eid, pid, None, FREE)
+                hand_over(k, eid, pid, None, FREE)
                 for r in units[pid]:
                     if r[0] == emp:
                         change(r, None, FREE, t)
-        out.append(("outcome", k, eid, OK, got or None) + (None,) * 10)
+        outcome((k, eid, OK, got or None))
 
-    for pid, rows in units.items():
-        for r in rows:
-            if len(r[4]) > 1:
-                out.append(("slot", None, None, None, None, pid, r[2], r[3], r[0], r[1]) + (None,) * 5)
+    for pid, of_unit in units.items():
+        for r in of_unit:
+            if r[4] is None:
+                continue
+            out["slot"].append((pid, r[2], r[3], r[0], r[1]))
             for before, (t, o, st) in zip(r[4], r[4][1:]):
                 if before[1:] != (o, st):
-                    out.append(("version", None, None, None, None, pid, r[2], r[3], o, st) + (None,) * 4 + (t,))
-    return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields], dtype=object)
-
-
-def _fold(key, events: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
-    if events.empty:
-        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in FOLD_SCHEMA.fields})
-    return fold_group(events, slots)
+                    out["version"].append((pid, r[2], r[3], o, st, t))
+    return pa.concat_tables([_folded(kind, found) for kind, found in out.items()])
 
 
 #: Events that one Python call replays, about; a call takes whole groups.
@@ -184,6 +229,7 @@ class ReplayResult:
     custody: DataFrame  # (k, eid, property_id, prev_owner, prev_state, new_owner, new_state)
     overlay: DataFrame  # final (owner, state) of every changed slot
     versions: DataFrame  # (slot key, t, owner, state): what a slot became at moment t
+    groups: DataFrame  # (property_id, component) of the units named; requests only affect others of their component
 
 
 def _exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -242,7 +288,7 @@ def _unit_groups(ev: DataFrame, work_dir: str) -> DataFrame:
     edges = ev.where(F.size("ids") > 1).select(
         F.explode("ids").alias("a"), F.array_min("ids").alias("b")
     ).where(F.col("a") != F.col("b"))
-    labels = connected_components(edges, work_dir).withColumnRenamed("node", "property_id")
+    labels = connected_components(edges, work_dir, smallest=False).withColumnRenamed("node", "property_id")
     return touched.join(labels, "property_id", "left").select(
         "property_id", F.coalesce("component", "property_id").alias("component")
     )
@@ -254,15 +300,15 @@ def _in_groups(ev: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _fold_groups(events: DataFrame, current: DataFrame, n_events: int) -> DataFrame:
-    """Replay events over the slots of their units, both with their ``component``.
+    """Replay events over the rows of their units, both with their ``component``.
 
     A Python call replays many components, since a call for each would cost more than the replay itself.
     """
     buckets = max(1, math.ceil(n_events / BUCKET_EVENTS))
     bucket = F.pmod(F.xxhash64("component"), F.lit(buckets))
-    events = _encode(events.withColumn("event_group", bucket).drop("component"), _NULLABLE_EVENT)
-    current = _encode(current.withColumn("slot_group", bucket).drop("component"), _NULLABLE_SLOT)
-    return events.groupBy("event_group").cogroup(current.groupBy("slot_group")).applyInPandas(_fold, FOLD_SCHEMA)
+    events = events.withColumn("event_group", bucket).drop("component")
+    current = current.withColumn("slot_group", bucket).drop("component")
+    return events.groupBy("event_group").cogroup(current.groupBy("slot_group")).applyInArrow(fold_group, FOLD_SCHEMA)
 
 
 def _slot_match(left: DataFrame, right: DataFrame) -> list[Column]:
@@ -276,7 +322,8 @@ def updated_slots(slots: DataFrame, changed: DataFrame) -> DataFrame:
     return slots.join(changed, _slot_match(slots, changed), "left_anti").unionByName(changed, allowMissingColumns=True)
 
 
-#: From unit ids, their slot keys with ``titles`` (the register titles of the unit, sorted), ``owner`` and ``state``.
+#: From units (``property_id`` and other columns), those columns with the slot key, ``title`` and ``registered`` of each unit
+#: row. Only a ``registered`` row has its title in the register.
 Slots = Callable[[DataFrame], DataFrame]
 
 
@@ -290,7 +337,7 @@ def _current_slots(slots: Slots, overlay: DataFrame | None) -> Slots:
         o = overlay.withColumn("hit", F.lit(True))
         j = given.join(o, _slot_match(given, o), "left")
         return j.select(
-            *[given[c] for c in SLOT_KEY], "titles",
+            *[given[c] for c in given.columns],
             F.when(F.col("hit"), o["owner"]).otherwise(given["init_owner"]).alias("owner"),
             F.when(F.col("hit"), o["state"]).otherwise(given["init_state"]).alias("state"),
         )
@@ -315,9 +362,8 @@ def replay(
 
     ``events``: t long (order key), k int (EDIT or REQUEST),
     eid long, op ('issue', 'return' or 'set'), employee_id, ids (distinct non-NULL
-    unit ids, non-empty), new_state, new_owner. ``slots`` maps the ids the
-    events name to their slot keys with ``titles`` (the register titles of the
-    unit, sorted). ``chunk_size`` is the most events of one group that a task replays at once. Each step's results
+    unit ids, non-empty), new_state, new_owner. ``slots`` finds the rows of the units
+    that the events name (see ``Slots``). ``chunk_size`` is the most events of one group that a task replays at once. Each step's results
     are written under ``work_dir`` and recorded in a progress table; a rerun with the same
     ``work_dir`` continues after the last recorded step, so no event is applied twice. ``stop_after``
     ends the run after that many steps (used to exercise restarts).
@@ -340,8 +386,7 @@ def replay(
             if plan["oversized"]:
                 groups = groups.join(spark.read.parquet(f"{planned}/large"), "component", "left_anti")
             ev = _in_groups(spark.read.parquet(f"{planned}/events"), groups)
-            units = current(groups.select("property_id")).join(groups, "property_id")
-            fold = written(_fold_groups(ev, units, plan["events"]), f"{out}/fold")
+            fold = written(_fold_groups(ev, current(groups), plan["events"]), f"{out}/fold")
         else:
             ev = spark.read.parquet(f"{planned}/large_events").where(_chunk_filter(bounds, step - 1))
             groups = written(_unit_groups(ev, f"{out}/components"), f"{out}/groups")
@@ -349,7 +394,7 @@ def replay(
             fold = written(_fold_groups(_in_groups(ev, groups), left.join(groups, "property_id"), chunk_size), f"{out}/fold")
             changed = _set_slots(fold)
             titles = left.join(changed, _slot_match(left, changed)).select(
-                *[left[c] for c in SLOT_KEY], "titles", changed["owner"], changed["state"]
+                *[left[c] for c in SLOT_KEY], "title", "registered", changed["owner"], changed["state"]
             )
             large_slots = f"{out}/slots"
             updated_slots(left, titles).write.parquet(large_slots)
@@ -360,7 +405,7 @@ def replay(
         raise ReplayStopped(f"replay stopped after {len(folds)} of {steps} steps")
     overlay = _set_slots(spark.read.schema(FOLD_SCHEMA).parquet(folds[0]))
     if plan["oversized"]:
-        overlay = overlay.unionByName(spark.read.parquet(large_slots).select(*overlay.columns))
+        overlay = overlay.unionByName(spark.read.parquet(large_slots).select(*overlay.columns).distinct())
     if before is not None:
         overlay = updated_slots(before, overlay)
     fold = spark.read.schema(FOLD_SCHEMA).parquet(*folds)
@@ -371,6 +416,7 @@ def replay(
         ),
         overlay=overlay,
         versions=fold.where(F.col("kind") == "version").select(*SLOT_KEY, "t", "owner", "state"),
+        groups=spark.read.parquet(f"{planned}/groups"),
     )
 
 

@@ -18,7 +18,7 @@ from unitledger.operators import requests as R
 from unitledger.operators.joins import left_join_spreading_nulls
 from unitledger.operators.sequence import with_neighbours
 from unitledger.plans.replay import RequestReplay, replay_requests
-from unitledger.session import new_work_dir
+from unitledger.session import new_work_dir, written_once
 from unitledger.sources.register import Register, read_register, read_table
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -164,7 +164,7 @@ def replay_in_time(spark: SparkSession, reg: Register, requests: DataFrame, chan
         F.unix_micros("changed_at").alias("t"), F.col("change_id").alias("eid"), "property_id", "new_state",
         "new_owner",
     )
-    clean = R.clean_requests(requests)
+    clean = written_once(R.clean_requests(requests), f"{work_dir}/clean_requests")
     return replay_requests(spark, reg, clean, work_dir, order_key=F.unix_micros("requested_at"), edits=edits,
                            write_units=write_units)
 
