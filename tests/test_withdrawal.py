@@ -3,7 +3,7 @@
 from tests.conftest import data
 from tests.replay_model import replay_model
 from tests.test_replay import load_model_inputs
-from unitledger.plans.withdrawal import request_withdrawal_effects_job
+from unitledger.plans.withdrawal import request_group, request_withdrawal_effects_job
 
 
 def smallest(rows, column):
@@ -29,3 +29,10 @@ def test_effects_match_two_full_replays(spark):
         "kind", "id", "old_status", "new_status", "old_owner", "new_owner", "old_state", "new_state")
     expected = plain_effects(base)
     assert {tuple(r) for r in found.collect()} == expected and {e[0] for e in expected} == {"unit", "request"}
+
+
+def test_group_of_a_request_is_taken_from_the_replay(spark):
+    clean = spark.createDataFrame([(1, [1, 2]), (2, [2, 3]), (3, [4]), (4, None)], "request_id long, property_ids array<long>")
+    groups = spark.createDataFrame([(1, 2), (2, 2), (3, 2), (4, 4)], "property_id long, component long")
+    found = {i: sorted(r.request_id for r in request_group(clean, groups, i).collect()) for i in (1, 3, 4)}
+    assert found == {1: [1, 2], 3: [3], 4: [4]}

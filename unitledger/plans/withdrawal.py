@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from unitledger.functions.labels import OK
 from unitledger.operators import replay as RP
 from unitledger.operators import requests as R
-from unitledger.plans.replay import contended_request_groups, replay_requests, run_request_replay
+from unitledger.plans.replay import replay_requests, run_request_replay
 from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register
 
 
-def request_group(clean: DataFrame, request_id: int, work_dir: str) -> DataFrame:
-    """The requests whose outcome may hang together with that of ``request_id``, itself included."""
-    groups = written(contended_request_groups(clean, f"{work_dir}/components"), f"{work_dir}/groups")
-    own = groups.where(F.col("request_id") == request_id).select("group_id")
-    members = groups.join(F.broadcast(own), "group_id", "left_semi").select("request_id")
+def request_group(clean: DataFrame, groups: DataFrame, request_id: int) -> DataFrame:
+    """The requests whose outcome may hang together with that of ``request_id``, itself included.
+
+    ``groups`` are those of a replay of the whole log. It leaves out requests that fail in any order, which affect no others.
+    """
+    own = R.listed_units(clean.where(F.col("request_id") == request_id)).select("property_id")
+    component = groups.join(F.broadcast(own), "property_id", "left_semi").select("component").distinct()
+    units = groups.join(F.broadcast(component), "component", "left_semi").select("property_id")
+    members = R.listed_units(clean).join(units, "property_id", "left_semi").select("request_id")
     alone = clean.where(F.col("request_id") == request_id).select("request_id")
     return clean.join(members.unionByName(alone).distinct(), "request_id", "left_semi")
 
@@ -32,12 +36,13 @@ def _final_slots(units: DataFrame, overlay: DataFrame, name: str) -> DataFrame:
     return RP.updated_slots(left, overlay).select(*RP.SLOT_KEY, F.struct("owner", "state").alias(name))
 
 
-def withdrawal_effects(spark: SparkSession, reg: Register, clean: DataFrame, request_id: int, work_dir: str) -> DataFrame:
+def withdrawal_effects(spark: SparkSession, reg: Register, clean: DataFrame, groups: DataFrame, request_id: int,
+                       work_dir: str) -> DataFrame:
     """Requests that end differently without ``request_id``, and units that end with another holder or state.
 
     For a unit id on several rows, the smallest holder and the smallest state are shown.
     """
-    requests = written(request_group(clean, request_id, work_dir), f"{work_dir}/requests")
+    requests = written(request_group(clean, groups, request_id), f"{work_dir}/requests")
     named = R.listed_units(requests).select("property_id").distinct()
     small = reg.with_units(written(reg.units.join(named, "property_id", "left_semi"), f"{work_dir}/named_units"))
     old = replay_requests(spark, small, requests, f"{work_dir}/with", write_units=False)
@@ -68,13 +73,13 @@ def withdrawal_effects(spark: SparkSession, reg: Register, clean: DataFrame, req
 
 def request_withdrawal_effects_job(spark: SparkSession, base: str, request_id: int | None = None) -> DataFrame:
     """Effects of withdrawing ``request_id``; by default the successful issue that names most units."""
-    rr = run_request_replay(spark, base)
+    rr = run_request_replay(spark, base, write_units=False)
     work = new_work_dir(spark, "request_withdrawal_effects")
     if request_id is None:
         issued = rr.outcomes.where((F.col("op") == "issue") & (F.col("status") == OK)).select("request_id")
         size = F.size(F.array_distinct(F.array_compact(F.coalesce("property_ids", F.array()))))
         largest = rr.requests.join(issued, "request_id").agg(F.max(F.struct(size, -F.col("request_id")))).first()[0]
         if largest is None:
-            return withdrawal_effects(spark, rr.register, rr.requests.limit(0), 0, work)
+            return withdrawal_effects(spark, rr.register, rr.requests.limit(0), rr.groups, 0, work)
         request_id = -largest[1]
-    return withdrawal_effects(spark, rr.register, rr.requests, request_id, work)
+    return withdrawal_effects(spark, rr.register, rr.requests, rr.groups, request_id, work)
