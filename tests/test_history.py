@@ -100,3 +100,13 @@ def test_peak_use(case):
         plain[title] = (len(rows), peak, when, level)
     got = {r.title: (r.units, r.peak_units, micros(r.peak_at), r.last_units) for r in H.peak_use_by_title(reg, versions).collect()}
     assert got == plain
+
+
+def test_unit_history_joins_the_units_once(spark):
+    units = spark.createDataFrame([(1, 1, 1, 1, None, 1), (2, 1, 1, 2, None, 1)], S.SCHEMAS[S.UNITS])
+    versions = spark.createDataFrame(
+        [(1, None, 1, 10, 7, 2, 1, 20, True), (1, None, 1, 20, None, 1, 2, None, False)],
+        "property_id long, init_owner long, init_state long, t long, owner long, state long, prev_state long, next_t long, is_first boolean")
+    found = H.unit_history(units, versions)
+    assert sorted((r.property_id, r.employee_owner or 0, r.state) for r in found.collect()) == [(1, 0, 1), (1, 0, 1), (1, 7, 2), (2, 0, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1

@@ -49,17 +49,13 @@ def _of_slot(units: DataFrame, versions: DataFrame) -> list:
 
 def unit_history(units: DataFrame, versions: DataFrame) -> DataFrame:
     """Every version of every unit row; ``valid_from`` is NULL for the row as given, ``valid_to`` for the last version."""
-    kept = [units[c] for c in S.UNIT_COLUMNS[:4]]
-    first = versions.where("is_first")
-    given = units.join(first, _of_slot(units, first), "left").select(
-        *kept, units["employee_owner"], units["state"], F.lit(None).cast("timestamp").alias("valid_from"),
-        F.timestamp_micros("t").alias("valid_to"),
-    )
-    later = units.join(versions, _of_slot(units, versions)).select(
-        *kept, versions["owner"].alias("employee_owner"), versions["state"], F.timestamp_micros("t").alias("valid_from"),
-        F.timestamp_micros("next_t").alias("valid_to"),
-    )
-    return given.unionByName(later)
+    # One join: a unit's first change closes the row as given, and every change opens a version.
+    both = units.join(versions.withColumnRenamed("state", "new_state"), _of_slot(units, versions), "left")
+    at, until = F.timestamp_micros("t"), F.timestamp_micros("next_t")
+    given = F.struct(F.col("employee_owner"), units["state"].alias("state"), F.lit(None).cast("timestamp").alias("valid_from"), at.alias("valid_to"))
+    later = F.struct(F.col("owner").alias("employee_owner"), F.col("new_state").alias("state"), at.alias("valid_from"), until.alias("valid_to"))
+    found = F.when(F.col("t").isNull(), F.array(given)).when(F.col("is_first"), F.array(given, later)).otherwise(F.array(later))
+    return both.select(*[units[c] for c in S.UNIT_COLUMNS[:4]], F.explode(found).alias("v")).select(*S.UNIT_COLUMNS[:4], "v.*")
 
 
 def fault_report_holders(reports: DataFrame, reg: Register, versions: DataFrame) -> DataFrame:
