@@ -16,7 +16,6 @@ from unitledger.operators import replay as RP
 from unitledger.operators.joins import left_join_spreading_nulls
 from unitledger.operators.sequence import last_known, with_neighbours
 from unitledger.plans.edits import replay_in_time
-from unitledger.plans.reports import matched_units
 from unitledger.session import new_work_dir, written
 from unitledger.sources.register import Register, read_register, read_table
 
@@ -86,19 +85,18 @@ def peak_use_by_title(reg: Register, versions: DataFrame) -> DataFrame:
     A sweep over time: steps up and down are summed per title and moment, then run up per title and time range,
     so the moments of a common title are spread over many tasks.
     """
-    rows = matched_units(reg, "property_id", "employee_owner", "state").groupBy("title", "property_id", "employee_owner", "state").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    assigned = F.lit(ASSIGNED)
-    totals = rows.groupBy("title").agg(
-        F.sum("n").alias("units"), F.sum(F.when(F.col("state") == assigned, F.col("n")).otherwise(0)).alias("at_first")
-    )
-    now, before = (F.coalesce(versions[c] == assigned, F.lit(False)).cast("long") for c in ("state", "prev_state"))
-    steps = versions.withColumn("step", now - before).where("step != 0").drop("state")
-    moves = rows.join(steps, [
-        rows["property_id"] == steps["property_id"], rows["employee_owner"].eqNullSafe(steps["init_owner"]),
-        rows["state"].eqNullSafe(steps["init_state"]),
-    ]).groupBy("title", "t").agg(F.sum(F.col("n") * F.col("step")).alias("step"))
+    # Counted per model before the titles are joined, so that no title is moved once per unit.
+    noted = reg.units.join(reg.consignments.select("consignment_id"), "consignment_id")
+    titles = reg.items.select("items_id", "title")
+    totals = noted.groupBy("items_id").agg(
+        F.count(F.lit(1)).alias("units"), F.count_if(F.col("state") == ASSIGNED).alias("at_first")
+    ).join(titles, "items_id").groupBy("title").agg(F.sum("units").alias("units"), F.sum("at_first").alias("at_first"))
+    now, before = (F.coalesce(versions[c] == ASSIGNED, F.lit(False)).cast("long") for c in ("state", "prev_state"))
+    steps = versions.select(*RP.SLOT_KEY, "t", (now - before).alias("step")).where("step != 0")
+    moved = reg.units.join(steps, _of_slot(reg.units, steps)).select("items_id", "consignment_id", "t", "step")
+    moves = moved.join(reg.consignments.select("consignment_id"), "consignment_id").groupBy("items_id", "t").agg(
+        F.sum("step").alias("step")
+    ).join(titles, "items_id").groupBy("title", "t").agg(F.sum("step").alias("step"))
     run = "over (partition by title, span order by t)"
     ups = moves.withColumn("span", _range()).selectExpr("title", "span", "t", "step", f"sum(step) {run} as level").groupBy("title", "span").agg(
         F.sum("step").alias("step"), F.max(F.struct("level", (-F.col("t")).alias("t"))).alias("top")
