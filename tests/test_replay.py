@@ -244,6 +244,28 @@ def test_missing_units_of_a_written_log(spark, tmp_path):
     assert sorted(found.collect()) == sorted(R.missing_units(reqs, units).collect())
 
 
+def test_replay_reports_unknown_units_without_searching_the_unit_table(spark, tmp_path):
+    """Unknown ids show in the replay: no table of them is written first, and requests that share one stay apart."""
+    reqs = [(1, "issue", 1, [70, 1, 80, 70]), (2, "issue", 1, [2, None, 70]), (3, "return", 1, [90]), (4, "issue", 1, [None]),
+            (5, "issue", 2, [1, 2])]
+    for chunk in (1, 1000):
+        run = f"{tmp_path}/run-{chunk}"
+        rr = Q.replay_requests(spark, tiny_register(spark, free_units(3)), requests_frame(spark, reqs), run, chunk_size=chunk)
+        found = {r.request_id: (r.status, r.message and r.message.split(" ->> ")[1]) for r in rr.outcomes.collect()}
+        assert found == {1: ("E2", "[70, 80, 70]"), 2: ("E2", "[null, 70]"), 3: ("E2", "[90]"), 4: ("E2", "[null]"), 5: ("OK", None)}
+        assert not (tmp_path / f"run-{chunk}" / "unknown_ids").exists()
+
+
+@pytest.mark.parametrize("chunk", [1, 1000])
+def test_changed_slots_carry_the_titles_of_their_register_rows(spark, tmp_path, chunk):
+    # Unit 1 stands on three rows: two in one slot, one of them without a delivery note, and one in another slot.
+    units = [(1, 1, 1, 1, None, 1), (1, 2, 9, 2, None, 1), (1, 3, 1, 3, 2, 1), (2, 4, 1, 4, None, 1)]
+    reqs = requests_frame(spark, [(1, "issue", 1, [1, 2]), (2, "return", 1, [1])])
+    rr = Q.replay_requests(spark, tiny_register(spark, units), reqs, f"{tmp_path}/run", chunk_size=chunk)
+    found = {(r.property_id, r.init_owner): (r.state, r.titles) for r in rr.overlay.collect()}
+    assert found == {(1, None): (1, ["item-1"]), (1, 2): (1, ["item-3"]), (2, None): (2, ["item-4"])}
+
+
 def test_checked_requests_keep_only_what_outcomes_need(spark, tmp_path):
     Q.replay_requests(spark, tiny_register(spark, free_units(3)), requests_frame(spark, [(1, "issue", 1, [1, 2])]), f"{tmp_path}/run")
     kept = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/run/checked_requests").columns

@@ -4,9 +4,9 @@ An issue succeeds only if none of its units is unavailable at that moment, so
 the outcome of a request depends on which earlier requests succeeded. The
 replay therefore runs in order, but only where order matters:
 
-* Checks that no earlier request can change (unknown employee, unknown units,
-  empty lists) are settled with joins beforehand; those requests never reach
-  the replay.
+* Checks that no earlier request can change (unknown employee, empty lists) are settled
+  beforehand; those requests never reach the replay. Unknown units show in the replay itself, which
+  holds all rows of the units named, so the unit table is not searched for them separately.
 * Events that share no unit, directly or through others, are independent: connected components of the
   units they name split the log into groups. All groups of ordinary size are replayed in one parallel
   step, many groups to a task, each sorted by the order key.
@@ -38,7 +38,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from unitledger.functions.labels import ASSIGNED, FREE, NOTHING_HELD, OK, UNAVAILABLE_STATES, UNAVAILABLE_UNITS
+from unitledger.functions.labels import (
+    ASSIGNED,
+    FREE,
+    NOTHING_HELD,
+    OK,
+    UNAVAILABLE_STATES,
+    UNAVAILABLE_UNITS,
+    UNKNOWN_UNITS,
+)
 from unitledger.operators.components import connected_components
 from unitledger.session import written
 
@@ -58,6 +66,7 @@ FOLD_SCHEMA = T.StructType(
         T.StructField("eid", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("titles", T.ArrayType(T.StringType(), True)),
+        T.StructField("unknown", T.ArrayType(T.LongType(), True)),
         T.StructField("property_id", T.LongType()),
         T.StructField("init_owner", T.LongType()),
         T.StructField("init_state", T.LongType()),
@@ -74,13 +83,13 @@ PROGRESS_SCHEMA = "chunk int, fold_path string, slots_path string"
 
 _LONG = pa.int64()
 _ARROW = {
-    "kind": pa.string(), "k": pa.int32(), "status": pa.string(), "titles": pa.list_(pa.string()),
+    "kind": pa.string(), "k": pa.int32(), "status": pa.string(), "titles": pa.list_(pa.string()), "unknown": pa.list_(_LONG),
 } | {f.name: _LONG for f in FOLD_SCHEMA.fields if f.dataType == T.LongType()}
 #: Columns that each kind of row fills; the others are NULL.
 _FILLED = {
-    "outcome": ("k", "eid", "status", "titles"),
+    "outcome": ("k", "eid", "status", "titles", "unknown"),
     "custody": ("k", "eid", "property_id", "prev_owner", "prev_state", "new_owner", "new_state"),
-    "slot": ("property_id", "init_owner", "init_state", "owner", "state"),
+    "slot": ("property_id", "init_owner", "init_state", "owner", "state", "titles"),
     "version": ("property_id", "init_owner", "init_state", "owner", "state", "t"),
 }
 
@@ -119,13 +128,14 @@ def _min_present(values) -> int | None:
     return min(present) if present else None
 
 
-def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
+def fold_group(events: pa.Table, rows: pa.Table, record: tuple[str, ...] = ("custody", "version")) -> pa.Table:
     """Replay one group's events in (t, k, eid) order against the slots of its unit rows.
 
-    Emits an ``outcome`` row per request, a ``custody`` row per (successful
-    request, unit changed), a ``slot`` row per slot that an event set, and a ``version`` row per moment
+    Emits an ``outcome`` row per request, a ``slot`` row per slot that an event set and, where ``record`` asks for
+    them, a ``custody`` row per (successful request, unit changed) and a ``version`` row per moment
     ``t`` that left a slot with other values than before.
     """
+    with_custody, with_versions = "custody" in record, "version" in record
     # Per unit, its slots as [owner, state, initial owner, initial state, (t, owner, state) of each change].
     units: dict[int, list[list]] = {}
     titles: dict[int, list] = {}
@@ -135,8 +145,11 @@ def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
         names = names.combine_chunks()
     known = [*names.dictionary.to_pylist(), None]
     places = names.indices.fill_null(len(known) - 1).to_numpy(zero_copy_only=False).tolist()
-    values = [_numbers(rows, c) for c in (*SLOT_KEY, "owner", "state")]
-    for pid, io, ist, o, st, place, registered in zip(*values, places, rows["registered"].to_numpy().tolist()):
+    # Without an earlier replay, slots still have their first values.
+    now = ("owner", "state") if "owner" in rows.column_names else SLOT_KEY[1:]
+    values = [_numbers(rows, c) for c in (*SLOT_KEY, *now)]
+    registered_rows = rows["registered"].to_numpy().tolist()
+    for pid, io, ist, o, st, place, registered in zip(*values, places, registered_rows):
         if pid not in units:
             units[pid] = [[o, st, io, ist, None]]
         else:
@@ -151,11 +164,20 @@ def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
                 titles[pid] = [known[place]]
     for pid in repeated.keys() & titles.keys():
         titles[pid].sort(key=lambda title: (title is None, title or ""))
+    # Titles of each slot, for units with several rows; the slot of any other unit has the unit's titles.
+    slot_titles: dict[tuple, list] = {}
+    if repeated:
+        for pid, io, ist, place, registered in zip(*values[:3], places, registered_rows):
+            if registered and pid in repeated:
+                slot_titles.setdefault((pid, io, ist), []).append(known[place])
 
     out: dict[str, list[tuple]] = {kind: [] for kind in _FILLED}
     outcome, custody = out["outcome"].append, out["custody"].append
 
     def change(row, new_owner, new_state, t):
+        if not with_versions:
+            row[:2], row[4] = (new_owner, new_state), ()
+            return
         if row[4] is None:
             row[4] = [(None, row[0], row[1])]
         # Of several events at one moment, only what the last one leaves counts.
@@ -165,6 +187,8 @@ def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
         row[4].append((t, new_owner, new_state))
 
     def hand_over(k, eid, pid, new_owner, new_state):
+        if not with_custody:
+            return
         held = units.get(pid, [])
         if len(held) == 1:
             owner, state = held[0][:2]
@@ -184,9 +208,13 @@ def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
                 for r in units.get(pid, []):
                     change(r, new_owners[i], new_states[i], t)
             continue
+        unknown = [pid for pid in pids if pid not in units]
+        if unknown or op == "find":
+            outcome((k, eid, UNKNOWN_UNITS, None, unknown or None))
+            continue
         if op == "issue":
             if any(r[1] in UNAVAILABLE_STATES for pid in pids for r in units.get(pid, [])):
-                outcome((k, eid, UNAVAILABLE_UNITS, None))
+                outcome((k, eid, UNAVAILABLE_UNITS, None, None))
                 continue
             got = [title for pid in pids for title in titles.get(pid, [])]
             for pid in pids:
@@ -197,20 +225,21 @@ def fold_group(events: pa.Table, rows: pa.Table) -> pa.Table:
             released = [pid for pid in pids if any(r[0] == emp for r in units.get(pid, []))]
             got = [title for pid in released for title in titles.get(pid, [])]
             if not got:
-                outcome((k, eid, NOTHING_HELD, None))
+                outcome((k, eid, NOTHING_HELD, None, None))
                 continue
             for pid in released:
                 hand_over(k, eid, pid, None, FREE)
                 for r in units[pid]:
                     if r[0] == emp:
                         change(r, None, FREE, t)
-        outcome((k, eid, OK, got or None))
+        outcome((k, eid, OK, got or None, None))
 
     for pid, of_unit in units.items():
         for r in of_unit:
             if r[4] is None:
                 continue
-            out["slot"].append((pid, r[2], r[3], r[0], r[1]))
+            of_slot = slot_titles.get((pid, r[2], r[3])) if pid in repeated else titles.get(pid)
+            out["slot"].append((pid, r[2], r[3], r[0], r[1], of_slot))
             for before, (t, o, st) in zip(r[4], r[4][1:]):
                 if before[1:] != (o, st):
                     out["version"].append((pid, r[2], r[3], o, st, t))
@@ -225,10 +254,10 @@ BUCKET_EVENTS = 5_000
 class ReplayResult:
     """Written tables of a finished replay."""
 
-    outcomes: DataFrame  # (k, eid, status, titles) for every replayed request
-    custody: DataFrame  # (k, eid, property_id, prev_owner, prev_state, new_owner, new_state)
-    overlay: DataFrame  # final (owner, state) of every changed slot
-    versions: DataFrame  # (slot key, t, owner, state): what a slot became at moment t
+    outcomes: DataFrame  # (k, eid, status, titles, unknown) for every replayed request; ``unknown`` are ids without a unit
+    custody: DataFrame  # (k, eid, property_id, prev_owner, prev_state, new_owner, new_state), if recorded
+    overlay: DataFrame  # final (owner, state) of every changed slot, with the titles of its register rows
+    versions: DataFrame  # (slot key, t, owner, state): what a slot became at moment t, if recorded
     groups: DataFrame  # (property_id, component) of the units named; requests only affect others of their component
 
 
@@ -247,13 +276,13 @@ def unit_slots(units: DataFrame) -> DataFrame:
 
 
 def _plan(spark: SparkSession, work_dir: str, events: DataFrame, slots: "Slots", chunk_size: int) -> dict:
-    """Write the events, their groups and, for oversized groups, their slots and chunk bounds; reused on restart."""
+    """Write the groups of the events and, for oversized groups, their events, slots and chunk bounds; reused on restart."""
     plan_path = f"{work_dir}/plan"
     found = _exists(spark, plan_path)
     if found is not None:
         return found.first().asDict()
     out = f"{work_dir}/planned/{uuid.uuid4().hex}"
-    ev = written(events.select(*EVENT_COLUMNS), f"{out}/events")
+    ev = events.select(*EVENT_COLUMNS)
     groups = written(_unit_groups(ev, f"{out}/components"), f"{out}/groups")
     n = ev.count()
     plan = {"folder": out, "events": n, "oversized": False, "bounds": []}
@@ -299,7 +328,7 @@ def _in_groups(ev: DataFrame, groups: DataFrame) -> DataFrame:
     return ev.withColumn("property_id", F.col("ids")[0]).join(groups, "property_id").drop("property_id")
 
 
-def _fold_groups(events: DataFrame, current: DataFrame, n_events: int) -> DataFrame:
+def _fold_groups(events: DataFrame, current: DataFrame, n_events: int, record: tuple[str, ...]) -> DataFrame:
     """Replay events over the rows of their units, both with their ``component``.
 
     A Python call replays many components, since a call for each would cost more than the replay itself.
@@ -308,7 +337,11 @@ def _fold_groups(events: DataFrame, current: DataFrame, n_events: int) -> DataFr
     bucket = F.pmod(F.xxhash64("component"), F.lit(buckets))
     events = events.withColumn("event_group", bucket).drop("component")
     current = current.withColumn("slot_group", bucket).drop("component")
-    return events.groupBy("event_group").cogroup(current.groupBy("slot_group")).applyInArrow(fold_group, FOLD_SCHEMA)
+
+    def fold(of_events: pa.Table, of_rows: pa.Table) -> pa.Table:
+        return fold_group(of_events, of_rows, record)
+
+    return events.groupBy("event_group").cogroup(current.groupBy("slot_group")).applyInArrow(fold, FOLD_SCHEMA)
 
 
 def _slot_match(left: DataFrame, right: DataFrame) -> list[Column]:
@@ -328,7 +361,7 @@ Slots = Callable[[DataFrame], DataFrame]
 
 
 def _current_slots(slots: Slots, overlay: DataFrame | None) -> Slots:
-    """Slots as an earlier replay left them."""
+    """Slots as an earlier replay left them, with ``owner`` and ``state``."""
 
     def current(touched: DataFrame) -> DataFrame:
         given = slots(touched)
@@ -346,7 +379,14 @@ def _current_slots(slots: Slots, overlay: DataFrame | None) -> Slots:
 
 
 def _set_slots(fold: DataFrame) -> DataFrame:
-    return fold.where(F.col("kind") == "slot").select(*SLOT_KEY, "owner", "state")
+    return fold.where(F.col("kind") == "slot").select(*SLOT_KEY, "owner", "state", "titles")
+
+
+def _with_titles(rows: DataFrame) -> DataFrame:
+    """Slots, with the titles of their register rows as a list."""
+    listed = F.collect_list(F.struct("registered", "title"))
+    titles = F.transform(F.filter(listed, lambda x: x["registered"]), lambda x: x["title"])
+    return rows.groupBy(*SLOT_KEY, "owner", "state").agg(titles.alias("titles"))
 
 
 def replay(
@@ -357,12 +397,14 @@ def replay(
     chunk_size: int = 500_000,
     stop_after: int | None = None,
     initial_overlay: str | None = None,
+    record: tuple[str, ...] = ("custody", "version"),
 ) -> ReplayResult:
     """Replay ``events`` in (t, k, eid) order over ``slots``; resumable from ``work_dir``.
 
     ``events``: t long (order key), k int (EDIT or REQUEST),
-    eid long, op ('issue', 'return' or 'set'), employee_id, ids (distinct non-NULL
-    unit ids, non-empty), new_state, new_owner. ``slots`` finds the rows of the units
+    eid long, op ('issue', 'return', 'set', or 'find' for a request that only asks which ids are unknown), employee_id,
+    ids (distinct non-NULL unit ids, non-empty), new_state, new_owner. They are read several times and again by a rerun, so they
+    should come from written tables. ``record`` names what else to keep: 'custody', 'version'. ``slots`` finds the rows of the units
     that the events name (see ``Slots``). ``chunk_size`` is the most events of one group that a task replays at once. Each step's results
     are written under ``work_dir`` and recorded in a progress table; a rerun with the same
     ``work_dir`` continues after the last recorded step, so no event is applied twice. ``stop_after``
@@ -385,32 +427,33 @@ def replay(
             groups = spark.read.parquet(f"{planned}/groups")
             if plan["oversized"]:
                 groups = groups.join(spark.read.parquet(f"{planned}/large"), "component", "left_anti")
-            ev = _in_groups(spark.read.parquet(f"{planned}/events"), groups)
-            fold = written(_fold_groups(ev, current(groups), plan["events"]), f"{out}/fold")
+            ev = _in_groups(events.select(*EVENT_COLUMNS), groups)
+            rows = slots(groups) if before is None else current(groups)
+            fold = written(_fold_groups(ev, rows, plan["events"], record), f"{out}/fold")
         else:
             ev = spark.read.parquet(f"{planned}/large_events").where(_chunk_filter(bounds, step - 1))
             groups = written(_unit_groups(ev, f"{out}/components"), f"{out}/groups")
             left = spark.read.parquet(large_slots)
-            fold = written(_fold_groups(_in_groups(ev, groups), left.join(groups, "property_id"), chunk_size), f"{out}/fold")
+            fold = written(_fold_groups(_in_groups(ev, groups), left.join(groups, "property_id"), chunk_size, record), f"{out}/fold")
             changed = _set_slots(fold)
             titles = left.join(changed, _slot_match(left, changed)).select(
                 *[left[c] for c in SLOT_KEY], "title", "registered", changed["owner"], changed["state"]
             )
             large_slots = f"{out}/slots"
             updated_slots(left, titles).write.parquet(large_slots)
-        record = [(step, f"{out}/fold", large_slots)]
-        spark.createDataFrame(record, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work_dir}/progress")
+        finished = [(step, f"{out}/fold", large_slots)]
+        spark.createDataFrame(finished, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work_dir}/progress")
         folds.append(f"{out}/fold")
     if len(folds) < steps:
         raise ReplayStopped(f"replay stopped after {len(folds)} of {steps} steps")
     overlay = _set_slots(spark.read.schema(FOLD_SCHEMA).parquet(folds[0]))
     if plan["oversized"]:
-        overlay = overlay.unionByName(spark.read.parquet(large_slots).select(*overlay.columns).distinct())
+        overlay = overlay.unionByName(_with_titles(spark.read.parquet(large_slots)))
     if before is not None:
         overlay = updated_slots(before, overlay)
     fold = spark.read.schema(FOLD_SCHEMA).parquet(*folds)
     return ReplayResult(
-        outcomes=fold.where(F.col("kind") == "outcome").select("k", "eid", "status", "titles"),
+        outcomes=fold.where(F.col("kind") == "outcome").select("k", "eid", "status", "titles", "unknown"),
         custody=fold.where(F.col("kind") == "custody").select(
             "k", "eid", "property_id", "prev_owner", "prev_state", "new_owner", "new_state"
         ),

@@ -32,18 +32,23 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
+def with_known_owner(changes: DataFrame, reg: Register) -> DataFrame:
+    """Changes with ``owner_known``: their new holder is NULL or a registered employee."""
+    staff = reg.employees.select(F.col("employee_id").alias("new_owner")).distinct().withColumn("_staff", F.lit(True))
+    found = left_join_spreading_nulls(changes, staff, "new_owner")
+    return found.withColumn("owner_known", F.col("new_owner").isNull() | F.col("_staff").isNotNull()).drop("_staff")
+
+
 def judged_changes(changes: DataFrame, reg: Register) -> DataFrame:
     """Distinct changes with ``reason`` (NULL when valid): no_unit, null_state or unknown_owner."""
     units = reg.units.select("property_id").distinct().withColumn("_unit", F.lit(True))
-    staff = reg.employees.select(F.col("employee_id").alias("new_owner")).distinct().withColumn("_staff", F.lit(True))
-    c = distinct_changes(changes).join(units, "property_id", "left")
-    c = left_join_spreading_nulls(c, staff, "new_owner")
+    c = with_known_owner(distinct_changes(changes).join(units, "property_id", "left"), reg)
     reason = (
         F.when(F.col("_unit").isNull(), F.lit("no_unit"))
         .when(F.col("new_state").isNull(), F.lit("null_state"))
-        .when(F.col("new_owner").isNotNull() & F.col("_staff").isNull(), F.lit("unknown_owner"))
+        .when(~F.col("owner_known"), F.lit("unknown_owner"))
     )
-    return c.withColumn("reason", reason).drop("_unit", "_staff")
+    return c.withColumn("reason", reason).drop("_unit", "owner_known")
 
 
 def valid_changes(changes: DataFrame, reg: Register) -> DataFrame:
@@ -158,15 +163,19 @@ def write_off_report(changes: DataFrame, reg: Register) -> DataFrame:
 
 
 def replay_in_time(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,
-                   work_dir: str, write_units: bool = True) -> RequestReplay:
-    """Replay of requests (at requested_at) and valid edits (at changed_at) interleaved in time."""
-    edits = valid_changes(changes, reg).select(
+                   work_dir: str, write_units: bool = True, record: tuple[str, ...] = ()) -> RequestReplay:
+    """Replay of requests (at requested_at) and valid edits (at changed_at) interleaved in time.
+
+    Edits of unknown units are left in: the replay finds no rows to change for them.
+    """
+    named = changes.select("change_id", "property_id", "changed_at", "new_state", "new_owner")
+    edits = with_known_owner(distinct_changes(named).where("property_id IS NOT NULL AND new_state IS NOT NULL"), reg).where("owner_known").select(
         F.unix_micros("changed_at").alias("t"), F.col("change_id").alias("eid"), "property_id", "new_state",
         "new_owner",
     )
     clean = written_once(R.clean_requests(requests), f"{work_dir}/clean_requests")
     return replay_requests(spark, reg, clean, work_dir, order_key=F.unix_micros("requested_at"), edits=edits,
-                           write_units=write_units)
+                           write_units=write_units, record=record)
 
 
 def current_register(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame,

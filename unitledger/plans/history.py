@@ -29,7 +29,7 @@ def _range():
 
 def slot_versions(spark: SparkSession, reg: Register, requests: DataFrame, changes: DataFrame, work_dir: str) -> DataFrame:
     """(slot key, t, owner, state, prev_state, next_t, is_first) of every change, a written table."""
-    found = replay_in_time(spark, reg, requests, changes, work_dir, write_units=False).versions
+    found = replay_in_time(spark, reg, requests, changes, work_dir, write_units=False, record=("version",)).versions
     keyed = found.withColumn("slot", F.struct(*RP.SLOT_KEY))
     linked = with_neighbours(keyed, "slot", ["t"], _range(), ["t", "state"])
     before = F.when(F.col("is_first"), F.col("init_state")).otherwise(F.col("prev_state"))

@@ -20,7 +20,7 @@ from unitledger.sources.register import Register
 def request_group(clean: DataFrame, groups: DataFrame, request_id: int) -> DataFrame:
     """The requests whose outcome may hang together with that of ``request_id``, itself included.
 
-    ``groups`` are those of a replay of the whole log. It leaves out requests that fail in any order, which affect no others.
+    ``groups`` are those of a replay of the whole log. It leaves out requests of unknown employees, which affect no others.
     """
     own = R.listed_units(clean.where(F.col("request_id") == request_id)).select("property_id")
     component = groups.join(F.broadcast(own), "property_id", "left_semi").select("component").distinct()
