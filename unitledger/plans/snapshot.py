@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unitledger import schemas as S
 from unitledger.operators.digests import differing_ranges, range_digests
-from unitledger.session import new_work_dir
+from unitledger.session import COMPRESSION, new_work_dir
 from unitledger.sources.register import Register, read_register
 
 
@@ -34,7 +34,7 @@ def write_register(spark: SparkSession, reg: Register, folder: str) -> DataFrame
     for name in S.REGISTER_TABLES:
         path = f"{folder}/tables/{name}.parquet"
         source = described(reg.table(name).select(*[f.name for f in S.SCHEMAS[name].fields]))
-        source.write.parquet(path)
+        source.write.parquet(path, compression=COMPRESSION)
         back = spark.read.parquet(path)
         for f in back.schema.fields:
             if f.name in S.COLUMN_DESCRIPTIONS and f.metadata.get("comment") != S.COLUMN_DESCRIPTIONS[f.name]:
