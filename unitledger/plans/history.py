@@ -127,7 +127,10 @@ def unit_history_job(spark: SparkSession, base: str) -> DataFrame:
 
 def fault_report_holders_job(spark: SparkSession, base: str) -> DataFrame:
     """Who held each unit when its fault was reported."""
-    reg, versions, _ = _history(spark, base, "fault_report_holders")
+    reg, work = read_register(spark, base), new_work_dir(spark, "fault_report_holders")
+    requests, changes = read_table(spark, base, S.REQUESTS), read_table(spark, base, S.STATE_CHANGES)
+    # Reports look versions up by time, so the versions need no links to their neighbours.
+    versions = replay_in_time(spark, reg, requests, changes, work, write_units=False, record=("version",)).versions
     return fault_report_holders(read_table(spark, base, S.FAULT_REPORTS), reg, versions)
 
 
