@@ -75,7 +75,7 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
         rows_path = f"{out}/arrived_again"
         arrived = written(arrived.unionByName(spark.read.schema(arrived.schema).parquet(*overlapped)), rows_path)
     prev = entries[-1] if entries else None
-    rows = arrived.withColumn("op_norm", normalized_op(F.col("op")))
+    rows = arrived
     # Ids of earlier batches: one append-only file set per batch, read together, never rewritten.
     if entries:
         seen = spark.read.parquet(*[e.seen for e in entries])
@@ -85,25 +85,24 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
         earlier, fresh = rows.limit(0), rows
     # The first arrival of an id is its smallest (received_at, op, employee_id, requested_at, ids) row, NULLs
     # first: a partial minimum per id, so an id sent very many times spreads over tasks like any other key.
-    order = ["received_at", "op", "employee_id", "requested_at", "ids_text"]
-    fresh = fresh.withColumn("ids_text", F.to_json("property_ids"))
-    firsts = written(
-        fresh.groupBy("request_id").agg(F.min(F.struct(*order, "property_ids", "op_norm")).alias("f")).select(
-            "request_id", "f.*"
-        ),
+    # The ids travel as text, which also puts NULL and lists in order.
+    order = ["received_at", "op", "employee_id", "requested_at"]
+    first = written(
+        fresh.groupBy("request_id").agg(
+            F.min(F.struct(*order, F.to_json("property_ids").alias("ids_text"))).alias("f"), F.count(F.lit(1)).alias("copies")
+        ).select("request_id", *[f"f.{c}" for c in order], F.from_json("f.ids_text", "array<bigint>").alias("property_ids"), "copies"),
         f"{out}/first",
+    ).withColumn("op_norm", normalized_op(F.col("op")))
+    # Few ids come several times, as a rule. Once those are written, only their rows are looked at again.
+    repeated = written(
+        first.where("copies > 1").select("request_id", F.col("op").alias("first_op"), F.col("received_at").alias("first_at")), f"{out}/repeated"
     )
-    first = firsts.drop("ids_text")
-    copies = fresh.groupBy("request_id", *order[:-1], "ids_text").agg(F.count(F.lit(1)).alias("n"))
-    chosen = firsts.select("request_id", *[F.col(c).alias(f"_f_{c}") for c in order[:-1] + ["ids_text"]])
-    j = copies.join(chosen, "request_id")
-    is_first = F.lit(True)
-    for c in order[:-1] + ["ids_text"]:
-        is_first = is_first & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-    repeats = j.select(
-        "request_id", "op", "received_at", F.lit("repeat").alias("reason"),
-        F.explode(F.array_repeat(F.lit(1), F.when(is_first, F.col("n") - 1).otherwise(F.col("n")).cast("int")))
-        .alias("_copy"),
+    same = ["request_id", "op", "received_at", "first_op", "first_at"]
+    arrivals = fresh.select(*same[:3]).join(repeated, "request_id").groupBy(*same).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    is_first = F.col("op").eqNullSafe(F.col("first_op")) & F.col("received_at").eqNullSafe(F.col("first_at"))
+    repeats = arrivals.select(
+        *same[:3], F.lit("repeat").alias("reason"),
+        F.explode(F.array_repeat(F.lit(1), F.when(is_first, F.col("n") - 1).otherwise(F.col("n")))).alias("_copy"),
     ).drop("_copy")
     known_op = F.coalesce(F.col("op_norm").isin(*OPS), F.lit(False))
     quarantine = (
