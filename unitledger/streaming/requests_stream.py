@@ -26,7 +26,7 @@ from unitledger.functions.text import utc_hour_start
 from unitledger.operators import replay as RP
 from unitledger.operators.requests import OPS, normalized_op
 from unitledger.plans.replay import replay_requests
-from unitledger.plans.reports import matched_units, stock_statistics
+from unitledger.plans.reports import stock_statistics
 from unitledger.session import new_work_dir, written, written_once
 from unitledger.sources.register import Register, read_register
 from unitledger.streaming.runner import CommitLog, read_stream, run_until_caught_up
@@ -118,13 +118,13 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     )
     rr = replay_requests(
         spark, reg, processed, f"{out}/replay", order_key=F.unix_micros("received_at"),
-        initial_overlay=prev.overlay if prev else None, write_units=False,
+        initial_overlay=prev.overlay if prev else None, write_units=False, record=(),
     )
     overlay = written(rr.overlay, f"{out}/overlay")
     rr.outcomes.join(processed.select("request_id", "received_at"), "request_id").write.parquet(f"{out}/outcomes")
     before = spark.read.parquet(prev.report) if prev else stock_statistics(reg)
     prev_overlay = spark.read.parquet(prev.overlay) if prev else None
-    updated_report(before, free_count_changes(reg, prev_overlay, overlay)).write.parquet(f"{out}/report")
+    updated_report(before, free_count_changes(prev_overlay, overlay)).write.parquet(f"{out}/report")
     log.record(
         batch_id,
         rows=rows_path,
@@ -138,42 +138,22 @@ def process_request_batch(spark: SparkSession, reg: Register, batch: DataFrame,
     )
 
 
-def free_count_changes(reg: Register, before: DataFrame | None, after: DataFrame) -> DataFrame:
+def free_count_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """(equp, delta): change of free units per title between two overlays of the same unit table.
 
-    Only slots whose values differ between the overlays are looked at, and only
-    the register rows of those units are read past a semi join, so a batch
-    costs in proportion to what it changed, not to the size of the register.
+    Changed slots come with the titles of their register rows, so the register itself is not read, and a batch
+    costs in proportion to what was changed.
     """
-    key = list(RP.SLOT_KEY)
     if before is None:
         changed = after.withColumn("old_state", F.col("init_state"))
     else:
-        b = before.select(*[F.col(c).alias(f"b_{c}") for c in key], F.col("owner").alias("b_owner"),
-                          F.col("state").alias("b_state"))
-        j = after.join(b, [after[c].eqNullSafe(b[f"b_{c}"]) for c in key], "left")
-        same = F.col("owner").eqNullSafe(F.col("b_owner")) & F.col("state").eqNullSafe(F.col("b_state"))
-        changed = j.where(~F.coalesce(same, F.lit(False))).select(
-            *key, "owner", "state",
-            F.when(F.col("b_property_id").isNotNull(), F.col("b_state")).otherwise(F.col("init_state"))
-            .alias("old_state"),
+        b = before.select(*RP.SLOT_KEY, F.col("state").alias("b_state"), F.lit(True).alias("b_hit"))
+        changed = after.join(b, [after[c].eqNullSafe(b[c]) for c in RP.SLOT_KEY], "left").select(
+            "titles", after["state"], F.when(F.col("b_hit"), F.col("b_state")).otherwise(after["init_state"]).alias("old_state")
         )
-    free = F.lit(FREE)
-    step = (F.coalesce(F.col("state") == free, F.lit(False)).cast("long")
-            - F.coalesce(F.col("old_state") == free, F.lit(False)).cast("long"))
-    moves = changed.select(*key, step.alias("step")).where(F.col("step") != 0)
-    rows = matched_units(reg, "property_id", "employee_owner", "state").join(
-        moves.select("property_id").distinct(), "property_id", "left_semi"
-    )
-    counted = rows.groupBy("property_id", "employee_owner", "state", "title").agg(F.count(F.lit(1)).alias("n"))
-    cond = [
-        counted["property_id"] == moves["property_id"],
-        counted["employee_owner"].eqNullSafe(moves["init_owner"]),
-        counted["state"].eqNullSafe(moves["init_state"]),
-    ]
-    return counted.join(moves, cond).groupBy(F.col("title").alias("equp")).agg(
-        F.sum(F.col("n") * F.col("step")).alias("delta")
-    )
+    now, earlier = (F.coalesce(F.col(c) == FREE, F.lit(False)).cast("long") for c in ("state", "old_state"))
+    moves = changed.select("titles", (now - earlier).alias("step")).where("step != 0")
+    return moves.select(F.explode("titles").alias("equp"), "step").groupBy("equp").agg(F.sum("step").alias("delta"))
 
 
 def updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
