@@ -164,10 +164,11 @@ def updated_report(report: DataFrame, changes: DataFrame) -> DataFrame:
     return j.select("equp", "total_cnt", free.alias("free_cnt"), (F.col("total_cnt") - free).alias("busy_cnt"))
 
 
-def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_dir: str) -> LiveRequests:
+def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_dir: str, write_units: bool = True) -> LiveRequests:
     """Process the request stream until caught up; restartable from ``work_dir``.
 
-    The unit table is written once per run, in the folder ``units`` beside the overlay of the last commit.
+    The unit table is written once per run, in the folder ``units`` beside the overlay of the last commit, unless
+    ``write_units`` is off.
     """
     log = CommitLog(spark, work_dir, LIVE_FIELDS)
     run_until_caught_up(stream, lambda b, i: process_request_batch(spark, reg, b, i, log), log)
@@ -175,13 +176,15 @@ def live_requests(spark: SparkSession, reg: Register, stream: DataFrame, work_di
     outcomes = spark.read.parquet(*[e.outcomes for e in entries])
     quarantine = spark.read.parquet(*[e.quarantine for e in entries])
     overlay = spark.read.parquet(entries[-1].overlay)
-    units = written_once(RP.apply_overlay(reg.units, overlay), entries[-1].overlay.removesuffix("overlay") + "units")
+    units = RP.apply_overlay(reg.units, overlay)
+    if write_units:
+        units = written_once(units, entries[-1].overlay.removesuffix("overlay") + "units")
     return LiveRequests(outcomes, units, quarantine, spark.read.parquet(entries[-1].report))
 
 
-def _live(spark: SparkSession, base: str, run_folder: str | None) -> LiveRequests:
+def _live(spark: SparkSession, base: str, run_folder: str | None, write_units: bool = True) -> LiveRequests:
     return live_requests(spark, read_register(spark, base), read_stream(spark, base, S.REQUESTS),
-                         run_folder or new_work_dir(spark, "live_requests"))
+                         run_folder or new_work_dir(spark, "live_requests"), write_units)
 
 
 def live_request_processing_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
@@ -193,7 +196,7 @@ def live_register_state_job(spark: SparkSession, base: str, run_folder: str | No
 
 
 def free_stock_stream_job(spark: SparkSession, base: str, run_folder: str | None = None) -> DataFrame:
-    return _live(spark, base, run_folder).report
+    return _live(spark, base, run_folder, write_units=False).report
 
 
 def request_volume_hourly(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
