@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data
 from unitledger import schemas as S
 from unitledger.operators.digests import RANGE_KEYS, differing_ranges, range_digests, rows_in_ranges
-from unitledger.plans.differences import register_differences
+from unitledger.plans.differences import register_differences, table_differences
 from unitledger.plans.snapshot import write_register
 from unitledger.session import new_work_dir
 from unitledger.sources.register import read_register
@@ -54,6 +54,17 @@ def test_differences(spark):
     assert found(spark, folders[0], folders[0]) == {}
 
 
+def test_only_rows_of_differing_keys_are_compared_by_column(spark, tmp_path):
+    """A row that both sides share counts only beside a different row of its key."""
+    # Unit 1 keeps one row and changes another; unit 2 stays; unit 3 only loses a copy.
+    old = [(1, 1, 1, 1, None, 1), (1, 2, 1, 1, None, 2), (2, 1, 1, 1, None, 1), (3, 1, 1, 1, None, 1), (3, 1, 1, 1, None, 1)]
+    new = [(1, 1, 1, 1, None, 1), (1, 2, 1, 1, None, 1), (2, 1, 1, 1, None, 1), (3, 1, 1, 1, None, 1)]
+    sides = [spark.createDataFrame(rows, S.SCHEMAS[S.UNITS]) for rows in (old, new)]
+    got = {r.key_value: tuple(r)[2:] for r in table_differences(*sides, S.UNITS, f"{tmp_path}/work").collect()}
+    assert got == {1: ("changed", 2, 2, ["state"]), 3: ("changed", 2, 1, [])}
+    assert [r.of for r in spark.read.parquet(f"{tmp_path}/work/shared_keys").collect()] == [1]
+
+
 @pytest.mark.parametrize("changed", [[], [3], [3, 4, 9000], list(range(0, 2000, 2))])
 def test_only_changed_ranges_are_read(spark, changed):
     rng = random.Random(1)
