@@ -1,5 +1,6 @@
 """Stream jobs: final results against SQL or the sequential model, and independence from batching."""
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data
 from tests.replay_model import receipt_text, replay_model
-from tests.test_replay import load_model_inputs, unit_rows
+from tests.test_replay import free_units, load_model_inputs, tiny_register, unit_rows
 from unitledger import schemas as S
 from unitledger.plans import reference_sql
 from unitledger.session import new_work_dir
@@ -91,6 +92,24 @@ def test_live_processing_matches_arrival_order_model(spark, parts, order):
     assert live.outcomes.count() + live.quarantine.count() == raw
 
 
+def test_only_repeated_ids_are_looked_at_again_and_units_written_on_request(spark, tmp_path):
+    first, later = (dt.datetime(2024, 1, 1, hour) for hour in (1, 2))
+    # Requests made up for this test: id 1 came twice at once and again later, id 2 asks for no known operation.
+    sent = [(1, "issue", [1], first), (1, "issue", [1], first), (1, " Issue", [2], later), (2, "lend", [2], first), (3, "issue", [3, None], later)]
+    rows = [{"request_id": i, "op": op, "employee_id": 1, "property_ids": ids, "requested_at": at, "received_at": at} for i, op, ids, at in sent]
+    schema = S.SCHEMAS[S.REQUESTS]
+    feed = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    feed.coalesce(1).write.parquet(f"{tmp_path}/{S.REQUESTS}.parquet")
+    live = requests_stream.live_requests(
+        spark, tiny_register(spark, free_units(3)), read_stream(spark, str(tmp_path), S.REQUESTS), f"{tmp_path}/run", write_units=False)
+    assert Counter((r.request_id, r.op, r.received_at, r.reason) for r in live.quarantine.collect()) == Counter(
+        [(1, "issue", first, "repeat"), (1, " Issue", later, "repeat"), (2, "lend", first, "bad_op")])
+    assert {r.request_id: (r.status, r.message) for r in live.outcomes.collect()} == {1: ("OK", None), 3: ("E2", "Несуществующий ID ->> [null]")}
+    assert {r.equp: r.free_cnt for r in live.report.collect()} == {"item-1": 0, "item-2": 1, "item-3": 1}
+    assert [r.request_id for r in spark.read.parquet(f"{tmp_path}/run/batches/*/repeated").collect()] == [1]
+    assert not list(tmp_path.glob("run/batches/*/units"))
+
+
 def test_live_processing_resumes_after_stop(spark):
     base = data("sf0.001")
     expected, final_units = live_model(base)
