@@ -122,3 +122,13 @@ def test_refined_buckets_hold_equal_windows():
             same = [j for j, c in enumerate(content) if c == content[i]]
             if len(same) > 1:
                 assert buckets[i] >= 0 and (np.flatnonzero(buckets == buckets[i]) == same).all()
+
+
+def test_suffixes_that_run_out_of_their_text_are_not_sorted_again(monkeypatch):
+    sizes = []
+    numbered = suffixes._numbered
+    monkeypatch.setattr(suffixes, "_numbered", lambda keys: sizes.append(len(keys)) or numbered(keys))
+    text = np.random.default_rng(5).integers(0, 256, 450).astype(np.uint8)
+    starts = tb.run_starts(np.array([0, 450, 900]), 400)
+    assert (suffixes.shared_windows(np.concatenate([text, text]), starts, 400) >= 0).all()
+    assert sizes == [900, *(2 * (451 - depth) for depth in (16, 32, 64, 128, 256, 400))]
